@@ -27,7 +27,8 @@ def great_circle(lat1, lon1, lat2, lon2, radius: float) -> Column:
     """Haversine distance ``2R asin(sqrt(h))`` with ``h`` capped at 1.
 
     A null coordinate gives null and a NaN coordinate gives NaN. The cap uses
-    ``when`` rather than ``least`` so that null stays null.
+    ``when`` rather than ``least`` so that null stays null, and skips NaN, which
+    Spark orders above every number.
     """
     lat1, lon1, lat2, lon2 = _c(lat1), _c(lon1), _c(lat2), _c(lon2)
     dphi = F.radians(lat2 - lat1)
@@ -35,7 +36,7 @@ def great_circle(lat1, lon1, lat2, lon2, radius: float) -> Column:
     h = F.pow(F.sin(dphi / 2), 2) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(
         F.sin(dlam / 2), 2
     )
-    h = F.when(h > 1.0, F.lit(1.0)).otherwise(h)
+    h = F.when((h > 1.0) & ~F.isnan(h), F.lit(1.0)).otherwise(h)
     return F.lit(2.0 * radius) * F.asin(F.sqrt(h))
 
 

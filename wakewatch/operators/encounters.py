@@ -73,23 +73,24 @@ def _half_expand(df: DataFrame, keep: Sequence[str], band: Column, lon_cell_in,
                  reach_lat=None, reach_lon=None) -> DataFrame:
     """Copies rows into the half-neighbourhood cells.
 
-    ``lon_cell_in(b)`` and ``n_lon_in(b)`` give a row's longitude cell and the number
-    of longitude cells in latitude band ``b``; ``reach_lat(dl)`` and
-    ``reach_lon(b, lc, dn)`` optionally say whether the row can reach that neighbour.
+    For a latitude step ``dl`` in (-1, 0, 1), ``lon_cell_in(dl)`` and ``n_lon_in(dl)``
+    give the row's longitude cell and the number of longitude cells in band
+    ``band + dl``; ``reach_lat(dl)`` and ``reach_lon(dl, dn)`` optionally say whether
+    the row can reach that neighbour. They should return plain column references
+    so that the copy expressions stay small.
     """
     copies = []
     for dt, dl, dn in HALF_OFFSETS:
-        tb = band + F.lit(dl)
-        n = n_lon_in(tb)
-        lc = lon_cell_in(tb)
+        n = n_lon_in(dl)
+        lc = lon_cell_in(dl)
         ok = F.lit(True) if dn == 0 else (n >= 3)
         if reach_lat is not None and dl != 0:
             ok = ok & reach_lat(dl)
         if reach_lon is not None and dn != 0:
-            ok = ok & reach_lon(tb, lc, dn)
+            ok = ok & reach_lon(dl, dn)
         copies.append(F.when(ok, F.struct(
-            F.lit(dt + dl * 10 + dn * 100 == 0).alias("_self"),
-            tb.alias("_adj_band"),
+            F.lit(dt == 0 and dl == 0 and dn == 0).alias("_self"),
+            (band + F.lit(dl)).alias("_adj_band"),
             F.pmod(lc + F.lit(dn), n).alias("_adj_lon"),
             (F.col("bucket") + F.lit(dt)).alias("_adj_bucket"),
         )))
@@ -143,7 +144,7 @@ def candidate_pairs(down: DataFrame, scope: Sequence[str] = (), config: Config =
     lon_c = wrap_cell(cell(F.col("lon"), config.grid_deg), n)
     home = base.select("*", lat_c.alias("_band"), lon_c.alias("_lon"))
     keep = [*scope, *PAIR_SIDE, "bucket"]
-    copies = _half_expand(home, keep, F.col("_band"), lambda b: F.col("_lon"), lambda b: F.lit(n))
+    copies = _half_expand(home, keep, F.col("_band"), lambda dl: F.col("_lon"), lambda dl: F.lit(n))
     pairs = _pair_up(home, copies, scope, one_sided)
     return pairs.select(*scope, *ENCOUNTER_COLUMNS)
 
@@ -151,26 +152,45 @@ def candidate_pairs(down: DataFrame, scope: Sequence[str] = (), config: Config =
 # -- the search grid ---------------------------------------------------------------
 
 def _search_grid(limit_m: float, factor: float):
-    """Band height and per-band longitude cell functions for a distance limit."""
+    """Band height, reach in degrees, and per-band longitude span and cell count."""
     eps = 1e-9
     reach_deg = math.degrees(limit_m / EARTH_RADIUS_M) * (1 + eps)
     height = reach_deg * factor
 
-    def poleward(b: Column) -> Column:
-        return F.greatest(F.abs(b * F.lit(height)), F.abs((b + 1) * F.lit(height))) + F.lit(height)
-
     def span(b: Column) -> Column:
-        return max_lon_span_deg(limit_m, poleward(b)) * F.lit(1 + eps)
+        poleward = F.greatest(F.abs(b * F.lit(height)), F.abs((b + 1) * F.lit(height))) + F.lit(height)
+        return max_lon_span_deg(limit_m, poleward) * F.lit(1 + eps)
 
-    def n_lon(b: Column) -> Column:
-        n = F.floor(F.lit(360.0) / (span(b) * F.lit(factor)))
+    def n_lon(span_col: Column) -> Column:
+        n = F.floor(F.lit(360.0) / (span_col * F.lit(factor)))
         return F.when(n >= 3, n).otherwise(F.lit(1)).cast("bigint")
 
-    def lon_cell(b: Column) -> Column:
-        n = n_lon(b)
-        return F.pmod(F.floor((F.col("lon") + F.lit(180.0)) * n / F.lit(360.0)), n).cast("bigint")
+    return height, reach_deg, span, n_lon
+
+
+def _band_columns(home: DataFrame, height: float, span, n_lon) -> DataFrame:
+    """Adds, for the row's band and its two neighbours (``dl`` = -1, 0, 1): the
+    longitude span ``_s<dl>``, cell count ``_n<dl>``, the row's cell ``_c<dl>``
+    and its offset into that cell ``_o<dl>``. Computed once per row so that the
+    neighbour copies only reference them."""
+    lon360 = F.pmod(F.col("lon") + F.lit(180.0), F.lit(360.0))
+    out = home.withColumn("_lon360", lon360)
+    names = {-1: "m", 0: "z", 1: "p"}
+    for dl, k in names.items():
+        out = out.withColumn(f"_s{k}", span(F.col("_band") + F.lit(dl)))
+    out = out.withColumns({f"_n{k}": n_lon(F.col(f"_s{k}")) for k in names.values()})
+    out = out.withColumns({
+        f"_c{k}": F.pmod(F.floor(F.col("_lon360") * F.col(f"_n{k}") / F.lit(360.0)), F.col(f"_n{k}")).cast("bigint")
+        for k in names.values()
+    })
+    out = out.withColumns({
+        f"_o{k}": F.col("_lon360") - F.col(f"_c{k}") * (F.lit(360.0) / F.col(f"_n{k}"))
+        for k in names.values()
+    })
+    return out
+
 
-    return height, reach_deg, span, n_lon, lon_cell
+_BAND_KEY = {-1: "m", 0: "z", 1: "p"}
 
 
 def close_encounters(down: DataFrame, scope: Sequence[str] = (), config: Config = DEFAULT,
@@ -184,25 +204,26 @@ def close_encounters(down: DataFrame, scope: Sequence[str] = (), config: Config
     """
     limit_m = config.encounter_m if limit_m is None else float(limit_m)
     one_sided = config.one_sided if one_sided is None else one_sided
-    height, reach_deg, span, n_lon, lon_cell = _search_grid(limit_m, config.search_cell_factor)
+    height, reach_deg, span, n_lon = _search_grid(limit_m, config.search_cell_factor)
     base = down.select(*scope, *PAIR_SIDE, time_bucket(F.col("epoch_s"), config.bucket_s).alias("bucket"))
     band = F.floor(F.col("lat") / F.lit(height)).cast("bigint")
-    home = base.select("*", band.alias("_band")).withColumn("_lon", lon_cell(F.col("_band")))
+    banded = _band_columns(base.withColumn("_band", band), height, span, n_lon)
     keep = [*scope, *PAIR_SIDE, "bucket"]
+    home = banded.select(*keep, "_band", F.col("_cz").alias("_lon"))
 
     def reach_lat(dl: int) -> Column:
         if dl > 0:
             return F.col("lat") >= (F.col("_band") + 1) * F.lit(height) - F.lit(reach_deg)
         return F.col("lat") < F.col("_band") * F.lit(height) + F.lit(reach_deg)
 
-    def reach_lon(b: Column, lc: Column, dn: int) -> Column:
-        width = F.lit(360.0) / n_lon(b)
-        offset = (F.col("lon") + F.lit(180.0)) - lc * width
-        s = span(b)
+    def reach_lon(dl: int, dn: int) -> Column:
+        k = _BAND_KEY[dl]
+        offset, s = F.col(f"_o{k}"), F.col(f"_s{k}")
+        width = F.lit(360.0) / F.col(f"_n{k}")
         return offset < s if dn < 0 else offset > width - s
 
-    copies = _half_expand(home.select(*keep, "_band"), keep, F.col("_band"), lon_cell, n_lon,
-                          reach_lat, reach_lon)
+    copies = _half_expand(banded, keep, F.col("_band"), lambda dl: F.col(f"_c{_BAND_KEY[dl]}"),
+                          lambda dl: F.col(f"_n{_BAND_KEY[dl]}"), reach_lat, reach_lon)
     pairs = _pair_up(home, copies, scope, one_sided)
     dist = distance_m(F.col("lat_a"), F.col("lon_a"), F.col("lat_b"), F.col("lon_b"))
     return (pairs.withColumn("dist_m", dist)

@@ -130,8 +130,8 @@ def drop_speed_jumps_until_stable(
             break
         passes += 1
         kept = seg.filter(~F.col("_jump")).select(*pings.columns)
-        final_parts.append(kept.join(dirty, on=keys, how="left_anti"))
-        active = kept.join(dirty, on=keys, how="left_semi").checkpoint()
+        final_parts.append(kept.join(dirty, on=keys, how="left_anti").select(*pings.columns))
+        active = kept.join(dirty, on=keys, how="left_semi").select(*pings.columns).checkpoint()
     result = active
     for part in final_parts:
         result = result.unionByName(part)
@@ -172,7 +172,7 @@ def drop_stationary(pings: DataFrame, scope: Sequence[str] = (), config: Config
     """
     keys = _keys(scope)
     movers = moving_vessels(pings, scope, config).select(*keys)
-    return pings.join(movers, on=keys, how="left_semi")
+    return pings.join(movers, on=keys, how="left_semi").select(*pings.columns)
 
 
 def clean_tracks(pings: DataFrame, scope: Sequence[str] = (), config: Config = DEFAULT) -> DataFrame:
