@@ -20,10 +20,19 @@ from wakewatch.sources.tables import PING_COLUMNS
 RULES = ("time", "position", "radius", "mmsi", "status", "transponder", "ship_type", "speed")
 
 
-def typed_pings(raw: DataFrame, zone: str = "UTC") -> DataFrame:
+def typed_pings(raw: DataFrame, zone: str = "UTC", keep: Sequence[str] = ()) -> DataFrame:
     """Types the nine fields the jobs use. One row per raw row; unreadable text
-    becomes null and no row is dropped."""
-    return raw.select(*typed_columns(zone))
+    becomes null and no row is dropped. ``keep`` names raw columns to carry along.
+
+    The typed values are produced by a one-element ``inline``. Filters on them
+    cannot be pushed below it, so each field is parsed once per row instead of
+    once per rule that reads it.
+    """
+    return raw.select(*keep, _typed_once(zone))
+
+
+def _typed_once(zone: str = "UTC", prefix: str = "") -> Column:
+    return F.inline(F.array(F.struct(*typed_columns(zone, prefix))))
 
 
 def typed_columns(zone: str = "UTC", prefix: str = "") -> list[Column]:
@@ -118,7 +127,7 @@ def with_verdict(raw: DataFrame, config: Config = DEFAULT, zone: str = "UTC") ->
     """Raw rows, unchanged, plus their typed fields as ``typed_<column>`` and the
     first failed rule as ``rule`` (null when accepted)."""
     renamed = raw.select(*[F.col(c).alias("_raw_" + c) for c in raw.columns])
-    typed = renamed.select("*", *typed_columns(zone, prefix="_raw_"))
+    typed = renamed.select("*", _typed_once(zone, prefix="_raw_"))
     verdict = typed.withColumn("rule", first_failed_rule(config))
     return verdict.select(
         *[F.col("_raw_" + c).alias(c) for c in raw.columns],

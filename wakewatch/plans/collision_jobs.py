@@ -16,7 +16,7 @@ from wakewatch.operators.traffic import pings_in_areas
 from wakewatch.plans.pipeline import Outcome, find_suspected_collisions
 from wakewatch.sources.staging import stage, write_table
 from wakewatch.sources.tables import PING_COLUMNS, PING_SCHEMA, read_areas, read_raw
-from wakewatch.workspace import join, run_folder
+from wakewatch.workspace import join, materialize, run_folder
 
 TRACK_COLUMNS = ("side", "seq", "mmsi", "epoch_s", "lat", "lon", "ts")
 
@@ -36,6 +36,8 @@ def run_collision_job(spark: SparkSession, tables_dir: str, config: Config = DEF
     folder = folder or run_folder(spark, "suspected_collisions")
     staged = stage(ing.ingest(read_raw(spark, tables_dir), config), join(folder, "pings"), PING_SCHEMA)
     outcome = find_suspected_collisions(staged, config, staging=join(folder, "cleaned"))
+    # The ranked events feed the report, the excerpts and the result: write them once.
+    outcome.ranked = materialize(outcome.ranked)
     return Run(folder, staged, outcome)
 
 

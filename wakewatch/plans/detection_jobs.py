@@ -12,6 +12,7 @@ from wakewatch.operators import tracks as tr
 from wakewatch.operators.ranking import top_k
 from wakewatch.plans.pipeline import clean, detect, find_suspected_collisions
 from wakewatch.sources.tables import read_pings
+from wakewatch.workspace import materialize
 
 THRESHOLDS_M = (25, 50, 100, 200)
 
@@ -56,8 +57,10 @@ def closest_approach_one_sided(spark: SparkSession, tables_dir: str, config: Con
 
 
 def _events_and_pings(spark: SparkSession, tables_dir: str, config: Config):
-    cleaned = clean(read_pings(spark, tables_dir), config)
-    return detect(cleaned, config), cleaned
+    """Closest-approach events and the cleaned pings they came from, each written
+    once because verification reads both again."""
+    cleaned = materialize(clean(read_pings(spark, tables_dir), config))
+    return materialize(detect(cleaned, config)), cleaned
 
 
 def vessel_encounter_counts(spark: SparkSession, tables_dir: str, config: Config = DEFAULT) -> DataFrame:
@@ -130,7 +133,7 @@ def threshold_sweep(spark: SparkSession, tables_dir: str, config: Config = DEFAU
     The proximity search runs once at the largest limit; each encounter is then
     tagged with every limit it satisfies, and closest approach and verification
     run per limit as one job keyed by the limit."""
-    cleaned = clean(read_pings(spark, tables_dir), config)
+    cleaned = materialize(clean(read_pings(spark, tables_dir), config))
     down = tr.downsample(cleaned, config=config)
     close = enc.close_encounters(down, config=config, limit_m=float(max(limits)))
     lims = F.array(*[F.lit(int(x)).cast("bigint") for x in sorted(limits)])

@@ -97,7 +97,7 @@ def ingest_by_file(spark: SparkSession, raw: DataFrame, staged: str, config: Con
     recording finished files so that a later run resumes where this one stopped.
     Returns the files written by this run."""
     def transform(part: DataFrame) -> DataFrame:
-        typed = part.select(*ing.typed_columns(), "source_file")
+        typed = ing.typed_pings(part, keep=("source_file",))
         return ing.accepted(typed, config).select(*PING_COLUMNS, "source_file")
 
     return ingest_units(raw, "source_file", transform, staged, redeliver=redeliver, max_units=max_units)

@@ -17,6 +17,7 @@ from wakewatch.operators import encounters as enc
 from wakewatch.operators import events as ev
 from wakewatch.operators import tracks as tr
 from wakewatch.sources.staging import stage
+from wakewatch.workspace import materialize
 
 
 def clean(pings: DataFrame, config: Config = DEFAULT, scope: Sequence[str] = ()) -> DataFrame:
@@ -44,13 +45,13 @@ def find_suspected_collisions(pings: DataFrame, config: Config = DEFAULT, scope:
     """Cleans ``pings``, detects closest-approach events and keeps those after
     which at least one vessel never moved again, ranked by distance.
 
-    With ``staging``, the cleaned pings are written there once and read back, so
-    detection, verification and excerpts share one materialised input instead
-    of each recomputing the cleaning shuffle.
+    The cleaned pings are written once (to ``staging`` when given, else to the
+    shared checkpoint folder) so detection, verification and excerpts read one
+    materialised input instead of each recomputing the cleaning shuffles. The
+    events are materialised too, since verification and ranking both read them.
     """
     cleaned = clean(pings, config, scope)
-    if staging is not None:
-        cleaned = stage(cleaned, staging, partition_by=())
-    events = detect(cleaned, config, scope)
+    cleaned = stage(cleaned, staging) if staging is not None else materialize(cleaned)
+    events = materialize(detect(cleaned, config, scope))
     ranked = ev.suspected_collisions(events, cleaned, scope)
     return Outcome(cleaned, events, ranked)

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -36,6 +36,15 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Writes ``df`` once to the shared checkpoint folder and returns it read from
+    there. Used where a job reads the same intermediate result more than once:
+    it is computed once, and its lineage is cut so a lost executor recomputes
+    from the written files rather than from the raw input."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A folder of its own for one run of ``job`` under the shared root."""
     return join(shared_root(spark), "wakewatch", job, uuid.uuid4().hex)
