@@ -20,39 +20,48 @@ from wakewatch.sources.tables import PING_COLUMNS
 RULES = ("time", "position", "radius", "mmsi", "status", "transponder", "ship_type", "speed")
 
 
-def typed_pings(raw: DataFrame, zone: str = "UTC", keep: Sequence[str] = ()) -> DataFrame:
+def typed_pings(raw: DataFrame, zone: str = "UTC", keep: Sequence[str] = (),
+                fields: Sequence[str] = PING_COLUMNS) -> DataFrame:
     """Types the nine fields the jobs use. One row per raw row; unreadable text
-    becomes null and no row is dropped. ``keep`` names raw columns to carry along.
+    becomes null and no row is dropped. ``keep`` names raw columns to carry along;
+    ``fields`` limits the typed columns (and so the raw columns read).
 
     The typed values are produced by a one-element ``inline``. Filters on them
     cannot be pushed below it, so each field is parsed once per row instead of
     once per rule that reads it.
     """
-    return raw.select(*keep, _typed_once(zone))
+    return raw.select(*keep, _typed_once(zone, fields=fields))
 
 
-def _typed_once(zone: str = "UTC", prefix: str = "") -> Column:
-    return F.inline(F.array(F.struct(*typed_columns(zone, prefix))))
+def _typed_once(zone: str = "UTC", prefix: str = "", fields: Sequence[str] = PING_COLUMNS) -> Column:
+    exprs = typed_expressions(zone, prefix)
+    return F.inline(F.array(F.struct(*[exprs[c].alias(c) for c in PING_COLUMNS if c in fields])))
 
 
-def typed_columns(zone: str = "UTC", prefix: str = "") -> list[Column]:
-    """Typed ping columns computed from raw text columns named ``<prefix><field>``."""
+def typed_expressions(zone: str = "UTC", prefix: str = "") -> dict[str, Column]:
+    """Typed ping fields, by name, computed from raw text columns named
+    ``<prefix><field>``."""
     def raw(c: str) -> Column:
         return F.col(prefix + c)
 
     ts = parse_time(raw("msg_time"), zone)
-    return [
-        ts.alias("ts"),
-        raw("mmsi").alias("mmsi"),
-        parse_double(raw("latitude")).alias("lat"),
-        parse_double(raw("longitude")).alias("lon"),
-        raw("nav_status").alias("nav_status"),
-        raw("mobile_type").alias("mobile_type"),
-        parse_double(raw("sog")).alias("sog"),
-        raw("name").alias("name"),
-        raw("ship_type").alias("ship_type"),
-        epoch_seconds(ts).alias("epoch_s"),
-    ]
+    return {
+        "ts": ts,
+        "mmsi": raw("mmsi"),
+        "lat": parse_double(raw("latitude")),
+        "lon": parse_double(raw("longitude")),
+        "nav_status": raw("nav_status"),
+        "mobile_type": raw("mobile_type"),
+        "sog": parse_double(raw("sog")),
+        "name": raw("name"),
+        "ship_type": raw("ship_type"),
+        "epoch_s": epoch_seconds(ts),
+    }
+
+
+def typed_columns(zone: str = "UTC", prefix: str = "") -> list[Column]:
+    """Typed ping columns, in ping column order."""
+    return [c.alias(n) for n, c in typed_expressions(zone, prefix).items()]
 
 
 def _in(col: Column, values: Sequence[str]) -> Column:

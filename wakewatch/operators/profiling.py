@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wakewatch.config import DEFAULT, Config
 from wakewatch.functions.parsing import file_date, utc_day
-from wakewatch.operators.ingest import with_verdict
+from wakewatch.operators.ingest import typed_pings, with_verdict
 from wakewatch.operators.ranking import top_k
 
 
@@ -48,8 +48,10 @@ def file_counts(raw: DataFrame, config: Config = DEFAULT) -> DataFrame:
 
 def late_rows(raw: DataFrame, config: Config = DEFAULT) -> DataFrame:
     """Rows reported on a day before the date of the file that delivered them."""
-    v = with_verdict(raw, config)
-    late = v.filter(_late_flag())
+    t = typed_pings(raw, keep=("source_file",), fields=("ts", "mmsi", "epoch_s"))
+    t = t.select("source_file", F.col("mmsi").alias("typed_mmsi"), F.col("ts").alias("typed_ts"),
+                 F.col("epoch_s").alias("typed_epoch_s"))
+    late = t.filter(_late_flag())
     days = F.datediff(file_date(F.col("source_file")), utc_day(F.col("typed_epoch_s")))
     return late.select("source_file", F.col("typed_mmsi").alias("mmsi"), F.col("typed_ts").alias("ts"),
                        days.cast("bigint").alias("days_late"))

@@ -70,19 +70,30 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a scan that yields fewer splits than the session has cores (a small
+    table stored as one row group) round robin over the cores, so per-row work
+    before the first shuffle runs in parallel. A large input already arrives in
+    many splits and is returned unchanged, with no extra shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw position lines: every field text, empty fields null."""
-    return read_table(spark, tables_dir, "ais_raw").select(*RAW_COLUMNS)
+    return spread(read_table(spark, tables_dir, "ais_raw").select(*RAW_COLUMNS))
 
 
 def read_pings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed pings staged by an earlier ingest run."""
-    return read_table(spark, tables_dir, "ais_pings").select(*PING_COLUMNS)
+    return spread(read_table(spark, tables_dir, "ais_pings").select(*PING_COLUMNS))
 
 
 def read_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Members of a position archive as raw bytes, one row per member."""
-    return read_table(spark, tables_dir, "ais_files").select(*ARCHIVE_SCHEMA.names)
+    return spread(read_table(spark, tables_dir, "ais_files").select(*ARCHIVE_SCHEMA.names))
 
 
 def read_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
