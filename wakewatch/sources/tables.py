@@ -72,9 +72,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def spread(df: DataFrame) -> DataFrame:
     """Spreads a scan that yields fewer splits than the session has cores (a small
-    table stored as one row group) round robin over the cores, so per-row work
-    before the first shuffle runs in parallel. A large input already arrives in
-    many splits and is returned unchanged, with no extra shuffle."""
+    table stored as one row group) round robin over the cores, so heavy per-row
+    work before the first shuffle (parsing raw text) runs in parallel. A large
+    input already arrives in many splits and is returned unchanged, with no
+    extra shuffle. Typed pings are not spread: their first step is a shuffle."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
@@ -88,7 +89,7 @@ def read_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_pings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed pings staged by an earlier ingest run."""
-    return spread(read_table(spark, tables_dir, "ais_pings").select(*PING_COLUMNS))
+    return read_table(spark, tables_dir, "ais_pings").select(*PING_COLUMNS)
 
 
 def read_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
