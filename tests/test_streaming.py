@@ -15,6 +15,7 @@ from wakewatch.plans import detection_jobs as dj
 from wakewatch.plans import ingest_jobs as ij
 from wakewatch.plans import profile_jobs as pj
 from wakewatch.sources.tables import PING_SCHEMA, RAW_SCHEMA
+from wakewatch.streaming import detection
 from wakewatch.streaming import jobs as sj
 
 
@@ -83,20 +84,18 @@ def test_downsample_stream_corrects_late_rows(spark, odd):
 
 @pytest.mark.parametrize("kind", ["closest", "suspected"])
 def test_detection_streams_end_with_batch_result(spark, sf001, kind):
-    staging, files = _split(spark, os.path.join(sf001, "ais_pings.parquet"), 4, 4)
+    staging, files = _split(spark, os.path.join(sf001, "ais_pings.parquet"), 5, 4)
     inbox = tempfile.mkdtemp(prefix="wakewatch-inbox-")
     folder = tempfile.mkdtemp(prefix="wakewatch-stream-")
     start = sj.closest_approach_stream if kind == "closest" else sj.suspected_collisions_stream
-    for chunk in (files[:2], files[2:]):
+    # Late files first, then the rest, with a restart in between.
+    for chunk in (files[3:], files[:3]):
         _deliver(staging, chunk, inbox)
         start(sj.stream_table(spark, inbox, PING_SCHEMA, max_files=1), folder).awaitTermination()
     if kind == "closest":
-        got = sj.read_results(spark, folder, sj._encounter_schema())
+        got = detection.current_events(spark, folder)
         want = dj.closest_approach(spark, sf001)
     else:
-        from pyspark.sql import types as T
-
-        schema = T.StructType([T.StructField("rank", T.LongType())] + list(sj._encounter_schema().fields))
-        got = sj.read_results(spark, folder, schema)
+        got = detection.current_ranked(spark, folder)
         want = dj.staged_suspected_collisions(spark, sf001)
     _same(got, want)

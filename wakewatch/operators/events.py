@@ -48,9 +48,13 @@ def last_moving(pings: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
                  .agg(F.max("epoch_s").alias("last_moving_s")))
 
 
-def post_event_movers(events: DataFrame, pings: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Per event, how many of its two vessels have a moving ping after the event."""
-    last = last_moving(pings, scope)
+def post_event_movers(events: DataFrame, pings: DataFrame | None = None, scope: Sequence[str] = (),
+                      last: DataFrame | None = None) -> DataFrame:
+    """Per event, how many of its two vessels have a moving ping after the event.
+
+    Reads the vessels' last moving times from ``last`` when given (one row per
+    vessel: mmsi, last_moving_s), else computes them from ``pings``."""
+    last = last_moving(pings, scope) if last is None else last
     la = last.select(*scope, F.col("mmsi").alias("mmsi_a"), F.col("last_moving_s").alias("_la"))
     lb = last.select(*scope, F.col("mmsi").alias("mmsi_b"), F.col("last_moving_s").alias("_lb"))
     t = event_time()
@@ -61,9 +65,10 @@ def post_event_movers(events: DataFrame, pings: DataFrame, scope: Sequence[str]
     return j.select(*events.columns, t.alias("event_s"), movers.alias("movers"))
 
 
-def classify(events: DataFrame, pings: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def classify(events: DataFrame, pings: DataFrame | None = None, scope: Sequence[str] = (),
+             last: DataFrame | None = None) -> DataFrame:
     """Events with ``movers`` and ``suspected`` (fewer than two vessels moved on)."""
-    m = post_event_movers(events, pings, scope)
+    m = post_event_movers(events, pings, scope, last)
     return m.withColumn("suspected", F.col("movers") < 2)
 
 
@@ -79,9 +84,11 @@ def rank_events(events: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return ranked.select(*scope, "rank", *EVENT_COLUMNS)
 
 
-def suspected_collisions(events: DataFrame, pings: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Ranked suspected collisions from closest-approach events and cleaned pings."""
-    c = classify(events, pings, scope).filter(F.col("suspected"))
+def suspected_collisions(events: DataFrame, pings: DataFrame | None = None, scope: Sequence[str] = (),
+                         last: DataFrame | None = None) -> DataFrame:
+    """Ranked suspected collisions from closest-approach events and cleaned pings
+    (or the vessels' last moving times)."""
+    c = classify(events, pings, scope, last).filter(F.col("suspected"))
     return rank_events(c.select(*scope, *EVENT_COLUMNS), scope)
 
 

@@ -9,9 +9,9 @@ started again with the same folders resumes without losing or repeating input.
   update mode; their state lives in the state store and changed keys go to an
   upsert log. No watermark is set, because late rows must still count.
 * ``closest_approach_stream`` and ``suspected_collisions_stream`` depend on whole
-  tracks (jumps, stationarity, verification against later pings), so each batch
-  is appended to an input log and the result is recomputed from it as a batch
-  job and written as that batch's snapshot.
+  tracks (jumps, stationarity, verification against later pings); each batch
+  re-examines only the vessels it brings rows for (see
+  :mod:`wakewatch.streaming.detection`).
 """
 
 from __future__ import annotations
@@ -24,9 +24,9 @@ from wakewatch.config import DEFAULT, Config
 from wakewatch.functions.geo import time_bucket
 from wakewatch.functions.ordering import PING_ORDER, PING_TIEBREAK, order_key
 from wakewatch.operators import ingest as ing
-from wakewatch.plans.pipeline import clean, detect, find_suspected_collisions
 from wakewatch.sources.tables import PING_COLUMNS, PING_SCHEMA, RAW_SCHEMA
-from wakewatch.streaming.sinks import latest_per_key, latest_snapshot, read_log, write_batch
+from wakewatch.streaming import detection
+from wakewatch.streaming.sinks import latest_per_key, read_log, write_batch
 from wakewatch.workspace import join, run_folder
 
 
@@ -134,51 +134,22 @@ def streaming_downsample(spark: SparkSession, tables_dir: str, config: Config =
 
 # -- whole-track detection -----------------------------------------------------------
 
-def _recompute_stream(pings: DataFrame, folder: str, compute, available_now: bool) -> StreamingQuery:
-    inputs = join(folder, "input")
-    results = join(folder, "results")
-
-    def on_batch(df: DataFrame, batch_id: int) -> None:
-        write_batch(df.select(*PING_COLUMNS), inputs, batch_id)
-        spark = df.sparkSession
-        seen = read_log(spark, inputs, PING_SCHEMA).drop("batch")
-        write_batch(compute(seen), results, batch_id)
-
+def closest_approach_stream(pings: DataFrame, folder: str, config: Config = DEFAULT,
+                            available_now: bool = True, keep_ranked: bool = False) -> StreamingQuery:
+    """Maintains the closest approach of every vessel pair, cleaning included, as
+    pings arrive; each batch re-examines only the vessels it brings rows for."""
     writer = (pings.writeStream.option("checkpointLocation", join(folder, "checkpoint"))
-              .foreachBatch(on_batch))
+              .foreachBatch(lambda df, bid: detection.update(df, bid, folder, config, keep_ranked)))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def closest_approach_stream(pings: DataFrame, folder: str, config: Config = DEFAULT,
-                            available_now: bool = True) -> StreamingQuery:
-    """Closest approach of every vessel pair over all pings seen so far, cleaning
-    included, as one snapshot per batch."""
-    return _recompute_stream(pings, folder, lambda seen: detect(clean(seen, config), config), available_now)
-
-
 def suspected_collisions_stream(pings: DataFrame, folder: str, config: Config = DEFAULT,
                                 available_now: bool = True) -> StreamingQuery:
-    """Ranked suspected collisions over all pings seen so far; an event reported
-    early is withdrawn once both vessels are seen moving on."""
-    return _recompute_stream(pings, folder, lambda seen: find_suspected_collisions(seen, config).ranked,
-                             available_now)
-
-
-def read_results(spark: SparkSession, folder: str, schema) -> DataFrame:
-    return latest_snapshot(read_log(spark, join(folder, "results"), schema))
-
-
-def _encounter_schema():
-    from pyspark.sql import types as T
-
-    s, d, lg = T.StringType(), T.DoubleType(), T.LongType()
-    fields = []
-    for side in ("a", "b"):
-        fields += [T.StructField(f"mmsi_{side}", s), T.StructField(f"name_{side}", s),
-                   T.StructField(f"lat_{side}", d), T.StructField(f"lon_{side}", d),
-                   T.StructField(f"ts_{side}", lg)]
-    return T.StructType(fields + [T.StructField("dist_m", d)])
+    """Maintains ranked suspected collisions as pings arrive and rewrites the
+    ranked table after every batch; an event reported early is withdrawn once
+    both vessels are seen moving on."""
+    return closest_approach_stream(pings, folder, config, available_now, keep_ranked=True)
 
 
 def streaming_close_encounters(spark: SparkSession, tables_dir: str, config: Config = DEFAULT,
@@ -186,15 +157,12 @@ def streaming_close_encounters(spark: SparkSession, tables_dir: str, config: Con
     folder = folder or run_folder(spark, "streaming_close_encounters")
     pings = stream_table(spark, tables_dir, PING_SCHEMA, "ais_pings.parquet")
     _run(closest_approach_stream(pings, folder, config))
-    return read_results(spark, folder, _encounter_schema())
+    return detection.current_events(spark, folder)
 
 
 def streaming_suspected_collisions(spark: SparkSession, tables_dir: str, config: Config = DEFAULT,
                                    folder: str | None = None) -> DataFrame:
-    from pyspark.sql import types as T
-
     folder = folder or run_folder(spark, "streaming_suspected_collisions")
     pings = stream_table(spark, tables_dir, PING_SCHEMA, "ais_pings.parquet")
     _run(suspected_collisions_stream(pings, folder, config))
-    schema = T.StructType([T.StructField("rank", T.LongType())] + list(_encounter_schema().fields))
-    return read_results(spark, folder, schema)
+    return detection.current_ranked(spark, folder)
