@@ -146,3 +146,40 @@ def test_no_pairwise_loop_in_plan(spark):
     rows = _random_rows(1, CENTRES)
     plan = enc.close_encounters(_pings(spark, rows))._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def _episodes_by_hand(rows, max_gap=2):
+    """rows: (mmsi_a, mmsi_b, ts_a, ts_b, dist_m); a direct loop over each pair."""
+    out = []
+    pairs = {}
+    for r in rows:
+        pairs.setdefault((r[0], r[1]), []).append(r)
+    for (a, b), rs in pairs.items():
+        rs.sort(key=lambda r: (max(r[2], r[3]) // 60, r[2], r[3]))
+        episode, prev = 0, None
+        groups = {}
+        for r in rs:
+            m = max(r[2], r[3]) // 60
+            if prev is None or m - prev > max_gap:
+                episode += 1
+            prev = m
+            groups.setdefault(episode, []).append(r)
+        for e, g in groups.items():
+            out.append((a, b, e, min(min(r[2], r[3]) for r in g), max(max(r[2], r[3]) for r in g),
+                        len({max(r[2], r[3]) // 60 for r in g}), len(g), min(r[4] for r in g)))
+    return sorted(out)
+
+
+def test_encounter_episodes_by_hand(spark):
+    from pyspark.sql import Row
+
+    # Encounters made up for the test: one pair with two episodes, one with a single minute.
+    raw = [("1", "2", 0, 10, 50.0), ("1", "2", 60, 65, 40.0), ("1", "2", 170, 175, 30.0),
+           ("1", "2", 400, 401, 20.0), ("1", "2", 430, 440, 25.0), ("3", "4", 1000, 990, 90.0)]
+    rows = [Row(mmsi_a=a, name_a="A", lat_a=0.0, lon_a=0.0, ts_a=ta, mmsi_b=b, name_b="B", lat_b=0.0,
+                lon_b=0.0, ts_b=tb, dist_m=d) for a, b, ta, tb, d in raw]
+    got = enc.encounter_episodes(spark.createDataFrame(rows)).collect()
+    got = sorted((r.mmsi_a, r.mmsi_b, r.episode, r.start_s, r.end_s, r.minutes, r.encounters, r.closest_m)
+                 for r in got)
+    assert got == _episodes_by_hand(raw)
+    assert [g[2] for g in got if g[0] == "1"] == [1, 2]

@@ -266,3 +266,30 @@ def encounter_hotspots(encounters: DataFrame, config: Config = DEFAULT) -> DataF
         F.count(F.lit(1)).alias("encounters"),
         F.count_distinct("mmsi_a", "mmsi_b").alias("pairs"),
     )
+
+
+def encounter_episodes(encounters: DataFrame, bucket_s: int = DEFAULT.bucket_s, max_gap: int = 2) -> DataFrame:
+    """Splits each vessel pair's encounters into episodes: runs of encounter minutes
+    (the minute of the later ping) with no more than ``max_gap`` minutes between
+    one and the next. One row per episode with its first and last time, minutes
+    with an encounter, encounter rows and closest distance.
+
+    A window per vessel pair marks where a new episode starts and a running sum
+    numbers the episodes; a pair's rows are bounded by the minutes it was close.
+    """
+    from pyspark.sql import Window
+
+    pair = ["mmsi_a", "mmsi_b"]
+    m = encounters.withColumn("_m", F.floor(F.greatest("ts_a", "ts_b") / F.lit(float(bucket_s))).cast("bigint"))
+    w = Window.partitionBy(*pair).orderBy("_m", "ts_a", "ts_b")
+    gap = F.col("_m") - F.lag("_m").over(w)
+    starts = m.withColumn("_new", F.when(gap.isNull() | (gap > max_gap), 1).otherwise(0))
+    numbered = starts.withColumn(
+        "episode", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("bigint"))
+    return numbered.groupBy(*pair, "episode").agg(
+        F.min(F.least("ts_a", "ts_b")).alias("start_s"),
+        F.max(F.greatest("ts_a", "ts_b")).alias("end_s"),
+        F.count_distinct("_m").alias("minutes"),
+        F.count(F.lit(1)).alias("encounters"),
+        F.min("dist_m").alias("closest_m"),
+    )

@@ -115,6 +115,12 @@ def events_by_day(spark: SparkSession, tables_dir: str, config: Config = DEFAULT
     return ev.events_by_day(events, cleaned)
 
 
+def encounter_episodes(spark: SparkSession, tables_dir: str, config: Config = DEFAULT) -> DataFrame:
+    """Per vessel pair, each run of per-minute encounters (gaps of at most two
+    minutes), telling long side-by-side passages from brief crossings."""
+    return enc.encounter_episodes(close_encounters(spark, tables_dir, config), config.bucket_s)
+
+
 def encounter_hotspots(spark: SparkSession, tables_dir: str, config: Config = DEFAULT) -> DataFrame:
     return enc.encounter_hotspots(close_encounters(spark, tables_dir, config), config)
 
