@@ -104,3 +104,35 @@ def test_stage_replaces_contents(spark):
 
 def test_raw_schema_is_text():
     assert all(f.dataType.simpleString() == "string" for f in RAW_SCHEMA.fields)
+
+
+def _write_csv(path, header, rows):
+    with open(path, "w", newline="", encoding="utf-8") as fh:
+        w = csv.writer(fh)
+        w.writerow(header)
+        w.writerows(rows)
+
+
+def test_csv_readers(spark):
+    import pytest
+
+    from wakewatch.sources.csv import read_csv, read_csv_by_name
+
+    folder = tempfile.mkdtemp(prefix="wakewatch-csvs-")
+    header = ["# Timestamp", "Type of mobile", "MMSI", "Latitude", "Longitude", "Navigational status", "SOG",
+              "Name", "Ship type", "Extra"]
+    # Position lines made up for the test.
+    row = ["13/12/2021 02:27:09", "Class A", "219021240", "55.223427", "14.244630", "Under way using engine",
+           "5.0", "KARIN, HOEJ", "Cargo", "x"]
+    a = os.path.join(folder, "positions_20211213.csv")
+    b = os.path.join(folder, "positions_20211214.csv")
+    _write_csv(a, header, [row, row[:6] + ["", "", "Cargo", ""]])
+    _write_csv(b, header[::-1], [row[::-1]])
+    same = read_csv(spark, [a]).collect()
+    assert same[0].name == "KARIN, HOEJ" and same[1].sog is None and same[0].source_file == "positions_20211213.csv"
+    by_name = sorted(read_csv_by_name(spark, [a, b]).collect(), key=lambda r: (r.source_file, r.sog is None))
+    assert [r.mmsi for r in by_name] == ["219021240"] * 3
+    assert by_name[2].name == "KARIN, HOEJ" and by_name[2].source_file == "positions_20211214.csv"
+    # Differing headers fail the splittable scan instead of shifting columns.
+    with pytest.raises(Exception, match="FAILED_READ_FILE|header"):
+        read_csv(spark, [a, b]).collect()
