@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakewatch.config import DEFAULT, EARTH_RADIUS_M, Config
-from wakewatch.functions.geo import cell, distance_m, max_lon_span_deg, time_bucket, wrap_cell
+from wakewatch.functions.geo import cell, distance_m, time_bucket, wrap_cell
 
 PAIR_SIDE = ("mmsi", "name", "lat", "lon", "epoch_s")
 ENCOUNTER_COLUMNS = (
@@ -69,33 +69,41 @@ def neighbour_cells(down: DataFrame, config: Config = DEFAULT) -> DataFrame:
     )
 
 
-def _half_expand(df: DataFrame, keep: Sequence[str], band: Column, lon_cell_in, n_lon_in,
+def _d(x: float) -> str:
+    """A double literal in Spark SQL."""
+    return repr(float(x)) + "D"
+
+
+def _q(name: str) -> str:
+    return f"`{name}`"
+
+
+def _half_expand(df: DataFrame, keep: Sequence[str], band: str, lon_cell_in, n_lon_in,
                  reach_lat=None, reach_lon=None) -> DataFrame:
     """Copies rows into the half-neighbourhood cells.
 
     For a latitude step ``dl`` in (-1, 0, 1), ``lon_cell_in(dl)`` and ``n_lon_in(dl)``
-    give the row's longitude cell and the number of longitude cells in band
-    ``band + dl``; ``reach_lat(dl)`` and ``reach_lon(dl, dn)`` optionally say whether
-    the row can reach that neighbour. They should return plain column references
-    so that the copy expressions stay small.
+    give (as SQL) the row's longitude cell and the number of longitude cells in
+    band ``band + dl``; ``reach_lat(dl)`` and ``reach_lon(dl, dn)`` optionally give
+    (as SQL) whether the row can reach that neighbour. The copies are one SQL
+    expression, handed to Spark in a single call.
     """
     copies = []
     for dt, dl, dn in HALF_OFFSETS:
         n = n_lon_in(dl)
         lc = lon_cell_in(dl)
-        ok = F.lit(True) if dn == 0 else (n >= 3)
+        conds = ["true" if dn == 0 else f"{n} >= 3"]
         if reach_lat is not None and dl != 0:
-            ok = ok & reach_lat(dl)
+            conds.append(reach_lat(dl))
         if reach_lon is not None and dn != 0:
-            ok = ok & reach_lon(dl, dn)
-        copies.append(F.when(ok, F.struct(
-            F.lit(dt == 0 and dl == 0 and dn == 0).alias("_self"),
-            (band + F.lit(dl)).alias("_adj_band"),
-            F.pmod(lc + F.lit(dn), n).alias("_adj_lon"),
-            (F.col("bucket") + F.lit(dt)).alias("_adj_bucket"),
-        )))
-    arr = F.filter(F.array(*copies), lambda s: s.isNotNull())
-    return df.select(*keep, F.inline(arr))
+            conds.append(reach_lon(dl, dn))
+        is_self = "true" if (dt, dl, dn) == (0, 0, 0) else "false"
+        struct = (f"named_struct('_self', {is_self}, '_adj_band', CAST({band} + {dl} AS BIGINT), "
+                  f"'_adj_lon', CAST(pmod({lc} + {dn}, {n}) AS BIGINT), "
+                  f"'_adj_bucket', CAST(bucket + {dt} AS BIGINT))")
+        copies.append(f"CASE WHEN {' AND '.join('(' + c + ')' for c in conds)} THEN {struct} END")
+    arr = f"filter(array({', '.join(copies)}), s -> s IS NOT NULL)"
+    return df.selectExpr(*[_q(k) for k in keep], f"inline({arr})")
 
 
 def _pair_up(left: DataFrame, right: DataFrame, scope: Sequence[str], one_sided: bool) -> DataFrame:
@@ -103,33 +111,20 @@ def _pair_up(left: DataFrame, right: DataFrame, scope: Sequence[str], one_sided:
     the smaller id (binary text order)."""
     L = left.alias("L")
     R = right.alias("R")
-    cond = (
-        (F.col("L._band") == F.col("R._adj_band"))
-        & (F.col("L._lon") == F.col("R._adj_lon"))
-        & (F.col("L.bucket") == F.col("R._adj_bucket"))
-        & F.when(F.col("R._self"), F.col("L.mmsi") < F.col("R.mmsi"))
-           .otherwise(F.col("L.mmsi") != F.col("R.mmsi"))
-    )
-    for s in scope:
-        cond = cond & (F.col(f"L.{s}") == F.col(f"R.{s}"))
-    j = L.join(R, cond, "inner")
-    l_first = F.col("L.mmsi") < F.col("R.mmsi")
-
-    def side(c: str, first: bool) -> Column:
-        a, b = (F.col(f"L.{c}"), F.col(f"R.{c}")) if first else (F.col(f"R.{c}"), F.col(f"L.{c}"))
-        return F.when(l_first, a).otherwise(b)
-
-    out_cols = [F.col(f"L.{s}").alias(s) for s in scope]
+    cond = ("L._band = R._adj_band AND L._lon = R._adj_lon AND L.bucket = R._adj_bucket AND "
+            "CASE WHEN R._self THEN L.mmsi < R.mmsi ELSE L.mmsi != R.mmsi END")
+    for c in scope:
+        cond += f" AND L.{_q(c)} = R.{_q(c)}"
+    j = L.join(R, F.expr(cond), "inner")
+    cols = [f"L.{_q(c)} AS {_q(c)}" for c in scope]
     for suffix, first in (("a", True), ("b", False)):
-        for c in PAIR_SIDE:
-            name = "ts" if c == "epoch_s" else c
-            out_cols.append(side(c, first).alias(f"{name}_{suffix}"))
-    out_cols.append(side("bucket", True).alias("_bucket_a"))
-    out_cols.append(side("bucket", False).alias("_bucket_b"))
-    pairs = j.select(*out_cols)
+        for c in (*PAIR_SIDE, "bucket"):
+            x, y = ("L", "R") if first else ("R", "L")
+            name = {"epoch_s": "ts", "bucket": "_bucket"}.get(c, c)
+            cols.append(f"CASE WHEN L.mmsi < R.mmsi THEN {x}.{c} ELSE {y}.{c} END AS {name}_{suffix}")
+    pairs = j.selectExpr(*cols)
     if one_sided:
-        d = F.col("_bucket_a") - F.col("_bucket_b")
-        pairs = pairs.filter((d == 0) | (d == 1))
+        pairs = pairs.filter("_bucket_a - _bucket_b IN (0, 1)")
     return pairs
 
 
@@ -144,7 +139,7 @@ def candidate_pairs(down: DataFrame, scope: Sequence[str] = (), config: Config =
     lon_c = wrap_cell(cell(F.col("lon"), config.grid_deg), n)
     home = base.select("*", lat_c.alias("_band"), lon_c.alias("_lon"))
     keep = [*scope, *PAIR_SIDE, "bucket"]
-    copies = _half_expand(home, keep, F.col("_band"), lambda dl: F.col("_lon"), lambda dl: F.lit(n))
+    copies = _half_expand(home, keep, "_band", lambda dl: "_lon", lambda dl: str(n))
     pairs = _pair_up(home, copies, scope, one_sided)
     return pairs.select(*scope, *ENCOUNTER_COLUMNS)
 
@@ -152,45 +147,45 @@ def candidate_pairs(down: DataFrame, scope: Sequence[str] = (), config: Config =
 # -- the search grid ---------------------------------------------------------------
 
 def _search_grid(limit_m: float, factor: float):
-    """Band height, reach in degrees, and per-band longitude span and cell count."""
+    """Band height, reach in degrees, and SQL for a band's longitude span and cell count.
+
+    Two points within the limit whose latitudes are at most ``phi`` from the
+    equator differ in longitude by at most ``2 asin(sin(d / 2R) / cos(phi))``
+    (from the haversine formula); near a pole any difference is possible and
+    the band becomes a single longitude cell.
+    """
     eps = 1e-9
     reach_deg = math.degrees(limit_m / EARTH_RADIUS_M) * (1 + eps)
     height = reach_deg * factor
+    sin_half = math.sin(limit_m / (2.0 * EARTH_RADIUS_M))
 
-    def span(b: Column) -> Column:
-        poleward = F.greatest(F.abs(b * F.lit(height)), F.abs((b + 1) * F.lit(height))) + F.lit(height)
-        return max_lon_span_deg(limit_m, poleward) * F.lit(1 + eps)
+    def span(b: str) -> str:
+        poleward = f"(greatest(abs(({b}) * {_d(height)}), abs(({b} + 1) * {_d(height)})) + {_d(height)})"
+        ratio = f"({_d(sin_half)} / cos(radians(least({poleward}, 90.0D))))"
+        return (f"(CASE WHEN {ratio} >= 1.0D OR {ratio} IS NULL THEN 360.0D "
+                f"ELSE degrees(asin({ratio})) * 2.0D END * {_d(1 + eps)})")
 
-    def n_lon(span_col: Column) -> Column:
-        n = F.floor(F.lit(360.0) / (span_col * F.lit(factor)))
-        return F.when(n >= 3, n).otherwise(F.lit(1)).cast("bigint")
+    def n_lon(span_sql: str) -> str:
+        n = f"floor(360.0D / ({span_sql} * {_d(factor)}))"
+        return f"CAST(CASE WHEN {n} >= 3 THEN {n} ELSE 1 END AS BIGINT)"
 
     return height, reach_deg, span, n_lon
 
 
-def _band_columns(home: DataFrame, height: float, span, n_lon) -> DataFrame:
-    """Adds, for the row's band and its two neighbours (``dl`` = -1, 0, 1): the
-    longitude span ``_s<dl>``, cell count ``_n<dl>``, the row's cell ``_c<dl>``
-    and its offset into that cell ``_o<dl>``. Computed once per row so that the
-    neighbour copies only reference them."""
-    lon360 = F.pmod(F.col("lon") + F.lit(180.0), F.lit(360.0))
-    out = home.withColumn("_lon360", lon360)
-    names = {-1: "m", 0: "z", 1: "p"}
-    for dl, k in names.items():
-        out = out.withColumn(f"_s{k}", span(F.col("_band") + F.lit(dl)))
-    out = out.withColumns({f"_n{k}": n_lon(F.col(f"_s{k}")) for k in names.values()})
-    out = out.withColumns({
-        f"_c{k}": F.pmod(F.floor(F.col("_lon360") * F.col(f"_n{k}") / F.lit(360.0)), F.col(f"_n{k}")).cast("bigint")
-        for k in names.values()
-    })
-    out = out.withColumns({
-        f"_o{k}": F.col("_lon360") - F.col(f"_c{k}") * (F.lit(360.0) / F.col(f"_n{k}"))
-        for k in names.values()
-    })
-    return out
+_BAND_KEY = {-1: "m", 0: "z", 1: "p"}
 
 
-_BAND_KEY = {-1: "m", 0: "z", 1: "p"}
+def _band_columns(home: DataFrame, span, n_lon) -> DataFrame:
+    """Adds, for the row's band and its two neighbours (``dl`` = -1, 0, 1): the
+    longitude span ``_s<k>``, cell count ``_n<k>``, the row's cell ``_c<k>`` and
+    its offset into that cell ``_o<k>`` (k = m, z, p). Computed once per row so
+    that the neighbour copies only reference them."""
+    out = home.selectExpr("*", "pmod(lon + 180.0D, 360.0D) AS _lon360",
+                          *[f"{span(f'_band + {dl}')} AS _s{k}" for dl, k in _BAND_KEY.items()])
+    out = out.selectExpr("*", *[f"{n_lon(f'_s{k}')} AS _n{k}" for k in _BAND_KEY.values()])
+    out = out.selectExpr("*", *[f"CAST(pmod(floor(_lon360 * _n{k} / 360.0D), _n{k}) AS BIGINT) AS _c{k}"
+                                for k in _BAND_KEY.values()])
+    return out.selectExpr("*", *[f"_lon360 - _c{k} * (360.0D / _n{k}) AS _o{k}" for k in _BAND_KEY.values()])
 
 
 def close_encounters(down: DataFrame, scope: Sequence[str] = (), config: Config = DEFAULT,
@@ -206,24 +201,22 @@ def close_encounters(down: DataFrame, scope: Sequence[str] = (), config: Config
     one_sided = config.one_sided if one_sided is None else one_sided
     height, reach_deg, span, n_lon = _search_grid(limit_m, config.search_cell_factor)
     base = down.select(*scope, *PAIR_SIDE, time_bucket(F.col("epoch_s"), config.bucket_s).alias("bucket"))
-    band = F.floor(F.col("lat") / F.lit(height)).cast("bigint")
-    banded = _band_columns(base.withColumn("_band", band), height, span, n_lon)
+    banded = _band_columns(base.selectExpr("*", f"CAST(floor(lat / {_d(height)}) AS BIGINT) AS _band"),
+                           span, n_lon)
     keep = [*scope, *PAIR_SIDE, "bucket"]
     home = banded.select(*keep, "_band", F.col("_cz").alias("_lon"))
 
-    def reach_lat(dl: int) -> Column:
+    def reach_lat(dl: int) -> str:
         if dl > 0:
-            return F.col("lat") >= (F.col("_band") + 1) * F.lit(height) - F.lit(reach_deg)
-        return F.col("lat") < F.col("_band") * F.lit(height) + F.lit(reach_deg)
+            return f"lat >= (_band + 1) * {_d(height)} - {_d(reach_deg)}"
+        return f"lat < _band * {_d(height)} + {_d(reach_deg)}"
 
-    def reach_lon(dl: int, dn: int) -> Column:
+    def reach_lon(dl: int, dn: int) -> str:
         k = _BAND_KEY[dl]
-        offset, s = F.col(f"_o{k}"), F.col(f"_s{k}")
-        width = F.lit(360.0) / F.col(f"_n{k}")
-        return offset < s if dn < 0 else offset > width - s
+        return f"_o{k} < _s{k}" if dn < 0 else f"_o{k} > 360.0D / _n{k} - _s{k}"
 
-    copies = _half_expand(banded, keep, F.col("_band"), lambda dl: F.col(f"_c{_BAND_KEY[dl]}"),
-                          lambda dl: F.col(f"_n{_BAND_KEY[dl]}"), reach_lat, reach_lon)
+    copies = _half_expand(banded, keep, "_band", lambda dl: f"_c{_BAND_KEY[dl]}",
+                          lambda dl: f"_n{_BAND_KEY[dl]}", reach_lat, reach_lon)
     pairs = _pair_up(home, copies, scope, one_sided)
     dist = distance_m(F.col("lat_a"), F.col("lon_a"), F.col("lat_b"), F.col("lon_b"))
     return (pairs.withColumn("dist_m", dist)
