@@ -314,3 +314,13 @@ sides AS (SELECT 'A' AS side, mmsi_a AS mmsi, ts_a FROM top UNION ALL SELECT 'B'
 SELECT s.side, CAST(row_number() OVER (PARTITION BY s.side ORDER BY {P_ORDER}) AS BIGINT) AS seq,
        p.mmsi, p.epoch_s, p.lat, p.lon, p.ts
 FROM sides s JOIN cleaned p ON p.mmsi = s.mmsi AND p.epoch_s BETWEEN s.ts_a - 600 AND s.ts_a + 600"""
+
+ENCOUNTER_EPISODES = f"""WITH {CLEANED}, {DOWN}, {encounters_cte(SYM)},
+m AS (SELECT *, CAST(floor(greatest(ts_a, ts_b) / 60.0) AS BIGINT) AS mi FROM enc),
+g AS (SELECT *, mi - lag(mi) OVER (PARTITION BY mmsi_a, mmsi_b ORDER BY mi, ts_a, ts_b) AS gap FROM m),
+e AS (SELECT *, sum(CASE WHEN gap IS NULL OR gap > 2 THEN 1 ELSE 0 END)
+        OVER (PARTITION BY mmsi_a, mmsi_b ORDER BY mi, ts_a, ts_b ROWS UNBOUNDED PRECEDING) AS episode FROM g)
+SELECT mmsi_a, mmsi_b, CAST(episode AS BIGINT) AS episode, min(least(ts_a, ts_b)) AS start_s,
+       max(greatest(ts_a, ts_b)) AS end_s, count(DISTINCT mi) AS minutes, count(*) AS encounters,
+       min(dist_m) AS closest_m
+FROM e GROUP BY mmsi_a, mmsi_b, episode"""

@@ -39,6 +39,24 @@ def stream_table(spark: SparkSession, folder: str, schema, pattern: str = "*.par
     return reader.parquet(folder)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on its file system (local, HDFS, object stores)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def stream_input(spark: SparkSession, tables_dir: str, name: str, schema,
+                 max_files: int | None = None) -> DataFrame:
+    """A stream of table ``name`` in ``tables_dir``, stored either as a folder of
+    Parquet files or as a single Parquet file."""
+    path = join(tables_dir, f"{name}.parquet")
+    if is_folder(spark, path):
+        return stream_table(spark, path, schema, max_files=max_files)
+    return stream_table(spark, tables_dir, schema, f"{name}.parquet", max_files)
+
+
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -59,7 +77,7 @@ def ingest_stream(raw: DataFrame, sink: str, checkpoint: str, config: Config = D
 def streaming_ingest(spark: SparkSession, tables_dir: str, config: Config = DEFAULT,
                      folder: str | None = None) -> DataFrame:
     folder = folder or run_folder(spark, "streaming_ingest")
-    raw = stream_table(spark, tables_dir, RAW_SCHEMA, "ais_raw.parquet")
+    raw = stream_input(spark, tables_dir, "ais_raw", RAW_SCHEMA)
     _run(ingest_stream(raw, join(folder, "pings"), join(folder, "checkpoint"), config))
     return spark.read.schema(PING_SCHEMA).parquet(join(folder, "pings"))
 
@@ -93,7 +111,7 @@ def read_daily_counts(spark: SparkSession, sink: str) -> DataFrame:
 def streaming_daily_counts(spark: SparkSession, tables_dir: str, config: Config = DEFAULT,
                            folder: str | None = None) -> DataFrame:
     folder = folder or run_folder(spark, "streaming_daily_counts")
-    raw = stream_table(spark, tables_dir, RAW_SCHEMA, "ais_raw.parquet")
+    raw = stream_input(spark, tables_dir, "ais_raw", RAW_SCHEMA)
     _run(daily_counts_stream(raw, join(folder, "counts"), join(folder, "checkpoint"), config))
     return read_daily_counts(spark, join(folder, "counts"))
 
@@ -127,7 +145,7 @@ def read_downsampled(spark: SparkSession, sink: str) -> DataFrame:
 def streaming_downsample(spark: SparkSession, tables_dir: str, config: Config = DEFAULT,
                          folder: str | None = None) -> DataFrame:
     folder = folder or run_folder(spark, "streaming_downsample")
-    pings = stream_table(spark, tables_dir, PING_SCHEMA, "ais_pings.parquet")
+    pings = stream_input(spark, tables_dir, "ais_pings", PING_SCHEMA)
     _run(downsample_stream(pings, join(folder, "down"), join(folder, "checkpoint"), config))
     return read_downsampled(spark, join(folder, "down"))
 
@@ -155,7 +173,7 @@ def suspected_collisions_stream(pings: DataFrame, folder: str, config: Config =
 def streaming_close_encounters(spark: SparkSession, tables_dir: str, config: Config = DEFAULT,
                                folder: str | None = None) -> DataFrame:
     folder = folder or run_folder(spark, "streaming_close_encounters")
-    pings = stream_table(spark, tables_dir, PING_SCHEMA, "ais_pings.parquet")
+    pings = stream_input(spark, tables_dir, "ais_pings", PING_SCHEMA)
     _run(closest_approach_stream(pings, folder, config))
     return detection.current_events(spark, folder)
 
@@ -163,6 +181,6 @@ def streaming_close_encounters(spark: SparkSession, tables_dir: str, config: Con
 def streaming_suspected_collisions(spark: SparkSession, tables_dir: str, config: Config = DEFAULT,
                                    folder: str | None = None) -> DataFrame:
     folder = folder or run_folder(spark, "streaming_suspected_collisions")
-    pings = stream_table(spark, tables_dir, PING_SCHEMA, "ais_pings.parquet")
+    pings = stream_input(spark, tables_dir, "ais_pings", PING_SCHEMA)
     _run(suspected_collisions_stream(pings, folder, config))
     return detection.current_ranked(spark, folder)
