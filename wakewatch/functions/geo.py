@@ -5,8 +5,6 @@ All of them stay inside whole-stage code generation: no Python runs per row.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -66,21 +64,3 @@ def wrap_cell(cell_index: Column, n: int) -> Column:
 def midpoint(a: ColumnOrName, b: ColumnOrName) -> Column:
     """Arithmetic mean of two coordinates."""
     return (_c(a) + _c(b)) / 2
-
-
-def angular_radius_deg(distance: float, radius: float) -> float:
-    """Central angle, in degrees, of an arc of ``distance`` on a sphere of ``radius``."""
-    return math.degrees(distance / radius)
-
-
-def max_lon_span_deg(limit_m: float, abs_lat_deg: Column) -> Column:
-    """Largest longitude difference two points within ``limit_m`` can have when
-    neither lies poleward of ``abs_lat_deg``; 360 where any difference is possible.
-
-    From the haversine formula: ``sin(dlon/2) <= sin(d/2R) / cos(lat)``.
-    """
-    s = math.sin(limit_m / (2.0 * EARTH_RADIUS_M))
-    ratio = F.lit(s) / F.cos(F.radians(F.least(abs_lat_deg, F.lit(90.0))))
-    return F.when((ratio >= 1.0) | ratio.isNull(), F.lit(360.0)).otherwise(
-        F.degrees(F.asin(ratio)) * 2
-    )

@@ -37,15 +37,6 @@ def daily_feed_summary(raw: DataFrame, config: Config = DEFAULT) -> DataFrame:
     )
 
 
-def file_counts(raw: DataFrame, config: Config = DEFAULT) -> DataFrame:
-    """Per source file: raw and accepted rows."""
-    v = with_verdict(raw, config)
-    return v.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count(F.when(F.col("rule").isNull(), 1)).alias("accepted_rows"),
-    )
-
-
 def late_rows(raw: DataFrame, config: Config = DEFAULT) -> DataFrame:
     """Rows reported on a day before the date of the file that delivered them."""
     t = typed_pings(raw, keep=("source_file",), fields=("ts", "mmsi", "epoch_s"))

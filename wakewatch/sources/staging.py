@@ -13,8 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wakewatch.workspace import join
-
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
                 partition_by: Sequence[str] = ()) -> None:
@@ -97,7 +95,3 @@ def ingest_units(
         marker.write.mode("append").parquet(progress)
         written.append(unit)
     return written
-
-
-def staged_path(root: str, name: str) -> str:
-    return join(root, name)
