@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakewatch.functions.text import display_name, fixed, utc_text
@@ -44,38 +44,41 @@ def report_lines(report: DataFrame) -> DataFrame:
 
     A header with the event count between rules, one block per event in rank
     order, and a closing rule. The header is present with a count of 0 when
-    there is no event. Blocks are built per row and ordered by rank.
+    there is no event. Each block has a fixed number of lines, so a line's
+    number follows from its event's rank and needs no global sort.
     """
     spark = report.sparkSession
     total = report.select(F.count(F.lit(1))).scalar()
     header = spark.range(1).select(F.inline(F.array(
-        F.struct(F.lit(0).cast("bigint").alias("rank"), F.lit(0).alias("k"), F.lit(RULE).alias("text")),
-        F.struct(F.lit(0).cast("bigint").alias("rank"), F.lit(1).alias("k"),
+        F.struct(F.lit(1).cast("bigint").alias("line_no"), F.lit(RULE).alias("text")),
+        F.struct(F.lit(2).cast("bigint").alias("line_no"),
                  F.concat(F.lit("  SUSPECTED VESSEL COLLISIONS: "), total.cast("string")).alias("text")),
-        F.struct(F.lit(0).cast("bigint").alias("rank"), F.lit(2).alias("k"), F.lit(RULE).alias("text")),
+        F.struct(F.lit(3).cast("bigint").alias("line_no"), F.lit(RULE).alias("text")),
     )))
-    block = F.array(
+    lines = [
         F.lit(""),
         F.format_string("  [%d] Distance : %s m  (%s nm)", F.col("rank"), F.col("distance_m"), F.col("distance_nm")),
-        *[line for s in ("A", "B") for line in (
-            F.concat(F.lit(f"  Vessel {s}  MMSI : "), F.col(f"mmsi_{s.lower()}")),
-            F.concat(F.lit(f"  Vessel {s}  Name : "), F.col(f"display_{s.lower()}")),
-            F.concat(F.lit(f"  Vessel {s}  Time : "), F.col(f"time_{s.lower()}")),
-            F.concat(F.lit(f"  Vessel {s}  Pos  : "), F.col(f"lat_text_{s.lower()}"), F.lit("°N  "),
-                     F.col(f"lon_text_{s.lower()}"), F.lit("°E")),
-        )],
-    )
-    blocks = report.select("rank", F.posexplode(block).alias("k", "text"))
-    footer = spark.range(1).select(F.lit(2**62).cast("bigint").alias("rank"), F.lit(0).alias("k"),
+    ]
+    for s_ in ("A", "B"):
+        x = s_.lower()
+        lines += [
+            F.concat(F.lit(f"  Vessel {s_}  MMSI : "), F.col(f"mmsi_{x}")),
+            F.concat(F.lit(f"  Vessel {s_}  Name : "), F.col(f"display_{x}")),
+            F.concat(F.lit(f"  Vessel {s_}  Time : "), F.col(f"time_{x}")),
+            F.concat(F.lit(f"  Vessel {s_}  Pos  : "), F.col(f"lat_text_{x}"), F.lit("°N  "),
+                     F.col(f"lon_text_{x}"), F.lit("°E")),
+        ]
+    per_block = len(lines)
+    blocks = report.select("rank", F.posexplode(F.array(*lines)).alias("k", "text")).select(
+        (F.lit(3) + (F.col("rank") - 1) * per_block + F.col("k") + 1).cast("bigint").alias("line_no"), "text")
+    footer = spark.range(1).select((F.lit(4) + total * per_block).cast("bigint").alias("line_no"),
                                    F.lit(RULE).alias("text"))
-    lines = header.unionByName(blocks).unionByName(footer)
-    return lines.select(
-        F.row_number().over(Window.orderBy("rank", "k")).cast("bigint").alias("line_no"), "text"
-    )
+    return header.unionByName(blocks).unionByName(footer)
 
 
 def write_report(report: DataFrame, path: str) -> None:
-    """Writes the report as one text file (the report is one line per event field,
-    so it is small even when events are many)."""
+    """Writes the report as one text file, lines in order. The lines are sorted
+    across tasks; only the final file is written by one task, and the report has
+    ten lines per suspected collision."""
     lines = report_lines(report)
     lines.orderBy("line_no").select("text").coalesce(1).write.mode("overwrite").text(path)
