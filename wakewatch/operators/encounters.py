@@ -224,6 +224,13 @@ def close_encounters(down: DataFrame, scope: Sequence[str] = (), config: Config
                  .select(*scope, *ENCOUNTER_COLUMNS, "dist_m"))
 
 
+def distinct_encounters(encounters: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """One row per (mmsi_a, ts_a, mmsi_b, ts_b). After thinning to one ping per
+    vessel-minute the search already returns each ping pair once, so detection
+    does not need this step; it is kept for encounter tables from other sources."""
+    return encounters.dropDuplicates([*scope, "mmsi_a", "ts_a", "mmsi_b", "ts_b"])
+
+
 def closest_approach(encounters: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Per vessel pair, its encounter with the least distance (ties: smaller ts_a,
     then smaller ts_b). Aggregated, so partial results combine before the shuffle."""

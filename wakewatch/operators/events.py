@@ -166,25 +166,37 @@ def top_event(ranked: DataFrame) -> DataFrame:
     return with_location(ranked.filter(F.col("rank") == 1))
 
 
-def top_event_plot_points(top: DataFrame, tracks: DataFrame) -> DataFrame:
-    """Track rows labelled with the side's display name, plus one marker row at the
-    event midpoint carrying the event distance."""
+def event_plot_points(events: DataFrame, tracks: DataFrame,
+                      keys: tuple[str, ...] = ("mmsi_a", "mmsi_b")) -> DataFrame:
+    """The data behind an event plot, per event: track rows labelled with the
+    side's display name, plus one marker row at the event midpoint carrying the
+    event distance. ``tracks`` are excerpt rows with ``keys``, side and seq."""
     from wakewatch.functions.text import display_name
 
-    labels = top.select(
+    labels = events.select(
+        *keys,
         F.inline(F.array(
             F.struct(F.lit("A").alias("side"), display_name(F.col("name_a"), F.col("mmsi_a")).alias("label")),
             F.struct(F.lit("B").alias("side"), display_name(F.col("name_b"), F.col("mmsi_b")).alias("label")),
-        ))
+        )),
     )
-    track_rows = tracks.join(labels, on="side", how="inner").select(
-        F.lit("track").alias("kind"), "side", "seq", "label", "epoch_s", "lat", "lon",
+    track_rows = tracks.join(labels, on=[*keys, "side"], how="inner").select(
+        *keys, F.lit("track").alias("kind"), "side", "seq", "label", "epoch_s", "lat", "lon",
         F.lit(None).cast("double").alias("dist_m"),
     )
-    marker = top.select(
-        F.lit("marker").alias("kind"), F.lit(None).cast("string").alias("side"),
+    marker = events.select(
+        *keys, F.lit("marker").alias("kind"), F.lit(None).cast("string").alias("side"),
         F.lit(None).cast("bigint").alias("seq"), F.lit(None).cast("string").alias("label"),
         F.lit(None).cast("bigint").alias("epoch_s"),
         midpoint("lat_a", "lat_b").alias("lat"), midpoint("lon_a", "lon_b").alias("lon"), "dist_m",
     )
     return track_rows.unionByName(marker)
+
+
+PLOT_COLUMNS = ("kind", "side", "seq", "label", "epoch_s", "lat", "lon", "dist_m")
+
+
+def top_event_plot_points(top: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Plot points of the top-ranked event; ``tracks`` are its excerpt rows with
+    mmsi_a, mmsi_b, side and seq (as ``event_tracks`` returns them)."""
+    return event_plot_points(top, tracks).select(*PLOT_COLUMNS)

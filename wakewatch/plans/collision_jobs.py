@@ -79,7 +79,7 @@ def top_event_plot_points(spark: SparkSession, tables_dir: str, config: Config =
     """Labelled tracks around the top event and one closest-approach marker."""
     outcome = run_collision_job(spark, tables_dir, config).outcome
     top = outcome.ranked.filter(F.col("rank") == 1)
-    return ev.top_event_plot_points(top, top_tracks(outcome, config))
+    return ev.top_event_plot_points(top, ev.event_tracks(top, outcome.cleaned, config))
 
 
 def area_suspected_collisions(spark: SparkSession, tables_dir: str, config: Config = DEFAULT) -> DataFrame:
