@@ -99,3 +99,35 @@ def test_detection_streams_end_with_batch_result(spark, sf001, kind):
         got = detection.current_ranked(spark, folder)
         want = dj.staged_suspected_collisions(spark, sf001)
     _same(got, want)
+
+
+@pytest.mark.parametrize("kind", ["closest", "suspected"])
+def test_detection_streams_in_time_order(spark, sf001, kind):
+    """Rows delivered in time order, one slice per batch, so most vessels take the
+    append path; the result still equals the batch job."""
+    src = spark.read.parquet(os.path.join(sf001, "ais_pings.parquet"))
+    staging = tempfile.mkdtemp(prefix="wakewatch-slices-")
+    bounds = src.selectExpr("percentile_approx(epoch_s, array(0.25, 0.5, 0.75))").first()[0]
+    edges = [None, *bounds, None]
+    files = []
+    for i in range(4):
+        part = src
+        if edges[i] is not None:
+            part = part.filter(F.col("epoch_s") > edges[i])
+        if edges[i + 1] is not None:
+            part = part.filter(F.col("epoch_s") <= edges[i + 1])
+        part.coalesce(1).write.parquet(os.path.join(staging, f"slice{i}"))
+        files.append(os.path.join(staging, f"slice{i}"))
+    inbox = tempfile.mkdtemp(prefix="wakewatch-inbox-")
+    folder = tempfile.mkdtemp(prefix="wakewatch-stream-")
+    start = sj.closest_approach_stream if kind == "closest" else sj.suspected_collisions_stream
+    for i, f in enumerate(files):
+        for name in os.listdir(f):
+            if name.endswith(".parquet"):
+                shutil.copy(os.path.join(f, name), os.path.join(inbox, f"{i:02d}-{name}"))
+        start(sj.stream_table(spark, inbox, PING_SCHEMA, max_files=1), folder).awaitTermination()
+    if kind == "closest":
+        _same(detection.current_events(spark, folder), dj.closest_approach(spark, sf001))
+    else:
+        _same(detection.current_ranked(spark, folder), dj.staged_suspected_collisions(spark, sf001))
+    assert spark.read.parquet(os.path.join(folder, "fast")).count() > 0
