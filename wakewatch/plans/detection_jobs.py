@@ -18,7 +18,9 @@ THRESHOLDS_M = (25, 50, 100, 200)
 
 
 def _down(spark: SparkSession, tables_dir: str, config: Config) -> DataFrame:
-    return tr.downsample(clean(read_pings(spark, tables_dir), config), config=config)
+    """Per-minute pings of the cleaned tracks, written once since the proximity
+    join reads them on both sides."""
+    return materialize(tr.downsample(clean(read_pings(spark, tables_dir), config), config=config))
 
 
 def neighbour_cells(spark: SparkSession, tables_dir: str, config: Config = DEFAULT) -> DataFrame:
@@ -140,7 +142,7 @@ def threshold_sweep(spark: SparkSession, tables_dir: str, config: Config = DEFAU
     tagged with every limit it satisfies, and closest approach and verification
     run per limit as one job keyed by the limit."""
     cleaned = materialize(clean(read_pings(spark, tables_dir), config))
-    down = tr.downsample(cleaned, config=config)
+    down = materialize(tr.downsample(cleaned, config=config))
     close = enc.close_encounters(down, config=config, limit_m=float(max(limits)))
     lims = F.array(*[F.lit(int(x)).cast("bigint") for x in sorted(limits)])
     tagged = close.withColumn("limit_m", F.explode(lims)).filter(F.col("dist_m") <= F.col("limit_m"))

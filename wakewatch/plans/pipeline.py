@@ -27,8 +27,11 @@ def clean(pings: DataFrame, config: Config = DEFAULT, scope: Sequence[str] = ())
 
 def detect(cleaned: DataFrame, config: Config = DEFAULT, scope: Sequence[str] = (),
            limit_m: float | None = None) -> DataFrame:
-    """Closest-approach events: per vessel pair, its closest per-minute encounter."""
-    down = tr.downsample(cleaned, scope, config)
+    """Closest-approach events: per vessel pair, its closest per-minute encounter.
+
+    The per-minute pings are written once: both sides of the proximity join read
+    them, and they are far smaller than the cleaned pings they come from."""
+    down = materialize(tr.downsample(cleaned, scope, config))
     close = enc.close_encounters(down, scope, config, limit_m=limit_m)
     return enc.closest_approach(close, scope)
 
