@@ -36,7 +36,7 @@ from wakewatch.operators import events as ev
 from wakewatch.operators import tracks as tr
 from wakewatch.sources.tables import PING_COLUMNS, PING_SCHEMA
 from wakewatch.streaming.sinks import BATCH, latest_snapshot, read_log, write_batch
-from wakewatch.workspace import join
+from wakewatch.workspace import join, materialize
 
 VESSEL_BUCKETS = 64
 _VESSELS = T.StructType([T.StructField("mmsi", T.StringType())])
@@ -163,7 +163,8 @@ def _search(cleaned: DataFrame, lo: int, hi: int, config: Config) -> DataFrame:
 def _state_of_history(history: DataFrame, config: Config) -> tuple[DataFrame, DataFrame]:
     """Cleaned pings and state rows of vessels cleaned from their whole history."""
     key = order_key(PING_ORDER)
-    jf = tr.drop_speed_jumps(history, config=config)
+    # Written once: the state rows and the cleaned pings both read it.
+    jf = materialize(tr.drop_speed_jumps(history, config=config))
     ext = jf.groupBy("mmsi").agg(
         F.min("lat").alias("min_lat"), F.max("lat").alias("max_lat"),
         F.min("lon").alias("min_lon"), F.max("lon").alias("max_lon"),
@@ -189,6 +190,20 @@ def _moving(config: Config) -> Column:
                       F.lit(False))
 
 
+def _has_batches_before(spark: SparkSession, path: str, n: int) -> bool:
+    """Whether a log holds any batch before ``n`` (read from its folder names)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return False
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith(f"{BATCH}=") and int(name.split("=", 1)[1]) < n:
+            return True
+    return False
+
+
 def update(batch: DataFrame, batch_id: int, folder: str, config: Config = DEFAULT,
            keep_ranked: bool = False) -> None:
     """Folds one micro-batch of pings into the detection state under ``folder``."""
@@ -199,7 +214,9 @@ def update(batch: DataFrame, batch_id: int, folder: str, config: Config = DEFAUL
     key = order_key(PING_ORDER)
 
     rows = batch.select(*PING_COLUMNS).withColumn("vb", _bucket(F.col("mmsi")))
-    rows.write.mode("overwrite").partitionBy("vb").parquet(join(p["input"], f"{BATCH}={n}"))
+    # One file per vessel bucket and batch, rather than one per bucket and task.
+    (rows.repartition("vb").write.mode("overwrite").partitionBy("vb")
+         .parquet(join(p["input"], f"{BATCH}={n}")))
     rows = read_log(spark, p["input"], _INPUT_SCHEMA).filter(F.col(BATCH) == n).drop(BATCH)
 
     # Which touched vessels can take the append path.
@@ -238,9 +255,13 @@ def update(batch: DataFrame, batch_id: int, folder: str, config: Config = DEFAUL
                         F.col("moving").alias("_was_moving"),
                         F.greatest("jf_last_moving_s", "n_moving_s").alias("jf_last_moving_s"))
                 .withColumn("moving", _moving(config)))
-    fast_state = appended.filter(F.col("moving") == F.col("_was_moving")).drop("_was_moving")
-    write_batch(fast_state.select(*STATE_SCHEMA.names), join(folder, "fast"), n)
-    fast_state = read_log(spark, join(folder, "fast"), STATE_SCHEMA).filter(F.col(BATCH) == n).drop(BATCH)
+    if _has_batches_before(spark, p["state"], n):
+        fast_state = appended.filter(F.col("moving") == F.col("_was_moving")).drop("_was_moving")
+        write_batch(fast_state.select(*STATE_SCHEMA.names), join(folder, "fast"), n)
+        fast_state = read_log(spark, join(folder, "fast"), STATE_SCHEMA).filter(F.col(BATCH) == n).drop(BATCH)
+    else:
+        # Nothing seen before: every vessel is new and takes the reset path.
+        fast_state = spark.createDataFrame([], STATE_SCHEMA)
     fast = fast_state.select("mmsi")
 
     # Reset path: everything touched that cannot append.
