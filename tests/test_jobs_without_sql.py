@@ -99,3 +99,52 @@ def test_event_totals_partition_events(spark, odd):
     t = dj.event_count(spark, odd).first()
     assert t.events == t.suspected + t.near_misses
     assert t.suspected == dj.staged_suspected_collisions(spark, odd).count()
+
+
+def _iterate_by_hand(pdf, max_knots=60.0):
+    """The jump rule repeated to a fixed point, one vessel at a time in pandas."""
+    import numpy as np
+
+    r_nm = 3440.065
+    kept_all, passes = [], 0
+    order = ["epoch_s", "lat", "lon", "sog", "name"]
+    groups = {m: g.sort_values(order, na_position="last", kind="mergesort").reset_index(drop=True)
+              for m, g in pdf.groupby("mmsi")}
+    while True:
+        dropped = False
+        for m, g in groups.items():
+            if len(g) < 2:
+                continue
+            lat1, lon1 = g.lat.shift().to_numpy(), g.lon.shift().to_numpy()
+            lat2, lon2 = g.lat.to_numpy(), g.lon.to_numpy()
+            h = (np.sin(np.radians(lat2 - lat1) / 2) ** 2
+                 + np.cos(np.radians(lat1)) * np.cos(np.radians(lat2)) * np.sin(np.radians(lon2 - lon1) / 2) ** 2)
+            seg = 2 * r_nm * np.arcsin(np.sqrt(np.minimum(h, 1.0)))
+            gap = (g.epoch_s - g.epoch_s.shift()).to_numpy()
+            with np.errstate(divide="ignore", invalid="ignore"):
+                knots = np.where(gap > 0, seg / (gap / 3600.0), 0.0)
+            jump = (gap > 0) & (knots > max_knots)
+            jump[0] = False
+            if jump.any():
+                dropped = True
+                groups[m] = g[~jump].reset_index(drop=True)
+        if not dropped:
+            break
+        passes += 1
+    for g in groups.values():
+        kept_all.append(g)
+    import pandas as pd
+
+    return pd.concat(kept_all), passes
+
+
+def test_iterative_removal_equals_loop(spark, odd):
+    from wakewatch.plans import track_jobs as tj
+
+    pdf = spark.read.parquet(f"{odd}/ais_pings.parquet").select("mmsi", "epoch_s", "lat", "lon", "sog",
+                                                                   "name").toPandas()
+    want, passes = _iterate_by_hand(pdf)
+    got = tj.iterative_jump_removal(spark, odd)
+    assert got.select("passes").first().passes == passes
+    got_rows = rows(got.select("mmsi", "epoch_s", "lat", "lon", "sog", "name").toPandas(), 6)
+    assert got_rows == rows(want[["mmsi", "epoch_s", "lat", "lon", "sog", "name"]], 6)
