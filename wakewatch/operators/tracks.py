@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from wakewatch.config import DEFAULT, Config
 from wakewatch.functions.geo import cell, distance_nm, time_bucket
 from wakewatch.functions.ordering import PING_ORDER, PING_TIEBREAK, order_key, sort_columns
+from wakewatch.functions.parsing import utc_day
 from wakewatch.sources.tables import PING_COLUMNS
+from wakewatch.workspace import materialize
 
 SEGMENT_COLUMNS = ("prev_epoch_s", "prev_lat", "prev_lon", "gap_s", "seg_nm", "implied_kn")
 
@@ -115,23 +117,19 @@ def drop_speed_jumps_until_stable(
     number of passes that dropped something.
     """
     keys = _keys(scope)
-    spark = pings.sparkSession
-    from wakewatch.workspace import shared_root
-
-    shared_root(spark)
     final_parts: list[DataFrame] = []
     active = pings
     passes = 0
     while passes < max_passes:
         seg = track_segments(active, scope, config).withColumn("_jump", jump_flag(config))
-        seg = seg.checkpoint()
+        seg = materialize(seg)
         dirty = seg.filter("_jump").select(*keys).distinct()
         if dirty.isEmpty():
             break
         passes += 1
         kept = seg.filter(~F.col("_jump")).select(*pings.columns)
         final_parts.append(kept.join(dirty, on=keys, how="left_anti").select(*pings.columns))
-        active = kept.join(dirty, on=keys, how="left_semi").select(*pings.columns).checkpoint()
+        active = materialize(kept.join(dirty, on=keys, how="left_semi").select(*pings.columns))
     result = active
     for part in final_parts:
         result = result.unionByName(part)
@@ -205,8 +203,6 @@ def with_grid(pings: DataFrame, config: Config = DEFAULT) -> DataFrame:
 def vessel_day_tracks(pings: DataFrame, config: Config = DEFAULT) -> DataFrame:
     """Per vessel and UTC day: pings, first and last time, and distance sailed
     between consecutive pings of that day."""
-    from wakewatch.functions.parsing import utc_day
-
     day = pings.withColumn("day", utc_day(F.col("epoch_s")))
     prev = with_previous(day, carry=("lat", "lon"), scope=("day",), chunk_s=config.chunk_s)
     seg = distance_nm(F.col("prev_lat"), F.col("prev_lon"), F.col("lat"), F.col("lon"))

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from wakewatch.config import DEFAULT, Config
@@ -84,7 +85,11 @@ def streaming_ingest(spark: SparkSession, tables_dir: str, config: Config = DEFA
 
 # -- per-file counts -----------------------------------------------------------------
 
-_COUNT_SCHEMA = "source_file string, raw_rows bigint, accepted_rows bigint"
+_COUNT_SCHEMA = T.StructType([
+    T.StructField("source_file", T.StringType()),
+    T.StructField("raw_rows", T.LongType()),
+    T.StructField("accepted_rows", T.LongType()),
+])
 
 
 def daily_counts_stream(raw: DataFrame, sink: str, checkpoint: str, config: Config = DEFAULT,
@@ -102,9 +107,7 @@ def daily_counts_stream(raw: DataFrame, sink: str, checkpoint: str, config: Conf
 
 
 def read_daily_counts(spark: SparkSession, sink: str) -> DataFrame:
-    from pyspark.sql.types import _parse_datatype_string
-
-    log = read_log(spark, sink, _parse_datatype_string(_COUNT_SCHEMA))
+    log = read_log(spark, sink, _COUNT_SCHEMA)
     return latest_per_key(log, ["source_file"])
 
 
@@ -136,8 +139,6 @@ def downsample_stream(pings: DataFrame, sink: str, checkpoint: str, config: Conf
 
 
 def read_downsampled(spark: SparkSession, sink: str) -> DataFrame:
-    from pyspark.sql import types as T
-
     schema = T.StructType(list(PING_SCHEMA.fields) + [T.StructField("bucket", T.LongType(), True)])
     return latest_per_key(read_log(spark, sink, schema), ["mmsi", "bucket"]).select(*schema.names)
 
