@@ -136,3 +136,34 @@ def test_csv_readers(spark):
     # Differing headers fail the splittable scan instead of shifting columns.
     with pytest.raises(Exception, match="FAILED_READ_FILE|header"):
         read_csv(spark, [a, b]).collect()
+
+
+def test_daily_csv_files_resume(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from wakewatch.operators import ingest as ing
+    from wakewatch.sources.tables import PING_COLUMNS
+
+    raw = spark.read.parquet(os.path.join(sf001, "ais_raw.parquet"))
+    names = [r[0] for r in raw.select("source_file").distinct().orderBy("source_file").limit(3).collect()]
+    folder = tempfile.mkdtemp(prefix="wakewatch-daily-")
+    headers = {"msg_time": "# Timestamp", "mobile_type": "Type of mobile", "mmsi": "MMSI",
+               "latitude": "Latitude", "longitude": "Longitude", "nav_status": "Navigational status",
+               "sog": "SOG", "name": "Name", "ship_type": "Ship type"}
+    paths = []
+    for i, name in enumerate(names):
+        cols = list(headers) if i % 2 == 0 else list(headers)[::-1]
+        rows_ = raw.filter(F.col("source_file") == name).collect()
+        path = os.path.join(folder, name)
+        _write_csv(path, [headers[c] for c in cols], [["" if r[c] is None else r[c] for c in cols] for r in rows_])
+        paths.append(path)
+    staged = os.path.join(folder, "staged")
+    first = ij.ingest_csv_files(spark, paths, staged, max_units=2)
+    rest = ij.ingest_csv_files(spark, paths, staged)
+    assert first == names[:2] and rest == names[2:]
+    assert ij.ingest_csv_files(spark, paths, staged, redeliver=[names[1]]) == [names[1]]
+    got = spark.read.schema(ij.RESUMABLE_SCHEMA).parquet(staged)
+    want = ing.accepted(ing.typed_pings(raw.filter(F.col("source_file").isin(names)), keep=("source_file",)))
+    want = want.select(*PING_COLUMNS, "source_file")
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -7,6 +7,8 @@ folder (``spark.checkpoint.dir``), in a folder of their own per run.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,6 +16,7 @@ from pyspark.sql import types as T
 from wakewatch.config import DEFAULT, Config
 from wakewatch.operators import ingest as ing
 from wakewatch.sources import archive as arc
+from wakewatch.sources.csv import read_csv
 from wakewatch.sources.staging import ingest_units, stage
 from wakewatch.sources.tables import PING_COLUMNS, PING_SCHEMA, TEXT_FIELDS, read_archive, read_raw
 from wakewatch.workspace import join, run_folder
@@ -103,6 +106,25 @@ def ingest_by_file(spark: SparkSession, raw: DataFrame, staged: str, config: Con
     return ingest_units(raw, "source_file", transform, staged, redeliver=redeliver, max_units=max_units)
 
 
+def ingest_csv_files(spark: SparkSession, paths, staged: str, config: Config = DEFAULT,
+                     redeliver=(), max_units: int | None = None) -> list[str]:
+    """Ingests daily CSV files one file per unit into the staged table, reading
+    each file by its own path (a splittable scan of that file, its columns taken
+    from its own header), and resumes after a stop without repeating or losing a
+    file. The unit is the file name, kept as ``source_file``."""
+    by_name = {os.path.basename(str(p)): str(p) for p in paths}
+
+    def read_unit(name: str) -> DataFrame:
+        return read_csv(spark, [by_name[name]])
+
+    def transform(part: DataFrame) -> DataFrame:
+        typed = ing.typed_pings(part, keep=("source_file",))
+        return ing.accepted(typed, config).select(*PING_COLUMNS, "source_file")
+
+    return ingest_units(None, "source_file", transform, staged, units=sorted(by_name), redeliver=redeliver,
+                        max_units=max_units, read_unit=read_unit, spark=spark)
+
+
 def ingest_daily_resume(spark: SparkSession, tables_dir: str, config: Config = DEFAULT,
                         staged: str | None = None) -> DataFrame:
     """The staged table after ingesting every daily file, one file per unit; a

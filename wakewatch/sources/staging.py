@@ -54,15 +54,21 @@ def completed_units(spark: SparkSession, progress_path: str) -> set[str]:
 
 
 def ingest_units(
-    source: DataFrame,
+    source: DataFrame | None,
     unit_column: str,
     transform: Callable[[DataFrame], DataFrame],
     table_path: str,
     units: Iterable[str] | None = None,
     redeliver: Iterable[str] = (),
     max_units: int | None = None,
+    read_unit: Callable[[str], DataFrame] | None = None,
+    spark: SparkSession | None = None,
 ) -> list[str]:
-    """Appends ``transform(source)`` to a staged table one unit at a time.
+    """Appends ``transform(<unit rows>)`` to a staged table one unit at a time.
+
+    A unit's rows are ``read_unit(unit)`` (for example one daily file read by its
+    own path) or, without it, the rows of ``source`` whose ``unit_column`` equals
+    the unit. The transformed rows must carry ``unit_column``.
 
     The staged table is partitioned by ``unit_column``. Each unit is written with
     dynamic partition overwrite, which commits the unit's folder at once: a unit
@@ -74,7 +80,7 @@ def ingest_units(
     Returns the units written by this run. The list of units is small (one per
     daily file); each unit's work runs on the cluster.
     """
-    spark = source.sparkSession
+    spark = spark or source.sparkSession
     progress = table_path.rstrip("/") + "_progress"
     if units is None:
         units = [r[0] for r in source.select(unit_column).distinct().orderBy(unit_column).collect()]
@@ -86,7 +92,8 @@ def ingest_units(
             continue
         if max_units is not None and len(written) >= max_units:
             break
-        part = transform(source.filter(F.col(unit_column) == F.lit(unit)))
+        rows = read_unit(unit) if read_unit is not None else source.filter(F.col(unit_column) == F.lit(unit))
+        part = transform(rows)
         (part.write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic")
              .partitionBy(unit_column)
