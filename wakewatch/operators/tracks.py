@@ -217,5 +217,19 @@ def vessel_day_tracks(pings: DataFrame, config: Config = DEFAULT) -> DataFrame:
 __all__ = [
     "PING_COLUMNS", "SEGMENT_COLUMNS", "with_previous", "track_segments", "jump_flag", "drop_speed_jumps",
     "gps_jumps", "drop_speed_jumps_until_stable", "track_extent", "moving_vessels", "stationary_vessels",
-    "drop_stationary", "clean_tracks", "downsample", "with_grid", "vessel_day_tracks",
+    "drop_stationary", "clean_tracks", "downsample", "with_grid", "vessel_day_tracks", "shared_transponders",
 ]
+
+
+def shared_transponders(pings: DataFrame, config: Config = DEFAULT, min_names: int = 2) -> DataFrame:
+    """Ids reported under at least ``min_names`` distinct vessel names, with their
+    ping count and how many of their pings the jump rule flags. One transponder
+    carried by several craft makes its track jump between them, so these ids
+    explain many GPS jumps. Counted with aggregations that combine per task."""
+    seg = track_segments(pings, config=config)
+    return (seg.groupBy("mmsi").agg(
+                F.count_distinct("name").alias("names"),
+                F.count(F.lit(1)).alias("pings"),
+                F.count(F.when(jump_flag(config), 1)).alias("jumps"))
+            .filter(F.col("names") >= min_names)
+            .withColumn("jump_share", F.col("jumps") / F.col("pings")))

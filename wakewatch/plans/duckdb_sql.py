@@ -324,3 +324,9 @@ SELECT mmsi_a, mmsi_b, CAST(episode AS BIGINT) AS episode, min(least(ts_a, ts_b)
        max(greatest(ts_a, ts_b)) AS end_s, count(DISTINCT mi) AS minutes, count(*) AS encounters,
        min(dist_m) AS closest_m
 FROM e GROUP BY mmsi_a, mmsi_b, episode"""
+
+SHARED_TRANSPONDERS = f"""WITH {PINGS}, {segments_cte('pings')}
+SELECT mmsi, count(DISTINCT name) AS names, count(*) AS pings,
+       count(*) FILTER (WHERE COALESCE({_JUMP}, false)) AS jumps,
+       count(*) FILTER (WHERE COALESCE({_JUMP}, false)) / count(*) AS jump_share
+FROM seg GROUP BY mmsi HAVING count(DISTINCT name) >= 2"""
