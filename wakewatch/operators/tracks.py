@@ -22,7 +22,6 @@ from wakewatch.config import DEFAULT, Config
 from wakewatch.functions.geo import cell, distance_nm, time_bucket
 from wakewatch.functions.ordering import PING_ORDER, PING_TIEBREAK, order_key, sort_columns
 from wakewatch.functions.parsing import utc_day
-from wakewatch.sources.tables import PING_COLUMNS
 from wakewatch.workspace import materialize
 
 SEGMENT_COLUMNS = ("prev_epoch_s", "prev_lat", "prev_lon", "gap_s", "seg_nm", "implied_kn")
@@ -215,7 +214,7 @@ def vessel_day_tracks(pings: DataFrame, config: Config = DEFAULT) -> DataFrame:
 
 
 __all__ = [
-    "PING_COLUMNS", "SEGMENT_COLUMNS", "with_previous", "track_segments", "jump_flag", "drop_speed_jumps",
+    "SEGMENT_COLUMNS", "with_previous", "track_segments", "jump_flag", "drop_speed_jumps",
     "gps_jumps", "drop_speed_jumps_until_stable", "track_extent", "moving_vessels", "stationary_vessels",
     "drop_stationary", "clean_tracks", "downsample", "with_grid", "vessel_day_tracks", "shared_transponders",
 ]
