@@ -1,6 +1,6 @@
 """Finds passages that several documents share, and cuts the repeats.
 
-Texts are divided where their content says so: a gear hash rolls over the last 32
+Texts are divided where their content says so: a gear hash rolls over the last 16
 bytes, and a chunk ends before a word if the hash there is small. Text inserted or
 deleted elsewhere therefore leaves the chunks of a passage as they are. A chunk whose
 digest also occurs in a document with a smaller id is a repeat, and repeats that
@@ -19,21 +19,21 @@ from pyspark.sql import functions as F
 from wakewatch.llm.word_hashes import BLOCK, MULTIPLIER, hash_words, mix, text_bytes, word_spans
 from wakewatch.workspace import materialize
 
-WINDOW = 32
-WORDS_PER_CHUNK = 6
-MIN_WORDS = 15
+WINDOW = 16
+WORDS_PER_CHUNK = 5
+MIN_WORDS = 12
 TEXTS_AT_ONCE = 512
 MAX_BROADCAST_ROWS = 100_000
 _GEAR = np.random.default_rng(3).integers(0, 1 << 32, 256, np.uint32)
 
 
 def gear_hashes(data: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """The rolling hash of the 32 bytes before each position of ``at`` (ascending)."""
+    """The rolling hash of the 16 bytes before each position of ``at`` (ascending)."""
     out = np.zeros(len(at), np.uint32)
     for block in range(0, len(data), BLOCK):
         begin = max(0, block - WINDOW)
         rolled = _GEAR[data[begin:block + BLOCK]]
-        for k in (1, 2, 4, 8, 16):  # each step doubles the bytes covered
+        for k in (1, 2, 4, 8):  # each step doubles the bytes covered
             rolled[k:] += rolled[:-k] << np.uint32(k)
         a, b = np.searchsorted(at, (block + 1, block + BLOCK + 1))
         out[a:b] = rolled[at[a:b] - 1 - begin]
