@@ -93,8 +93,11 @@ def test_golden_report(spark):
     assert (r.time_a, r.time_b) == ("2021-12-13 02:27:09 UTC", "2021-12-13 02:28:05 UTC")
     assert (r.lat_text_a, r.lon_text_b, r.display_b) == ("55.223427", "14.243495", "MV SCOT CARRIER")
     lines = [x.text for x in report_lines(collision_report(ranked)).orderBy("line_no").collect()]
-    assert lines[1].endswith(": 1") and lines[0] == lines[2] == lines[-1] == "=" * 62
-    assert "  Vessel A  Pos  : 55.223427°N  14.244630°E" in lines
+    assert lines == [
+        "Suspected collisions: 1",
+        "1. 81.3 m (0.0439 nm) between KARIN HOEJ (219021240) and MV SCOT CARRIER (232018267)",
+        "   2021-12-13 02:27:09 UTC  lat 55.223427 lon 14.244630  KARIN HOEJ",
+        "   2021-12-13 02:28:05 UTC  lat 55.223087 lon 14.243495  MV SCOT CARRIER", ""]
 
 
 def test_report_fields_rounding_and_names(spark):
@@ -109,7 +112,7 @@ def test_empty_report_is_written_with_zero(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="wakewatch-report-"), "report")
     write_report(collision_report(empty), path)
     text = "".join(open(os.path.join(path, f)).read() for f in sorted(os.listdir(path)) if f.startswith("part"))
-    assert "SUSPECTED VESSEL COLLISIONS: 0" in text
+    assert "Suspected collisions: 0" in text
 
 
 def _pings(spark, rows):

@@ -131,3 +131,12 @@ def test_detection_streams_in_time_order(spark, sf001, kind):
     else:
         _same(detection.current_ranked(spark, folder), dj.staged_suspected_collisions(spark, sf001))
     assert spark.read.parquet(os.path.join(folder, "fast")).count() > 0
+
+
+def test_latest_batch_may_be_empty(spark):
+    from wakewatch.streaming.sinks import latest_snapshot, read_log, write_batch
+
+    path = os.path.join(tempfile.mkdtemp(prefix="wakewatch-log-"), "log")
+    write_batch(spark.range(2), path, 0)
+    write_batch(spark.range(0), path, 1)
+    assert latest_snapshot(read_log(spark, path, spark.range(0).schema)).count() == 0

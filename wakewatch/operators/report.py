@@ -12,7 +12,6 @@ REPORT_COLUMNS = (
     "mmsi_a", "display_a", "time_a", "lat_text_a", "lon_text_a",
     "mmsi_b", "display_b", "time_b", "lat_text_b", "lon_text_b",
 )
-RULE = "=" * 62
 
 
 def collision_report(ranked: DataFrame) -> DataFrame:
@@ -42,43 +41,24 @@ def collision_report(ranked: DataFrame) -> DataFrame:
 def report_lines(report: DataFrame) -> DataFrame:
     """The report as ordered text lines: ``(line_no, text)``.
 
-    A header with the event count between rules, one block per event in rank
-    order, and a closing rule. The header is present with a count of 0 when
-    there is no event. Each block has a fixed number of lines, so a line's
-    number follows from its event's rank and needs no global sort.
+    The first line says how many suspected collisions there are, also if there are
+    none. Each event then has a headline with both vessels and their distance, a line for
+    each vessel's position at the time, and an empty line. So a line's number follows
+    from its event's rank and needs no global sort.
     """
-    spark = report.sparkSession
     total = report.select(F.count(F.lit(1))).scalar()
-    header = spark.range(1).select(F.inline(F.array(
-        F.struct(F.lit(1).cast("bigint").alias("line_no"), F.lit(RULE).alias("text")),
-        F.struct(F.lit(2).cast("bigint").alias("line_no"),
-                 F.concat(F.lit("  SUSPECTED VESSEL COLLISIONS: "), total.cast("string")).alias("text")),
-        F.struct(F.lit(3).cast("bigint").alias("line_no"), F.lit(RULE).alias("text")),
-    )))
-    lines = [
-        F.lit(""),
-        F.format_string("  [%d] Distance : %s m  (%s nm)", F.col("rank"), F.col("distance_m"), F.col("distance_nm")),
-    ]
-    for s_ in ("A", "B"):
-        x = s_.lower()
-        lines += [
-            F.concat(F.lit(f"  Vessel {s_}  MMSI : "), F.col(f"mmsi_{x}")),
-            F.concat(F.lit(f"  Vessel {s_}  Name : "), F.col(f"display_{x}")),
-            F.concat(F.lit(f"  Vessel {s_}  Time : "), F.col(f"time_{x}")),
-            F.concat(F.lit(f"  Vessel {s_}  Pos  : "), F.col(f"lat_text_{x}"), F.lit("°N  "),
-                     F.col(f"lon_text_{x}"), F.lit("°E")),
-        ]
-    per_block = len(lines)
-    blocks = report.select("rank", F.posexplode(F.array(*lines)).alias("k", "text")).select(
-        (F.lit(3) + (F.col("rank") - 1) * per_block + F.col("k") + 1).cast("bigint").alias("line_no"), "text")
-    footer = spark.range(1).select((F.lit(4) + total * per_block).cast("bigint").alias("line_no"),
-                                   F.lit(RULE).alias("text"))
-    return header.unionByName(blocks).unionByName(footer)
+    title = report.sparkSession.range(1).select(
+        F.lit(0).cast("bigint").alias("line_no"), F.concat(F.lit("Suspected collisions: "), total.cast("string")).alias("text"))
+    vessel = lambda s: F.format_string("%s (%s)", F.col(f"display_{s}"), F.col(f"mmsi_{s}"))
+    seen = lambda s: F.format_string("   %s  lat %s lon %s  %s", *[F.col(f"{c}_{s}") for c in ("time", "lat_text", "lon_text", "display")])
+    headline = F.format_string("%d. %s m (%s nm) between %s and %s", F.col("rank"), F.col("distance_m"), F.col("distance_nm"), vessel("a"), vessel("b"))
+    lines = [headline, seen("a"), seen("b"), F.lit("")]
+    events = report.select("rank", F.posexplode(F.array(*lines)).alias("k", "text")).select(
+        ((F.col("rank") - 1) * len(lines) + F.col("k") + 1).cast("bigint").alias("line_no"), "text")
+    return title.unionByName(events)
 
 
 def write_report(report: DataFrame, path: str) -> None:
-    """Writes the report as one text file, lines in order. The lines are sorted
-    across tasks; only the final file is written by one task, and the report has
-    ten lines per suspected collision."""
-    lines = report_lines(report)
-    lines.orderBy("line_no").select("text").coalesce(1).write.mode("overwrite").text(path)
+    """Writes the report as text: part files that follow each other in order of name,
+    each written by its own task."""
+    report_lines(report).orderBy("line_no").select("text").write.mode("overwrite").text(path)

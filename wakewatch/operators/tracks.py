@@ -22,7 +22,8 @@ from wakewatch.config import DEFAULT, Config
 from wakewatch.functions.geo import cell, distance_nm, time_bucket
 from wakewatch.functions.ordering import PING_ORDER, PING_TIEBREAK, order_key, sort_columns
 from wakewatch.functions.parsing import utc_day
-from wakewatch.workspace import materialize
+from wakewatch.sources.staging import stage
+from wakewatch.workspace import join, materialize, run_folder
 
 SEGMENT_COLUMNS = ("prev_epoch_s", "prev_lat", "prev_lon", "gap_s", "seg_nm", "implied_kn")
 
@@ -48,6 +49,7 @@ def with_previous(
     from a per-(vessel, chunk) summary with one row per chunk.
     """
     keys = _keys(scope)
+    order = [*order, *[c for c in PING_TIEBREAK if c in df.columns and c not in order]]
     chunk = time_bucket(F.col("epoch_s"), chunk_s)
     base = df.withColumn("_chunk", chunk)
     carried = F.struct(*[F.col(c).alias(c) for c in carry])
@@ -105,7 +107,6 @@ def drop_speed_jumps_until_stable(
     pings: DataFrame,
     scope: Sequence[str] = (),
     config: Config = DEFAULT,
-    max_passes: int = 1000,
 ) -> tuple[DataFrame, int]:
     """Repeats the jump rule on its own output until a pass drops nothing.
 
@@ -119,7 +120,7 @@ def drop_speed_jumps_until_stable(
     final_parts: list[DataFrame] = []
     active = pings
     passes = 0
-    while passes < max_passes:
+    while True:
         seg = track_segments(active, scope, config).withColumn("_jump", jump_flag(config))
         seg = materialize(seg)
         dirty = seg.filter("_jump").select(*keys).distinct()
@@ -173,8 +174,29 @@ def drop_stationary(pings: DataFrame, scope: Sequence[str] = (), config: Config
 
 
 def clean_tracks(pings: DataFrame, scope: Sequence[str] = (), config: Config = DEFAULT) -> DataFrame:
-    """Jump removal, then stationary vessels removed (spreads measured after jumps)."""
-    return drop_stationary(drop_speed_jumps(pings, scope, config), scope, config)
+    """Jump removal, then stationary vessels removed (spreads measured after jumps).
+
+    The jump-free pings are written once, as both the spreads and the result read them.
+    """
+    return drop_stationary(jump_free(pings, scope, config), scope, config)
+
+
+def jump_free(pings: DataFrame, scope: Sequence[str] = (), config: Config = DEFAULT) -> DataFrame:
+    """The pings without GPS jumps, staged in the shared folder."""
+    return stage(drop_speed_jumps(pings, scope, config), join(run_folder(pings.sparkSession, "tracks"), "jump_free"))
+
+
+def per_minute_tracks(pings: DataFrame, scope: Sequence[str] = (), config: Config = DEFAULT) -> DataFrame:
+    """Cleaned tracks thinned to the first ping of each vessel and time bucket.
+
+    Equals ``downsample(clean_tracks(pings))``, since stationary vessels go as a whole. They
+    go last here: the join by vessel then moves far fewer rows, and no window builds on
+    its layout, which may put a busy vessel in one task.
+    """
+    kept = jump_free(pings, scope, config)
+    keys = _keys(scope)
+    thinned = downsample(kept, scope, config)
+    return thinned.join(moving_vessels(kept, scope, config).select(*keys), on=keys, how="left_semi").select(*thinned.columns)
 
 
 def downsample(pings: DataFrame, scope: Sequence[str] = (), config: Config = DEFAULT) -> DataFrame:

@@ -12,7 +12,7 @@ from wakewatch.operators import encounters as enc
 from wakewatch.operators import events as ev
 from wakewatch.operators import tracks as tr
 from wakewatch.operators.ranking import top_k
-from wakewatch.plans.pipeline import clean, detect, find_suspected_collisions
+from wakewatch.plans.pipeline import clean, detect, detect_per_minute, find_suspected_collisions
 from wakewatch.sources.tables import read_pings
 from wakewatch.workspace import materialize
 
@@ -22,7 +22,7 @@ THRESHOLDS_M = (25, 50, 100, 200)
 def _down(spark: SparkSession, tables_dir: str, config: Config) -> DataFrame:
     """Per-minute pings of the cleaned tracks, written once since the proximity
     join reads them on both sides."""
-    return materialize(tr.downsample(clean(read_pings(spark, tables_dir), config), config=config))
+    return materialize(tr.per_minute_tracks(read_pings(spark, tables_dir), config=config))
 
 
 def neighbour_cells(spark: SparkSession, tables_dir: str, config: Config = DEFAULT) -> DataFrame:
@@ -50,12 +50,12 @@ def close_encounters_one_sided(spark: SparkSession, tables_dir: str, config: Con
 
 def closest_approach(spark: SparkSession, tables_dir: str, config: Config = DEFAULT) -> DataFrame:
     """Per vessel pair, its closest encounter."""
-    return detect(clean(read_pings(spark, tables_dir), config), config)
+    return detect_per_minute(tr.per_minute_tracks(read_pings(spark, tables_dir), config=config), config)
 
 
 def closest_approach_one_sided(spark: SparkSession, tables_dir: str, config: Config = DEFAULT) -> DataFrame:
     one = replace(config, time_offsets=ONE_SIDED)
-    return detect(clean(read_pings(spark, tables_dir), one), one)
+    return detect_per_minute(tr.per_minute_tracks(read_pings(spark, tables_dir), config=one), one)
 
 
 def _events_and_pings(spark: SparkSession, tables_dir: str, config: Config):

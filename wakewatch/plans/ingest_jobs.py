@@ -7,7 +7,6 @@ folder (``spark.checkpoint.dir``), in a folder of their own per run.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from wakewatch.config import DEFAULT, Config
 from wakewatch.operators import ingest as ing
 from wakewatch.sources import archive as arc
 from wakewatch.sources.csv import read_csv
-from wakewatch.sources.staging import ingest_units, stage
+from wakewatch.sources.staging import ingest_units, read_units, stage
 from wakewatch.sources.tables import PING_COLUMNS, PING_SCHEMA, TEXT_FIELDS, read_archive, read_raw
 from wakewatch.workspace import join, run_folder
 
@@ -95,7 +94,7 @@ RESUMABLE_SCHEMA = T.StructType(PING_SCHEMA.fields + [T.StructField("source_file
 
 
 def ingest_by_file(spark: SparkSession, raw: DataFrame, staged: str, config: Config = DEFAULT,
-                   redeliver=(), max_units: int | None = None) -> list[str]:
+                   redeliver=()) -> list[str]:
     """Ingests ``raw`` one source file at a time into the staged table at ``staged``,
     recording finished files so that a later run resumes where this one stopped.
     Returns the files written by this run."""
@@ -103,35 +102,35 @@ def ingest_by_file(spark: SparkSession, raw: DataFrame, staged: str, config: Con
         typed = ing.typed_pings(part, keep=("source_file",))
         return ing.accepted(typed, config).select(*PING_COLUMNS, "source_file")
 
-    return ingest_units(raw, "source_file", transform, staged, redeliver=redeliver, max_units=max_units)
+    return ingest_units(raw, "source_file", transform, staged, redeliver=redeliver)
 
 
 def ingest_csv_files(spark: SparkSession, paths, staged: str, config: Config = DEFAULT,
-                     redeliver=(), max_units: int | None = None) -> list[str]:
+                     redeliver=()) -> list[str]:
     """Ingests daily CSV files one file per unit into the staged table, reading
     each file by its own path (a splittable scan of that file, its columns taken
     from its own header), and resumes after a stop without repeating or losing a
-    file. The unit is the file name, kept as ``source_file``."""
-    by_name = {os.path.basename(str(p)): str(p) for p in paths}
-
-    def read_unit(name: str) -> DataFrame:
-        return read_csv(spark, [by_name[name]])
+    file. The unit is the whole path, so files of the same name in different folders
+    are different units; ``source_file`` keeps the name."""
+    def read_unit(path: str) -> DataFrame:
+        return read_csv(spark, [path])
 
     def transform(part: DataFrame) -> DataFrame:
         typed = ing.typed_pings(part, keep=("source_file",))
         return ing.accepted(typed, config).select(*PING_COLUMNS, "source_file")
 
-    return ingest_units(None, "source_file", transform, staged, units=sorted(by_name), redeliver=redeliver,
-                        max_units=max_units, read_unit=read_unit, spark=spark)
+    return ingest_units(None, "source_file", transform, staged, units=sorted(map(str, paths)),
+                        redeliver=map(str, redeliver), read_unit=read_unit, spark=spark)
 
 
 def ingest_daily_resume(spark: SparkSession, tables_dir: str, config: Config = DEFAULT,
                         staged: str | None = None) -> DataFrame:
-    """The staged table after ingesting every daily file, one file per unit; a
-    repeated call skips files already complete."""
+    """The staged table after ingesting every daily file, one file per unit. A repeated
+    call with the same ``staged`` path skips files already complete; without a path,
+    each call starts a table of its own."""
     staged = staged or join(run_folder(spark, "ingest_daily_resume"), "pings")
     ingest_by_file(spark, read_raw(spark, tables_dir), staged, config)
-    return spark.read.schema(RESUMABLE_SCHEMA).parquet(staged).select(*RESUMABLE_SCHEMA.names)
+    return read_units(spark, staged, RESUMABLE_SCHEMA)
 
 
 def combined_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -31,8 +31,13 @@ def detect(cleaned: DataFrame, config: Config = DEFAULT, scope: Sequence[str] =
 
     The per-minute pings are written once: both sides of the proximity join read
     them, and they are far smaller than the cleaned pings they come from."""
-    down = materialize(tr.downsample(cleaned, scope, config))
-    close = enc.close_encounters(down, scope, config, limit_m=limit_m)
+    return detect_per_minute(tr.downsample(cleaned, scope, config), config, scope, limit_m)
+
+
+def detect_per_minute(per_minute: DataFrame, config: Config = DEFAULT, scope: Sequence[str] = (),
+                      limit_m: float | None = None) -> DataFrame:
+    """``detect`` for tracks already thinned to one ping per vessel-minute."""
+    close = enc.close_encounters(materialize(per_minute), scope, config, limit_m=limit_m)
     return enc.closest_approach(close, scope)
 
 

@@ -65,7 +65,7 @@ def distance_to_centre(spark: SparkSession, tables_dir: str, config: Config = DE
 
 def downsampled_pings(spark: SparkSession, tables_dir: str, config: Config = DEFAULT) -> DataFrame:
     """Cleaned pings thinned to the first ping per vessel and minute."""
-    return tr.downsample(tr.clean_tracks(read_pings(spark, tables_dir), config=config), config=config)
+    return tr.per_minute_tracks(read_pings(spark, tables_dir), config=config)
 
 
 def gridded_pings(spark: SparkSession, tables_dir: str, config: Config = DEFAULT) -> DataFrame:

@@ -23,7 +23,7 @@ def read_csv(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
     """The nine used fields of headed CSV files sharing one header, all as text
     (empty fields null), with the file each line came from as ``source_file``."""
     df = (spark.read.option("header", True).option("inferSchema", False)
-          .option("enforceSchema", False).option("mode", "PERMISSIVE")
+          .option("enforceSchema", False).option("escape", '"').option("mode", "PERMISSIVE")
           .csv(list(paths) if not isinstance(paths, str) else paths))
     cols = []
     for header, ours in CSV_FIELDS:

@@ -6,6 +6,7 @@ a lost executor later on recomputes from Parquet rather than from raw text.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -40,17 +41,31 @@ def read_staged(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
 
 _PROGRESS_SCHEMA = T.StructType([
     T.StructField("unit", T.StringType(), False),
-    T.StructField("rows", T.LongType(), True),
+    T.StructField("step", T.LongType(), False),
+    T.StructField("delivery", T.StringType(), True),
 ])
 
 
-def completed_units(spark: SparkSession, progress_path: str) -> set[str]:
-    """Units recorded as complete in the progress table (empty when none)."""
+def _deliveries(spark: SparkSession, table_path: str) -> tuple[dict[str, str | None], int]:
+    """The folder that holds each unit's rows (null: withdrawn), and the steps recorded."""
     try:
-        done = spark.read.schema(_PROGRESS_SCHEMA).parquet(progress_path)
-        return {r["unit"] for r in done.select("unit").distinct().collect()}
+        rows = spark.read.schema(_PROGRESS_SCHEMA).parquet(_progress_path(table_path)).orderBy("step").collect()
     except AnalysisException:
-        return set()
+        return {}, 0
+    return {r["unit"]: r["delivery"] for r in rows}, len(rows)
+
+
+def _progress_path(table_path: str) -> str:
+    return table_path.rstrip("/") + "_progress"
+
+
+def read_units(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
+    """The rows of all complete units that ``ingest_units`` staged; of a unit delivered
+    several times, those of the last delivery."""
+    folders = sorted(d for d in _deliveries(spark, table_path)[0].values() if d)
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{table_path.rstrip('/')}/{d}" for d in folders])
 
 
 def ingest_units(
@@ -60,45 +75,45 @@ def ingest_units(
     table_path: str,
     units: Iterable[str] | None = None,
     redeliver: Iterable[str] = (),
-    max_units: int | None = None,
     read_unit: Callable[[str], DataFrame] | None = None,
     spark: SparkSession | None = None,
 ) -> list[str]:
-    """Appends ``transform(<unit rows>)`` to a staged table one unit at a time.
+    """Adds ``transform(<unit rows>)`` to a staged table one unit at a time.
 
     A unit's rows are ``read_unit(unit)`` (for example one daily file read by its
     own path) or, without it, the rows of ``source`` whose ``unit_column`` equals
-    the unit. The transformed rows must carry ``unit_column``.
+    the unit.
 
-    The staged table is partitioned by ``unit_column``. Each unit is written with
-    dynamic partition overwrite, which commits the unit's folder at once: a unit
-    cut off mid-write leaves no rows, and writing a unit again replaces its rows.
-    After a unit commits, it is recorded in a progress table next to the staged
-    table; a later run skips recorded units, except those in ``redeliver``.
-    ``max_units`` stops after that many units (a run may stop at any point).
+    Each delivery of a unit goes to a new folder, which a progress table next to the
+    staged one names once it is complete; ``read_units`` reads these folders only. A
+    later run skips complete units, except those in ``redeliver``. These are withdrawn
+    first, so a run that stops before their new rows are complete leaves them to the
+    next run, and a delivery without accepted rows replaces the earlier ones too.
+    Nothing is deleted.
 
     Returns the units written by this run. The list of units is small (one per
     daily file); each unit's work runs on the cluster.
     """
     spark = spark or source.sparkSession
-    progress = table_path.rstrip("/") + "_progress"
     if units is None:
         units = [r[0] for r in source.select(unit_column).distinct().orderBy(unit_column).collect()]
     redo = set(redeliver)
-    done = completed_units(spark, progress) - redo
+    known, step = _deliveries(spark, table_path)
+
+    def record(unit: str, delivery: str | None) -> None:
+        nonlocal step
+        step += 1
+        spark.createDataFrame([(unit, step, delivery)], _PROGRESS_SCHEMA).write.mode("append").parquet(_progress_path(table_path))
+
     written: list[str] = []
     for unit in units:
-        if unit in done:
-            continue
-        if max_units is not None and len(written) >= max_units:
-            break
-        rows = read_unit(unit) if read_unit is not None else source.filter(F.col(unit_column) == F.lit(unit))
-        part = transform(rows)
-        (part.write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic")
-             .partitionBy(unit_column)
-             .parquet(table_path))
-        marker = spark.createDataFrame([(unit, None)], _PROGRESS_SCHEMA)
-        marker.write.mode("append").parquet(progress)
+        if known.get(unit):
+            if unit not in redo:
+                continue
+            record(unit, None)
+        rows = read_unit(unit) if read_unit is not None else source.filter(F.col(unit_column).eqNullSafe(F.lit(unit)))
+        delivery = f"delivery-{uuid.uuid4().hex}"
+        transform(rows).write.parquet(f"{table_path.rstrip('/')}/{delivery}")
+        record(unit, delivery)
         written.append(unit)
     return written

@@ -12,6 +12,7 @@ adding to it. Readers combine the batch folders:
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -49,6 +50,7 @@ def latest_per_key(log: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def latest_snapshot(log: DataFrame) -> DataFrame:
-    """The rows of the latest batch."""
-    newest = log.select(F.max(BATCH)).scalar()
-    return log.filter(F.col(BATCH) == newest).drop(BATCH)
+    """The rows of the latest batch, which may have none. Batches are known by their
+    folders, as an empty one has no row to tell of it."""
+    batches = [int(m[1]) for f in log.inputFiles() if (m := re.search(rf"/{BATCH}=(\d+)/", f))]
+    return log.filter(F.col(BATCH) == F.lit(max(batches, default=-1))).drop(BATCH)

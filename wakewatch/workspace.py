@@ -8,7 +8,6 @@ gets a fresh folder of its own under the system temporary directory.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -56,10 +55,3 @@ def join(base: str, *parts: str) -> str:
     for p in parts:
         out = out + "/" + p.strip("/")
     return out
-
-
-def local_path(path: str) -> str:
-    """The local file path of a ``file:`` URI, or the path itself."""
-    if path.startswith("file:"):
-        return path[len("file:"):] if not path.startswith("file://") else path[len("file://"):]
-    return path if os.path.isabs(path) else os.path.abspath(path)
