@@ -31,7 +31,8 @@ from wakewatch.llm.chunk_cache import ChunkCache, in_groups
 #: How text is split before encoding; merges never cross the pieces.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
-MAX_PAIRS = 500_000
+#: What an encoder remembers; its Python process may live on beside other work.
+MAX_PAIRS, MAX_CHUNKS = 100_000, 150_000
 TWO_SPACES = re.compile(r"\s\s")
 
 
@@ -56,7 +57,7 @@ class ByteBpe:
         self.decimal = [str(i) for i in range(len(self.tokens))]
         self._halves: dict[int, tuple[int, int]] = {}
         self._fits: dict[tuple[int, int], bool] = {}
-        self._cache = ChunkCache(lambda chunks: [self._chunk(c) for c in chunks])
+        self._cache = ChunkCache(lambda chunks: [self._chunk(c) for c in chunks], MAX_CHUNKS)
 
     def _split(self, rank: int) -> tuple[int, int]:
         """The two tokens whose merge makes this one; a single byte is both itself."""

@@ -27,7 +27,7 @@ FILTERS = 8
 MAX_LABELLED = 10_000
 EPOCHS = 12
 FOLDS = 5
-WORDS_AT_ONCE = 200_000
+WORDS_AT_ONCE = 100_000
 
 
 def featurize(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
