@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wakewatch.config import Config
 from wakewatch.operators import tracks as tr
+from wakewatch.operators.repeated_jumps import drop_speed_jumps_until_stable, is_jump
 from wakewatch.sources.tables import PING_SCHEMA
 
 
@@ -49,12 +50,43 @@ def test_predecessor_across_chunks(spark, chunk_s):
 
 def test_iterative_removal_reaches_fixed_point(spark):
     rows = [(0, 55.2), (60, 55.201), (120, 55.5), (180, 55.503), (240, 55.506), (300, 55.204)]
-    kept, passes = tr.drop_speed_jumps_until_stable(_pings(spark, rows))
+    kept, passes = drop_speed_jumps_until_stable(_pings(spark, rows))
     times = _kept(kept)
     assert passes >= 2
     assert _kept(tr.drop_speed_jumps(kept)) == times
 
 
+def _pass_by_pass(track, max_knots=60.0):
+    """One vessel's (time, latitude) pings after the jump rule ran until it dropped nothing."""
+    pings = [{"epoch_s": t, "lat": lat, "lon": 14.245} for t, lat in track]
+    passes = 0
+    while True:
+        kept = pings[:1] + [b for a, b in zip(pings, pings[1:]) if not is_jump(a, b, max_knots)]
+        if len(kept) == len(pings):
+            return [p["epoch_s"] for p in kept], passes
+        pings, passes = kept, passes + 1
+
+
+@pytest.mark.parametrize("chunk_s", [3600, 86400])
+def test_two_craft_sharing_an_id_need_many_passes(spark, chunk_s):
+    """Craft three degrees apart take turns for 1,200 pings each, so over 1,000 passes drop something."""
+    shared = [(10 * i, 50.0 + 3.0 * (i // 1200 % 2)) for i in range(3000)]
+    single = [(60 * i, 55.0 + (0.5 if i % 7 == 3 else 0.0)) for i in range(200)]
+    steady = [(60 * i, 55.0 + i * 1e-3) for i in range(50)]
+    want = {name: _pass_by_pass(track) for name, track in (("A", shared), ("B", single), ("C", steady))}
+    assert want["A"][1] > 1000
+    rows = [(t, lat, 14.245, name) for name, track in (("A", shared), ("B", single), ("C", steady)) for t, lat in track]
+    kept, passes = drop_speed_jumps_until_stable(_pings(spark, rows), config=Config(chunk_s=chunk_s))
+    assert passes == max(p for _, p in want.values())
+    for name, (times, _) in want.items():
+        assert _kept(kept.filter(F.col("mmsi") == name)) == times
+
+
+def test_repeated_removal_without_pings(spark):
+    kept, passes = drop_speed_jumps_until_stable(_pings(spark, []))
+    assert (kept.count(), passes) == (0, 0)
+
+
 def test_stationary_boundary(spark):
     a = [(0, 55.0, 14.245, "A"), (60, 55.005, 14.245, "A")]
     b = [(0, 55.2, 14.245, "B"), (60, 55.205, 14.245, "B")]

@@ -23,7 +23,7 @@ from wakewatch.functions.geo import cell, distance_nm, time_bucket
 from wakewatch.functions.ordering import PING_ORDER, PING_TIEBREAK, order_key, sort_columns
 from wakewatch.functions.parsing import utc_day
 from wakewatch.sources.staging import stage
-from wakewatch.workspace import join, materialize, run_folder
+from wakewatch.workspace import join, run_folder
 
 SEGMENT_COLUMNS = ("prev_epoch_s", "prev_lat", "prev_lon", "gap_s", "seg_nm", "implied_kn")
 
@@ -103,39 +103,6 @@ def gps_jumps(pings: DataFrame, scope: Sequence[str] = (), config: Config = DEFA
     return seg.filter(jump_flag(config))
 
 
-def drop_speed_jumps_until_stable(
-    pings: DataFrame,
-    scope: Sequence[str] = (),
-    config: Config = DEFAULT,
-) -> tuple[DataFrame, int]:
-    """Repeats the jump rule on its own output until a pass drops nothing.
-
-    Only vessels that lost a ping in the previous pass can change, so each pass
-    re-examines those vessels alone; the others are final. Each pass's result
-    is checkpointed to the shared folder so lineage stays short and a lost
-    executor recomputes one pass, not all of them. Returns the kept pings and the
-    number of passes that dropped something.
-    """
-    keys = _keys(scope)
-    final_parts: list[DataFrame] = []
-    active = pings
-    passes = 0
-    while True:
-        seg = track_segments(active, scope, config).withColumn("_jump", jump_flag(config))
-        seg = materialize(seg)
-        dirty = seg.filter("_jump").select(*keys).distinct()
-        if dirty.isEmpty():
-            break
-        passes += 1
-        kept = seg.filter(~F.col("_jump")).select(*pings.columns)
-        final_parts.append(kept.join(dirty, on=keys, how="left_anti").select(*pings.columns))
-        active = materialize(kept.join(dirty, on=keys, how="left_semi").select(*pings.columns))
-    result = active
-    for part in final_parts:
-        result = result.unionByName(part)
-    return result, passes
-
-
 def track_extent(pings: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Per vessel: latitude and longitude spread (max - min) and ping count."""
     keys = _keys(scope)
@@ -237,7 +204,7 @@ def vessel_day_tracks(pings: DataFrame, config: Config = DEFAULT) -> DataFrame:
 
 __all__ = [
     "SEGMENT_COLUMNS", "with_previous", "track_segments", "jump_flag", "drop_speed_jumps",
-    "gps_jumps", "drop_speed_jumps_until_stable", "track_extent", "moving_vessels", "stationary_vessels",
+    "gps_jumps", "track_extent", "moving_vessels", "stationary_vessels",
     "drop_stationary", "clean_tracks", "downsample", "with_grid", "vessel_day_tracks", "shared_transponders",
 ]
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wakewatch.config import DEFAULT, Config
 from wakewatch.functions.geo import distance_m, distance_nm
 from wakewatch.operators import tracks as tr
+from wakewatch.operators.repeated_jumps import drop_speed_jumps_until_stable
 from wakewatch.sources.tables import read_pings
 
 
@@ -28,7 +29,7 @@ def gps_jumps(spark: SparkSession, tables_dir: str, config: Config = DEFAULT) ->
 
 def iterative_jump_removal(spark: SparkSession, tables_dir: str, config: Config = DEFAULT) -> DataFrame:
     """The jump rule repeated until stable, with the number of passes that dropped pings."""
-    kept, passes = tr.drop_speed_jumps_until_stable(read_pings(spark, tables_dir), config=config)
+    kept, passes = drop_speed_jumps_until_stable(read_pings(spark, tables_dir), config=config)
     return kept.withColumn("passes", F.lit(passes).cast("bigint"))
 
 
