@@ -91,9 +91,10 @@ def drop_speed_jumps_until_stable(pings: DataFrame, scope: Sequence[str] = (),
                    join(folder, "pings"))
     jumping = materialize(gps_jumps(placed, scope, config).select(*keys).distinct())
     # Written, so that the chunks don't inherit the layout by vessel of this join.
-    tracks = stage(placed.join(jumping, keys, "left_semi"), join(folder, "tracks"))
+    tracks = stage(placed.join(jumping, keys, "left_semi").select(*chunk_keys, "_place", "epoch_s", "lat", "lon"),
+                   join(folder, "tracks"))
 
-    max_knots, columns = config.max_knots, pings.columns
+    max_knots, place_keys = config.max_knots, [*chunk_keys, "_place"]
 
     def settle(chunk: pa.Table, start: pa.Table) -> pa.Table:
         _, passes, after = _scan(chunk, start, max_knots)
@@ -101,9 +102,9 @@ def drop_speed_jumps_until_stable(pings: DataFrame, scope: Sequence[str] = (),
         return (start.append_column("_after", pa.array([after], _EARLIER_ARROW))
                      .append_column("_passes", pa.array([last], pa.int64())))
 
-    def keep(chunk: pa.Table, start: pa.Table) -> pa.Table:
+    def dropped(chunk: pa.Table, start: pa.Table) -> pa.Table:
         chunk, passes, _ = _scan(chunk, start, max_knots)
-        return chunk.filter(pa.array([p == NEVER for p in passes])).select(columns)
+        return chunk.filter(pa.array([p != NEVER for p in passes])).select(place_keys)
 
     def per_chunk(rows: DataFrame, starts: DataFrame, function, schema: T.StructType) -> DataFrame:
         return rows.groupBy(*chunk_keys).cogroup(starts.groupBy(*chunk_keys)).applyInArrow(function, schema)
@@ -113,17 +114,16 @@ def drop_speed_jumps_until_stable(pings: DataFrame, scope: Sequence[str] = (),
     state = tracks.groupBy(*chunk_keys).agg(F.max_by(last_ping, "_place").alias("_after")).select(
         *chunk_keys, F.lit(None).cast(_EARLIER).alias("_before"), "_after", F.lit(None).cast("bigint").alias("_passes"))
     previous = F.lag("_after").over(Window.partitionBy(*keys).orderBy("_part"))
-    places = tracks.select(*chunk_keys, "_place", "epoch_s", "lat", "lon")
     for attempt in itertools.count():
         linked = stage(state.withColumn("_next", previous), join(folder, f"state-{attempt}"))
         settled = F.col("_passes").isNotNull() & F.col("_before").eqNullSafe(F.col("_next"))
         open_chunks = linked.filter(~settled).select(*chunk_keys, F.col("_next").alias("_before"))
         if open_chunks.isEmpty():
             break
-        rows = places.join(open_chunks.select(*chunk_keys), chunk_keys, "left_semi")
+        rows = tracks.join(open_chunks.select(*chunk_keys), chunk_keys, "left_semi")
         state = linked.filter(settled).drop("_next").unionByName(
             per_chunk(rows, open_chunks, settle, linked.drop("_next").schema))
 
-    kept = per_chunk(tracks, linked.select(*chunk_keys, "_before"), keep, pings.schema)
-    others = placed.join(jumping, keys, "left_anti").select(*pings.columns)
-    return others.unionByName(kept), linked.agg(F.max("_passes")).first()[0] or 0
+    gone = per_chunk(tracks, linked.select(*chunk_keys, "_before"), dropped, tracks.select(*place_keys).schema)
+    kept = placed.join(gone, place_keys, "left_anti").select(*pings.columns)
+    return kept, linked.agg(F.max("_passes")).first()[0] or 0
