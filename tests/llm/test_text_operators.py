@@ -72,6 +72,19 @@ def test_large_neighbourhood_is_dealt_out_whole(spark, odd_texts, monkeypatch):
     assert sorted(map(tuple, found.collect())) == _groups(odd_texts)
 
 
+def test_parts_of_a_neighbourhood_lose_no_link(spark, monkeypatch):
+    """Pairs of copies meet under a first document that none of them resembles."""
+    monkeypatch.setattr(shingle_join, "PART", 4)
+    texts = spark.createDataFrame([(0, "first")] + [(i, " ".join([*_words(i // 2, 60), str(i)])) for i in range(2, 42)], "doc_id long, text string")
+    near = spark.createDataFrame([(0, i) for i in range(2, 42)], "lead long, id long")
+    parts = spark.createDataFrame([(0, 10)], "lead long, parts int")
+    classes = spark.createDataFrame([(3, 2), (2, 2)], "id long, component_id long")
+    found = shingle_join._between_parts(texts, near, parts, classes).collect()
+    assert {tuple(sorted(r)) for r in found} == {(i, i + 1) for i in range(4, 42, 2)}
+    joined = spark.createDataFrame([(i, 0) for i in range(42)], "id long, component_id long")
+    assert shingle_join._between_parts(texts, near, parts, joined) is None
+
+
 def test_passages_are_found_and_cut(spark):
     passage = " ".join(_words("shared", 51))
     texts = [(i, " ".join([*_words(i, 80), f"w{i}", *([passage] if i % 2 else []), f"v{i}", *_words(1000 + i, 70)])) for i in range(1, 201)]

@@ -13,7 +13,9 @@ one from then on. The rest is done in small neighbourhoods:
    tree, can share. Only pairs above the bound have their sets compared.
 
 A neighbourhood too large for one task is dealt out in parts that all hold its
-first document, so a large group of near copies stays linked and no task grows.
+first document, which links a large group of near copies without a large task. Of such
+neighbourhoods, the documents not joined with the first one then meet all the others,
+so no link between parts is lost.
 """
 
 from __future__ import annotations
@@ -105,17 +107,18 @@ def linked(a: np.ndarray, b: np.ndarray) -> bool:
 class CountTree:
     """A packed R-tree over documents as points: how many shingles fall in each group.
 
-    Links are only looked for between documents not yet joined.
+    Links are only looked for between documents not yet joined; ``joined`` has the
+    same number for those that are from the start.
     """
 
-    def __init__(self, ids: list[int], sets: list[np.ndarray]):
+    def __init__(self, ids: list[int], sets: list[np.ndarray], joined: list[int]):
         order = sorted(range(len(ids)), key=lambda i: (len(sets[i]), ids[i]))
         self.ids, self.sets = [ids[i] for i in order], [sets[i] for i in order]
         self.sizes = np.array([len(s) for s in self.sets])
         self.points = np.array([np.bincount((s >> np.uint64(40)).astype(np.int64) % GROUPS, minlength=GROUPS) for s in self.sets], np.int32)
         self.leaves = [slice(i, i + LEAF) for i in range(0, len(ids), LEAF)]
         self.most = np.array([self.points[leaf].max(axis=0) for leaf in self.leaves])
-        self.joined = np.arange(len(ids))
+        self.joined = np.array(joined, np.int64)[order]
 
     @staticmethod
     def can_link(shared: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
@@ -149,21 +152,57 @@ class CountTree:
 
 def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Joins each neighbourhood; its rows follow each other."""
-    def found(ids: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
-        pairs = list(CountTree(ids, sets).links()) if len(ids) > 1 else []
+    def found(ids: list[int], sets: list[np.ndarray], joined: list[int]) -> pa.RecordBatch:
+        pairs = list(CountTree(ids, sets, joined).links()) if len(set(joined)) > 1 else []
         return pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
-    held, ids, sets = None, [], []
+    held, ids, sets, joined = None, [], [], []
     for batch in batches:
-        for lead, part, i, s in zip(*(batch[c].to_pylist() for c in ("lead", "part", "id", "shingles")), strict=True):
+        for lead, part, i, s, j in zip(*(batch[c].to_pylist() for c in ("lead", "part", "id", "shingles", "joined")), strict=True):
             if (lead, part) != held:
                 if held:
-                    yield found(ids, sets)
-                held, ids, sets = (lead, part), [], []
+                    yield found(ids, sets, joined)
+                held, ids, sets, joined = (lead, part), [], [], []
             ids.append(i)
             sets.append(np.frombuffer(s, np.uint64))
+            joined.append(j)
     if held:
-        yield found(ids, sets)
+        yield found(ids, sets, joined)
+
+
+def _meet(texts: DataFrame, dealt: DataFrame, ids: DataFrame) -> DataFrame:
+    """Links between documents in the same part of a neighbourhood.
+
+    ``dealt`` has ``lead``, ``part``, ``id`` and ``joined`` (equal for documents known to be
+    in one group), ``ids`` the distinct ids in it.
+    """
+    ids = materialize(ids)
+    few = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+    sets = texts.join(few, texts["doc_id"] == few["id"], "left_semi").mapInArrow(_sets, "id long, shingles binary")
+    return dealt.join(sets, "id").repartition("lead", "part").sortWithinPartitions("lead", "part").select(
+        "lead", "part", "id", "shingles", "joined").mapInArrow(_links, "a long, b long")
+
+
+def _between_parts(texts: DataFrame, near: DataFrame, parts: DataFrame, classes: DataFrame) -> DataFrame | None:
+    """Links across the parts of large neighbourhoods, or None if none can be missing.
+
+    Documents in the group of the neighbourhood's first one are joined already. The others
+    are dealt out in blocks, and every block meets every part.
+    """
+    group = F.coalesce("component_id", "id").alias("joined")
+    first = classes.select(F.col("id").alias("lead"), F.col("component_id").alias("first_joined"))
+    placed = materialize(near.join(parts.where("parts > 1"), "lead").join(classes, "id", "left").select("lead", "parts", "id", group).join(
+        first, "lead", "left").withColumn("apart", F.col("joined") != F.coalesce("first_joined", "lead")).drop("first_joined"))
+    blocks = placed.where("apart").groupBy("lead").agg(F.ceil(F.count("*") / PART).cast("int").alias("blocks"))
+    if blocks.isEmpty():
+        return None
+    own_part, own_block = F.pmod(F.xxhash64("id"), "parts"), F.pmod(F.xxhash64("id", F.lit(1)), "blocks")
+    part = F.explode(F.array_union(
+        F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: own_part * F.col("blocks") + b),
+        F.when(F.col("apart"), F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: p * F.col("blocks") + own_block)).otherwise(
+            F.array().cast("array<bigint>")))).alias("part")
+    dealt = placed.join(blocks, "lead").select("lead", part, "id", "joined")
+    return _meet(texts, dealt, placed.join(blocks, "lead", "left_semi").select("id").distinct())
 
 
 def near_copies(documents: DataFrame) -> DataFrame:
@@ -188,12 +227,11 @@ def near_copies(documents: DataFrame) -> DataFrame:
     dealt = near.join(parts, "lead").select("lead", F.pmod(F.xxhash64("id"), "parts").cast("int").alias("part"), "id").unionByName(
         parts.select("lead", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("lead").alias("id")))
 
-    active = materialize(near.select("id").unionByName(near.select(F.col("lead").alias("id"))).distinct())
-    few = F.broadcast(active) if active.count() <= MAX_BROADCAST_IDS else active
-    sets = texts.join(few, texts["doc_id"] == few["id"], "left_semi").mapInArrow(_sets, "id long, shingles binary")
-    links = dealt.join(sets, "id").repartition("lead", "part").sortWithinPartitions("lead", "part").select(
-        "lead", "part", "id", "shingles").mapInArrow(_links, "a long, b long")
+    links = _meet(texts, dealt.withColumn("joined", F.col("id")), near.select("id").unionByName(near.select(F.col("lead").alias("id"))).distinct())
     classes = components(links.unionByName(members.where("doc_id <> id").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))))
+    more = _between_parts(texts, near, parts, classes)
+    if more is not None:
+        classes = components(more.unionByName(classes.select(F.col("id").alias("a"), F.col("component_id").alias("b"))))
     return found.join(classes, found["doc_id"] == classes["id"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
