@@ -103,6 +103,12 @@ def test_passages_are_found_and_cut(spark):
     assert repeated_passages.passages(docs.limit(0)).count() == 0
 
 
+def test_common_phrases_of_several_documents_are_no_passage(spark):
+    common = _words("common", 40)
+    texts = [(i, " ".join(random.Random(i).choices(common, k=150))) for i in range(300)]
+    assert repeated_passages.passages(_documents(spark, texts)).collect() == []
+
+
 def test_fingerprints(spark, odd_texts):
     texts = sorted(((i, t or "") for i, t in odd_texts), key=lambda x: (x[0], x[1].encode()))
     found = fingerprints.fingerprint_edits(_documents(spark, odd_texts)).collect()

@@ -1,10 +1,10 @@
 """Finds passages that several documents share, and cuts the repeats.
 
-Texts are divided where their content says so: a gear hash rolls over the last 16
-bytes, and a chunk ends before a word if the hash there is small. Text inserted or
-deleted elsewhere therefore leaves the chunks of a passage as they are. A chunk whose
-digest also occurs in a document with a smaller id is a repeat, and repeats that
-follow each other make up a passage.
+Every run of ``min_words`` words could start a repeat, but only some runs are kept: a gear
+hash rolls over the last 16 bytes, and a run is kept if the hash at its end is the
+smallest of ``PLACES`` neighbouring places. Text inserted or deleted elsewhere therefore
+leaves the choice within a passage as it is. A run whose digest also occurs in a document
+with a smaller id is a repeat, word for word, and repeats that overlap make up a passage.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from wakewatch.llm.word_hashes import BLOCK, MULTIPLIER, hash_words, mix, text_b
 from wakewatch.workspace import materialize
 
 WINDOW = 16
-WORDS_PER_CHUNK = 5
+PLACES = 9
 MIN_WORDS = 12
 TEXTS_AT_ONCE = 512
 MAX_BROADCAST_ROWS = 100_000
@@ -40,37 +40,42 @@ def gear_hashes(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     return out
 
 
-def chunks(texts: pa.StringArray) -> dict[str, np.ndarray]:
-    """All chunks of the texts: the text's number, the chunk's place in it, where it starts
-    and stops (in characters; it reaches to the next chunk), its words and its digest."""
+def runs(texts: pa.StringArray, n_words: int) -> dict[str, np.ndarray]:
+    """The kept runs of ``n_words`` words: the text's number, the run's first word, where it
+    starts and stops (in characters; it reaches to the next word) and its digest."""
     data, offsets = text_bytes(texts)
     starts, ends = word_spans(data, offsets)
+    if len(starts) < n_words:
+        return {c: np.zeros(0, np.int64) for c in ("text", "word", "start", "stop", "digest")}
     text = np.searchsorted(offsets, starts, "right") - 1
-    first = np.ones(len(starts), bool)
-    first[1:] = text[1:] != text[:-1]
-    cut = first | ((gear_hashes(data, starts) < (1 << 32) // WORDS_PER_CHUNK) & (starts - offsets[text] >= WINDOW))
-    heads = np.flatnonzero(cut)
-    if not len(heads):
-        return {c: np.zeros(0, np.int64) for c in ("text", "place", "start", "stop", "words", "digest")}
-    words = np.diff(np.append(heads, len(starts)))
-    inside = (np.arange(len(starts)) - np.repeat(heads, words)).astype(np.uint64)
-    digest = mix(np.add.reduceat(mix(hash_words(data, starts, ends) + inside * MULTIPLIER), heads))
+    head = np.searchsorted(starts, offsets)
+    place = np.arange(len(starts))
+    # Each place's hash, then its number, so that the smallest tells where it is.
+    ranked = gear_hashes(data, ends).astype(np.uint64) << np.uint64(32) | place.astype(np.uint64)
+    ranked[place - head[text] < n_words - 1] = np.iinfo(np.uint64).max
+    padded = np.concatenate([ranked, np.full(PLACES - 1, np.iinfo(np.uint64).max)])
+    least = padded[:len(ranked)].copy()
+    for k in range(1, PLACES):
+        np.minimum(least, padded[k:k + len(ranked)], out=least)
+    last = np.unique(least[least != np.iinfo(np.uint64).max] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    first = last - n_words + 1
+    hashes = hash_words(data, starts, ends)
+    digest = np.zeros(len(last), np.uint64)
+    for k in range(n_words):
+        digest = digest * MULTIPLIER + hashes[first + k]
     characters = np.concatenate([np.zeros(1, np.int64), np.cumsum((data & 0xC0) != 0x80)])
-    begins = characters[starts[heads]]
-    last = np.append(first[heads][1:], True)
-    owner = text[heads]
-    stops = np.where(last, characters[offsets[owner + 1]], np.append(begins[1:], 0))
-    firsts = np.flatnonzero(first[heads])
-    place = np.arange(len(heads)) - np.repeat(firsts, np.diff(np.append(firsts, len(heads))))
+    owner = text[last]
+    stop = np.minimum(np.append(starts, len(data))[last + 1], offsets[owner + 1])
     before = characters[offsets[owner]]
-    return {"text": owner, "place": place, "start": begins - before, "stop": stops - before, "words": words, "digest": digest.view(np.int64)}
+    return {"text": owner, "word": first - head[owner], "start": characters[starts[first]] - before, "stop": characters[stop] - before,
+            "digest": mix(digest).view(np.int64)}
 
 
-def _chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _run_rows(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, len(batch), TEXTS_AT_ONCE):
             part = batch.slice(at, TEXTS_AT_ONCE)
-            found = chunks(part["text"])
+            found = runs(part["text"], n_words)
             owner = pa.array(found.pop("text"))
             yield pa.RecordBatch.from_arrays(
                 [part["doc_id"].take(owner), part["text_hash"].take(owner), *[pa.array(v, pa.int64() if c == "digest" else pa.int32()) for c, v in found.items()]],
@@ -81,21 +86,24 @@ def passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Passages of at least ``min_words`` words that a document with a smaller id has too.
 
     Returns ``doc_id``, ``text_hash`` (of the text it is in), ``start`` and ``n_chars`` (in
-    characters), ``n_words`` and ``first_doc_id``, the smallest id that has part of it. Up to
-    a chunk at either end of a repeat may be left out. White space and the case of A-Z
-    make no difference. Rows with the same ``doc_id`` count as one document. Rows with a
-    null text or id have no passages, and other columns are not read.
+    characters), ``n_words`` and ``first_doc_id``, the smallest id that has part of it. A
+    passage consists of runs of ``min_words`` words that overlap or adjoin, each of which one
+    earlier document has in a row. Repeats of ``min_words + PLACES - 1`` words and more are always found,
+    shorter ones by chance; up to ``PLACES - 1`` words at either end of a repeat may be left
+    out. White space and the case of A-Z make no difference. Rows with the same ``doc_id``
+    count as one document. Rows with a null text or id have no passages, and other columns
+    are not read.
     """
     texts = documents.where("doc_id is not null and text is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
-    rows = texts.mapInArrow(_chunk_rows, "doc_id long, text_hash long, place int, start int, stop int, words int, digest long")
+    rows = texts.mapInArrow(lambda batches: _run_rows(batches, min_words), "doc_id long, text_hash long, word int, start int, stop int, digest long")
     shared = rows.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     repeats = rows.join(shared.select("digest", "first"), "digest").where("doc_id > first").drop("digest").distinct()
-    order = Window.partitionBy("doc_id", "text_hash").orderBy("place")
-    return repeats.withColumn("run", F.col("place") - F.row_number().over(order)).groupBy("doc_id", "text_hash", "run").agg(
-        F.min("start").alias("start"), F.max("stop").alias("stop"), F.sum("words").alias("n_words"), F.min("first").alias("first_doc_id")
-    ).where(F.col("n_words") >= min_words).select(
-        "doc_id", "text_hash", "start", (F.col("stop") - F.col("start")).alias("n_chars"), "n_words", "first_doc_id")
+    order = Window.partitionBy("doc_id", "text_hash").orderBy("word")
+    begins = F.coalesce(F.col("word") - F.lag("word").over(order) > min_words, F.lit(True)).cast("int")
+    return repeats.withColumn("begins", begins).withColumn("passage", F.sum("begins").over(order)).groupBy("doc_id", "text_hash", "passage").agg(
+        F.min("start").alias("start"), F.max("stop").alias("stop"), (F.max("word") - F.min("word") + min_words).alias("n_words"), F.min("first").alias("first_doc_id")
+    ).select("doc_id", "text_hash", "start", (F.col("stop") - F.col("start")).alias("n_chars"), "n_words", "first_doc_id")
 
 
 def without_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
