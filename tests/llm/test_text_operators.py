@@ -109,6 +109,17 @@ def test_common_phrases_of_several_documents_are_no_passage(spark):
     assert repeated_passages.passages(_documents(spark, texts)).collect() == []
 
 
+def test_passages_are_found_in_other_spacing_and_case(spark):
+    words = _words("spaced", 55)
+    forms = [" ".join(words), "\n".join(" ".join(words[i:i + 12]) for i in range(0, 55, 12)), " ".join(words).upper(), "  ".join(words), "\r\n\t".join(words)]
+    texts = [(i, " ".join([*_words(i, 40), forms[i % 5], *_words(100 + i, 40)])) for i in range(50)]
+    found = {r.doc_id: r for r in repeated_passages.passages(_documents(spark, texts)).collect()}
+    assert set(found) == set(range(1, 50))
+    for i, r in found.items():
+        assert r.n_words >= 55 - 2 * (repeated_passages.PLACES - 1)
+        assert " ".join(texts[i][1][r.start:r.start + r.n_chars].lower().split()) in forms[0]
+
+
 def test_fingerprints(spark, odd_texts):
     texts = sorted(((i, t or "") for i, t in odd_texts), key=lambda x: (x[0], x[1].encode()))
     found = fingerprints.fingerprint_edits(_documents(spark, odd_texts)).collect()

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wakewatch.llm.word_hashes import BLOCK, MULTIPLIER, hash_words, mix, text_bytes, word_spans
+from wakewatch.llm.word_hashes import BLOCK, MULTIPLIER, hash_words, lower, mix, text_bytes, word_spans
 from wakewatch.workspace import materialize
 
 WINDOW = 16
@@ -40,6 +40,17 @@ def gear_hashes(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     return out
 
 
+def word_end_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The rolling hash at the end of each word, over words in lower case with one space between."""
+    edges = np.zeros(len(data) + 1, np.int8)
+    edges[starts] = 1
+    edges[ends] -= 1
+    inside = np.cumsum(edges[:-1], dtype=np.int8).view(bool)
+    plain = np.where(inside, lower(data), np.uint8(32))
+    inside[1:] |= inside[:-1]  # the first space after a word stays
+    return gear_hashes(plain[inside], np.cumsum(inside)[ends - 1])
+
+
 def runs(texts: pa.StringArray, n_words: int) -> dict[str, np.ndarray]:
     """The kept runs of ``n_words`` words: the text's number, the run's first word, where it
     starts and stops (in characters; it reaches to the next word) and its digest."""
@@ -51,7 +62,7 @@ def runs(texts: pa.StringArray, n_words: int) -> dict[str, np.ndarray]:
     head = np.searchsorted(starts, offsets)
     place = np.arange(len(starts))
     # Each place's hash, then its number, so that the smallest tells where it is.
-    ranked = gear_hashes(data, ends).astype(np.uint64) << np.uint64(32) | place.astype(np.uint64)
+    ranked = word_end_hashes(data, starts, ends).astype(np.uint64) << np.uint64(32) | place.astype(np.uint64)
     ranked[place - head[text] < n_words - 1] = np.iinfo(np.uint64).max
     padded = np.concatenate([ranked, np.full(PLACES - 1, np.iinfo(np.uint64).max)])
     least = padded[:len(ranked)].copy()

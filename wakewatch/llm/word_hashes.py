@@ -37,6 +37,11 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
+def lower(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z in lower case."""
+    return _LOWER[data]
+
+
 def text_bytes(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of the texts in one array, and where each text starts, with the end."""
     offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
