@@ -7,6 +7,7 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from wakewatch.llm import fingerprints, license_scan, mixing, page_text, repeated_passages, shingle_join
@@ -194,6 +195,27 @@ def test_page_text(spark):
     assert found[11].startswith("Text 1")
 
 
+def _main_texts(pages):
+    """The main text of each of one host's pages."""
+    batch = pa.RecordBatch.from_pydict({"host": ["h"] * len(pages), "html": pages})
+    wrapper = page_text._infer_group(pa.Table.from_batches(page_text._summarize([batch]))).to_pylist()
+    main = {row["wrapper_layout"]: row["main"] for row in wrapper}
+    out = []
+    for page in pages:
+        kinds, texts = page_text.tokens(page)
+        layout, places = page_text.fold(kinds)
+        out.append([t for t, place in zip(texts, places, strict=True) if t and place in main[layout]])
+    return out
+
+
+def test_text_of_rare_layouts_and_copied_pages_is_kept():
+    pages = [f"<body><div>Same</div><section><p>Text {i}</p></section></body>" for i in range(8)]
+    rare = "<body><div>Same</div><section><p>Text</p><blockquote>Only here</blockquote></section></body>"
+    found = _main_texts([*pages, rare])
+    assert found[0] == ["Text 0"] and found[8] == ["Text", "Only here"]
+    assert _main_texts(pages[:1] * 8) == [["Same", "Text 0"]] * 8
+
+
 def test_wrapper_is_a_union_free_expression():
     wrapper = page_text.Wrapper()
     for layout in ("body ( p # ) /body", "body h1 # ( p # ) /body", "body ( p # )"):

@@ -8,13 +8,14 @@ host's wrapper, is a regular expression without alternatives that matches all it
 pages.
 
 A slot holds main text if it lies in the article. Where pages have no article, it must
-lie outside menus and the like, and its text must not be the same on all pages.
+lie outside menus and the like, and its text must not be the same on several pages that
+differ elsewhere.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
 from html import unescape
 from zlib import crc32
@@ -149,15 +150,18 @@ class Wrapper:
         self.optional: list[bool] = []
         self.least: list[int | None] = []
         self.most: list[int | None] = []
+        self.prints: list[frozenset[int]] = []
         self.pages = 0
 
-    def add(self, layout: list[str], pages: int, least: list[int], most: list[int]) -> list[int]:
+    def add(self, layout: list[str], pages: int, least: list[int], most: list[int], prints: Iterable[int] = ()) -> list[int]:
         """Aligns a layout with the wrapper, and returns the node of each of its tokens.
 
         ``least`` and ``most`` are the smallest and largest hash of each token's texts.
+        ``prints`` are hashes of whole pages, of up to ``MIN_PAGES`` different ones.
         """
+        prints = frozenset(prints)
         steps = SequenceMatcher(None, self.nodes, layout, autojunk=False).get_opcodes()
-        nodes, optional, low, high, where = [], [], [], [], [0] * len(layout)
+        nodes, optional, low, high, seen, where = [], [], [], [], [], [0] * len(layout)
         values = iter(zip(least, most, strict=True))
         new = [(None, None) if k in "()" else next(values) for k in layout]
         for kind, a, b, c, d in steps:
@@ -168,25 +172,28 @@ class Wrapper:
                     optional.append(self.optional[i])
                     low.append(new[j][0] if self.least[i] is None else min(self.least[i], new[j][0]))
                     high.append(new[j][1] if self.most[i] is None else max(self.most[i], new[j][1]))
+                    seen.append(self.prints[i] if len(self.prints[i]) >= MIN_PAGES else self.prints[i] | prints)
                 continue
             nodes += self.nodes[a:b]
             optional += [True] * (b - a)
             low += self.least[a:b]
             high += self.most[a:b]
+            seen += self.prints[a:b]
             for j in range(c, d):
                 where[j] = len(nodes)
                 nodes.append(layout[j])
                 optional.append(self.pages > 0)
                 low.append(new[j][0])
                 high.append(new[j][1])
+                seen.append(prints)
         moved = [where[j] for j in range(len(layout)) if layout[j] not in "()"]
-        self.nodes, self.optional, self.least, self.most = nodes, optional, low, high
+        self.nodes, self.optional, self.least, self.most, self.prints = nodes, optional, low, high, seen
         self.pages += pages
         return moved
 
     def is_fixed(self, node: int) -> bool:
-        """Whether a slot has the same text on every page that has it."""
-        return self.pages >= MIN_PAGES and self.least[node] == self.most[node]
+        """Whether several pages that differ elsewhere have a slot, all with the same text."""
+        return len(self.prints[node]) >= MIN_PAGES and self.least[node] == self.most[node]
 
     def expression(self) -> str:
         """The wrapper as a regular expression over tokens."""
@@ -201,17 +208,17 @@ class Wrapper:
 def infer(layouts: list[dict]) -> list[list[int]]:
     """The places of main text in each of a host's layouts.
 
-    Each has ``layout``, ``pages``, and ``least`` and ``most`` as ``Wrapper.add`` takes them.
+    Each has ``layout``, ``pages``, and ``least``, ``most`` and ``prints`` as ``Wrapper.add`` takes them.
     """
     order = sorted(range(len(layouts)), key=lambda i: (-layouts[i]["pages"], layouts[i]["layout"]))
     wrapper = Wrapper()
     for i in order:
         x = layouts[i]
-        wrapper.add(x["layout"].split(), x["pages"], x["least"], x["most"])
+        wrapper.add(x["layout"].split(), x["pages"], x["least"], x["most"], x["prints"])
     out = []
     for x in layouts:
         kinds = x["layout"].split()
-        nodes = wrapper.add(kinds, 0, x["least"], x["most"])
+        nodes = wrapper.add(kinds, 0, x["least"], x["most"], x["prints"])
         has_main = any(k in MAIN for k in kinds)
         slots = main_slots(kinds, has_main)
         out.append([p for p in slots if has_main or not wrapper.is_fixed(nodes[p])])
@@ -234,23 +241,26 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The layouts of a part of the pages, with the range of text hashes at each place."""
+    """The layouts of a part of the pages, with the range of text hashes at each place
+    and the hashes of some different pages."""
     for batch in batches:
         found: dict[tuple, list] = {}
         for host, html in zip(batch["host"].to_pylist(), batch["html"], strict=True):
             kinds, texts = tokens(html.as_py())
             layout, places = fold(kinds)
             size = places[-1] + 1 if places else 0
-            entry = found.setdefault((host, layout), [0, [2**32] * size, [-1] * size])
+            entry = found.setdefault((host, layout), [0, [2**32] * size, [-1] * size, set()])
             entry[0] += 1
+            if len(entry[3]) < MIN_PAGES:
+                entry[3].add(crc32("\n".join(texts).encode()))
             for p, t in zip(places, texts, strict=True):
                 h = crc32(t.encode())
                 entry[1][p] = min(entry[1][p], h)
                 entry[2][p] = max(entry[2][p], h)
         yield pa.RecordBatch.from_arrays([
             pa.array([k[0] for k in found], pa.string()), pa.array([k[1] for k in found], pa.string()), pa.array([v[0] for v in found.values()], pa.int64()),
-            *[pa.array([v[i] for v in found.values()], pa.list_(pa.int64())) for i in (1, 2)]],
-            names=["host", "layout", "pages", "least", "most"])
+            *[pa.array([list(v[i]) for v in found.values()], pa.list_(pa.int64())) for i in (1, 2, 3)]],
+            names=["host", "layout", "pages", "least", "most", "prints"])
 
 
 def _infer_group(table: pa.Table) -> pa.Table:
@@ -262,6 +272,7 @@ def _infer_group(table: pa.Table) -> pa.Table:
             x["pages"] += row["pages"]
             x["least"] = list(map(min, x["least"], row["least"]))
             x["most"] = list(map(max, x["most"], row["most"]))
+            x["prints"] = list({*x["prints"], *row["prints"]})
     layouts = list(joined.values())
     return pa.table({
         "wrapper_host": pa.array([x["host"] for x in layouts], pa.string()), "wrapper_layout": pa.array(list(joined), pa.string()),
@@ -282,7 +293,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     read = pages.select(F.struct("page_id", "url").alias("page"), host.alias("host"), F.coalesce("html", F.lit("")).alias("html"))
     kind = read.schema["page"].dataType.simpleString()
     summaries = read.select("host", "html").mapInArrow(
-        _summarize, "host string, layout string, pages long, least array<long>, most array<long>")
+        _summarize, "host string, layout string, pages long, least array<long>, most array<long>, prints array<long>")
     layouts = summaries.groupBy("host").agg(F.ceil(F.approx_count_distinct("layout") / LAYOUTS_AT_ONCE).alias("parts"))
     dealt = summaries.join(layouts, "host").withColumn("part", F.pmod(F.xxhash64("layout"), F.greatest("parts", F.lit(1))))
     wrappers = dealt.groupBy("host", "part").applyInArrow(
