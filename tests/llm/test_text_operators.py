@@ -216,6 +216,13 @@ def test_text_of_rare_layouts_and_copied_pages_is_kept():
     assert _main_texts(pages[:1] * 8) == [["Same", "Text 0"]] * 8
 
 
+def test_notices_in_articles_go_and_names_of_articles_hide_nothing():
+    page = "<body class='has-sidebar'><article class='comments-open'><h1>Head {0}</h1><div>Read our terms</div><p>Text {0}</p></article></body>"
+    assert _main_texts([page.format(i) for i in range(8)]) == [[f"Head {i}", f"Text {i}"] for i in range(8)]
+    plain = page.replace(" class='comments-open'", "")
+    assert _main_texts([plain.format(i) for i in range(8)]) == [[f"Head {i}", f"Text {i}"] for i in range(8)]
+
+
 def test_wrapper_is_a_union_free_expression():
     wrapper = page_text.Wrapper()
     for layout in ("body ( p # ) /body", "body h1 # ( p # ) /body", "body ( p # )"):

@@ -7,9 +7,9 @@ become an optional group, and each piece of text becomes a slot. The result, the
 host's wrapper, is a regular expression without alternatives that matches all its
 pages.
 
-A slot holds main text if it lies in the article. Where pages have no article, it must
-lie outside menus and the like, and its text must not be the same on several pages that
-differ elsewhere.
+A slot holds main text if it lies in the article, or anywhere on pages that have none. It
+must lie outside menus and the like, and its text must not be the same on several pages
+that differ elsewhere.
 """
 
 from __future__ import annotations
@@ -38,6 +38,8 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code del dfn em font i
 OPEN_ENDED = frozenset("p li dt dd tr td th option thead tbody tfoot".split())
 EMPTY = frozenset("area base col embed hr input link meta param source track".split())
 MAIN = frozenset("article main".split())
+#: Tags that hold a page's main text; names in them tell of the page, not of an aside.
+HOLDERS = MAIN | {"html", "body"}
 #: Tags and words of class, id or role that mark what is not main text.
 ASIDE_TAGS = frozenset("head title nav header footer aside form button select menu dialog".split())
 ASIDE_NAMES = frozenset(
@@ -118,9 +120,9 @@ def main_slots(layout: list[str], has_main: bool) -> list[int]:
         if kind in "()":
             continue
         if kind == "#":
-            main = next((i for i, t in enumerate(open_tags) if t.rstrip("!") in MAIN and not t.endswith("!")), None)
+            main = next((i for i, t in enumerate(open_tags) if t.rstrip("!") in MAIN), None)
             # A header within the article belongs to it.
-            aside = any(t.endswith("!") or t in ASIDE_TAGS and not (t == "header" and main is not None and main < i) for i, t in enumerate(open_tags))
+            aside = any(t.endswith("!") and t[:-1] not in HOLDERS or t in ASIDE_TAGS and not (t == "header" and main is not None and main < i) for i, t in enumerate(open_tags))
             if not aside and (main is not None or not has_main):
                 out.append(place)
         elif kind[0] == "/":
@@ -219,9 +221,9 @@ def infer(layouts: list[dict]) -> list[list[int]]:
     for x in layouts:
         kinds = x["layout"].split()
         nodes = wrapper.add(kinds, 0, x["least"], x["most"], x["prints"])
-        has_main = any(k in MAIN for k in kinds)
-        slots = main_slots(kinds, has_main)
-        out.append([p for p in slots if has_main or not wrapper.is_fixed(nodes[p])])
+        # An article named like a comment may be one, so it alone does not rule out the rest.
+        slots = main_slots(kinds, any(k in MAIN for k in kinds))
+        out.append([p for p in slots if not wrapper.is_fixed(nodes[p])])
     return out
 
 
