@@ -179,6 +179,25 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
     assert license_scan.file_licences(files.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize(("text", "licence"), [
+    ("// SPDX-License-Identifier: MIT", "MIT"), ("/* SPDX-License-Identifier: GPL-3.0-or-later */\ncode", "GPL-3.0-or-later"),
+    ("# SPDX-License-Identifier: (MIT OR Apache-2.0)", "(MIT OR Apache-2.0)"),
+    ("Copyright someone. Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
+     "(the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, "
+     "sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so", "MIT"),
+    ("                    GNU GENERAL PUBLIC LICENSE\n                       Version 2, June 1991\n\n Copyright (C) 1989, 1991 Free Software Foundation, Inc.", "GPL-2.0"),
+    ("Some words before it, then licensed under the Apache License, Version 2.0, and many other words that follow on this line", "Apache-2.0"),
+])
+def test_licence_headers_among_other_words(text, licence):
+    _, similarity, found = license_scan.clearest_stretch(text)
+    assert (found, similarity >= license_scan.LIKE) == (licence, True)
+
+
+def test_no_licence_in_plain_words():
+    for text in ("a driver licence is needed", "with the permission of the owner, the license was released under the table"):
+        assert license_scan.clearest_stretch(text)[1] < license_scan.LIKE
+
+
 def test_page_text(spark):
     article = ("<html><head><title>T</title><script>x('<p>no</p>')</script></head><body><nav><ul><li><a>menu</a></li></ul></nav>"
                "<article><header><h1>Head  &amp;\n line</h1></header><p>One <b>bold</b> word<p>two{more}</p><div class='comments'><p>comment</p></div></article>"
