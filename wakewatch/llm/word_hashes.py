@@ -50,9 +50,10 @@ def text_bytes(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each word starts and ends; words end with their text."""
-    inside = _WORD[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray = _WORD) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and ends; words end with their text. ``letters`` says of each
+    byte whether words may hold it."""
+    inside = letters[data]
     edge = np.empty(len(data) + 1, bool)
     edge[0] = edge[-1] = True
     np.not_equal(inside[1:], inside[:-1], out=edge[1:-1])
