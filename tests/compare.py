@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 import pandas as pd
 
-TABLES = ("ais_raw", "ais_pings", "ais_files", "study_areas")
+TABLES = ("ais_raw", "ais_pings", "world_pings", "ais_files", "study_areas")
 
 
 def duckdb_result(tables_dir: str, sql: str) -> pd.DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 PING_ORDER = ("epoch_s", "lat", "lon", "sog", "name")
 # Columns that break the remaining ties between rows equal in PING_ORDER.
-PING_TIEBREAK = ("ts", "nav_status", "mobile_type", "ship_type")
+PING_TIEBREAK = ("cog", "ts", "nav_status", "mobile_type", "ship_type")
 
 
 def sort_columns(cols: Sequence[str]) -> list[Column]:

@@ -106,15 +106,18 @@ def _half_expand(df: DataFrame, keep: Sequence[str], band: str, lon_cell_in, n_l
     return df.selectExpr(*[_q(k) for k in keep], f"inline({arr})")
 
 
-def _pair_up(left: DataFrame, right: DataFrame, scope: Sequence[str], one_sided: bool) -> DataFrame:
+def _pair_up(left: DataFrame, right: DataFrame, scope: Sequence[str], one_sided: bool,
+             either: str | None = None) -> DataFrame:
     """Joins home cells with neighbour copies, then orders each pair so side A has
-    the smaller id (binary text order)."""
+    the smaller id (binary text order). ``either`` names a flag that one side must have."""
     L = left.alias("L")
     R = right.alias("R")
     cond = ("L._band = R._adj_band AND L._lon = R._adj_lon AND L.bucket = R._adj_bucket AND "
             "CASE WHEN R._self THEN L.mmsi < R.mmsi ELSE L.mmsi != R.mmsi END")
     for c in scope:
         cond += f" AND L.{_q(c)} = R.{_q(c)}"
+    if either:
+        cond += f" AND (L.{_q(either)} OR R.{_q(either)})"
     j = L.join(R, F.expr(cond), "inner")
     cols = [f"L.{_q(c)} AS {_q(c)}" for c in scope]
     for suffix, first in (("a", True), ("b", False)):
@@ -189,21 +192,23 @@ def _band_columns(home: DataFrame, span, n_lon) -> DataFrame:
 
 
 def close_encounters(down: DataFrame, scope: Sequence[str] = (), config: Config = DEFAULT,
-                     limit_m: float | None = None, one_sided: bool | None = None) -> DataFrame:
+                     limit_m: float | None = None, one_sided: bool | None = None, either: str | None = None) -> DataFrame:
     """Pairs of per-minute pings of two vessels whose minute buckets differ by at
     most one (or, one-sided, ``bucket_a - bucket_b`` in {0, 1}) and whose
     great-circle distance is at most ``limit_m`` metres; side A has the smaller id.
 
     The result equals comparing every pair in adjacent minutes, at any latitude
-    and across 180 degrees.
+    and across 180 degrees. With ``either``, only pairs count of which at least one ping
+    has that flag.
     """
     limit_m = config.encounter_m if limit_m is None else float(limit_m)
     one_sided = config.one_sided if one_sided is None else one_sided
     height, reach_deg, span, n_lon = _search_grid(limit_m, config.search_cell_factor)
-    base = down.select(*scope, *PAIR_SIDE, time_bucket(F.col("epoch_s"), config.bucket_s).alias("bucket"))
+    extra = [either] if either else []
+    base = down.select(*scope, *extra, *PAIR_SIDE, time_bucket(F.col("epoch_s"), config.bucket_s).alias("bucket"))
     banded = _band_columns(base.selectExpr("*", f"CAST(floor(lat / {_d(height)}) AS BIGINT) AS _band"),
                            span, n_lon)
-    keep = [*scope, *PAIR_SIDE, "bucket"]
+    keep = [*scope, *extra, *PAIR_SIDE, "bucket"]
     home = banded.select(*keep, "_band", F.col("_cz").alias("_lon"))
 
     def reach_lat(dl: int) -> str:
@@ -217,7 +222,7 @@ def close_encounters(down: DataFrame, scope: Sequence[str] = (), config: Config
 
     copies = _half_expand(banded, keep, "_band", lambda dl: f"_c{_BAND_KEY[dl]}",
                           lambda dl: f"_n{_BAND_KEY[dl]}", reach_lat, reach_lon)
-    pairs = _pair_up(home, copies, scope, one_sided)
+    pairs = _pair_up(home, copies, scope, one_sided, either)
     dist = distance_m(F.col("lat_a"), F.col("lon_a"), F.col("lat_b"), F.col("lon_b"))
     return (pairs.withColumn("dist_m", dist)
                  .filter(F.col("dist_m") <= F.lit(limit_m))

@@ -93,6 +93,23 @@ def suspected_collisions(events: DataFrame, pings: DataFrame | None = None, scop
     return rank_events(c.select(*scope, *EVENT_COLUMNS), scope)
 
 
+def hidden_collisions(encounters: DataFrame, pings: DataFrame) -> DataFrame:
+    """Pairs cleared by their closest encounter although another one is suspicious.
+
+    Each of a pair's encounters is verified, not just the closest. One aggregation keeps the
+    closest suspicious one, how many there are, and the closest of all (``cleared_dist_m``).
+    """
+    c = classify(encounters, pings)
+    order = F.struct("dist_m", "ts_a", "ts_b")
+    kept = ("ts_a", "lat_a", "lon_a", "ts_b", "lat_b", "lon_b", "dist_m")
+    pairs = c.groupBy("mmsi_a", "mmsi_b").agg(
+        F.min_by(F.struct(*kept), F.when(F.col("suspected"), order)).alias("worst"),
+        F.count(F.when(F.col("suspected"), 1)).alias("encounters"),
+        F.min_by(F.struct("dist_m", "suspected"), order).alias("closest"))
+    return pairs.filter((F.col("encounters") > 0) & ~F.col("closest.suspected")).select(
+        "mmsi_a", "mmsi_b", *[F.col(f"worst.{k}").alias(k) for k in kept], "encounters", F.col("closest.dist_m").alias("cleared_dist_m"))
+
+
 def near_misses(events: DataFrame, pings: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     c = classify(events, pings, scope).filter(~F.col("suspected"))
     return c.select(*scope, *EVENT_COLUMNS)

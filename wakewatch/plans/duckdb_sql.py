@@ -330,3 +330,97 @@ SELECT mmsi, count(DISTINCT name) AS names, count(*) AS pings,
        count(*) FILTER (WHERE COALESCE({_JUMP}, false)) AS jumps,
        count(*) FILTER (WHERE COALESCE({_JUMP}, false)) / count(*) AS jump_share
 FROM seg GROUP BY mmsi HAVING count(DISTINCT name) >= 2"""
+
+# -- beyond the closest per-minute encounter -----------------------------------------------
+
+_ALL_PINGS = f"pings AS (SELECT {PING_COLS} FROM ais_pings UNION ALL SELECT {PING_COLS} FROM world_pings)"
+
+
+def _wrap(lon: str) -> str:
+    """A longitude or a difference of two, in [-180, 180)."""
+    return f"((({lon} + 180.0) % 360.0 + 360.0) % 360.0 - 180.0)"
+
+
+INTERPOLATED_CLOSEST_APPROACH = f"""WITH {CLEANED.replace(PINGS, _ALL_PINGS)},
+one AS (SELECT * EXCLUDE (rn) FROM (SELECT mmsi, epoch_s, lat, lon,
+    row_number() OVER (PARTITION BY mmsi, epoch_s ORDER BY {ORDER}) AS rn FROM cleaned) WHERE rn = 1),
+leg0 AS (SELECT *, lag(epoch_s) OVER w AS ps, lag(lat) OVER w AS plat, lag(lon) OVER w AS plon FROM one
+    WINDOW w AS (PARTITION BY mmsi ORDER BY epoch_s)),
+leg AS (SELECT *, COALESCE(epoch_s - ps <= 120 AND {_hav('plat', 'plon', 'lat', 'lon', R_NM)} / ((epoch_s - ps) / 3600.0) <= 60.0, false) AS ok
+    FROM leg0),
+sec AS (SELECT mmsi, epoch_s AS s, lat, lon FROM leg UNION ALL
+    SELECT mmsi, s, plat + (lat - plat) * (s - ps) / (epoch_s - ps), plon + {_wrap('lon - plon')} * (s - ps) / (epoch_s - ps)
+    FROM (SELECT *, unnest(range(ps + 1, epoch_s)) AS s FROM leg WHERE ok)),
+met AS (SELECT a.mmsi AS mmsi_a, b.mmsi AS mmsi_b, a.s AS meet_s, a.lat AS lat_a, a.lon AS lon_a, b.lat AS lat_b, b.lon AS lon_b,
+    {_hav('a.lat', 'a.lon', 'b.lat', 'b.lon', R_M)} AS dist_m FROM sec a JOIN sec b ON a.s = b.s AND a.mmsi < b.mmsi)
+SELECT mmsi_a, mmsi_b, meet_s, lat_a, {_wrap('lon_a')} AS lon_a, lat_b, {_wrap('lon_b')} AS lon_b, dist_m
+FROM (SELECT *, row_number() OVER (PARTITION BY mmsi_a, mmsi_b ORDER BY dist_m, meet_s) AS rn FROM met WHERE dist_m <= 100.0) WHERE rn = 1"""
+
+_COURSE_TYPED = TYPED.replace("source_file\n", f"source_file, {_num('cog')} AS cog\n")
+_COURSE_CLEANED = _RAW_CLEANED.replace(TYPED, _COURSE_TYPED).replace(PING_COLS, f"{PING_COLS}, cog")
+_EAST, _NORTH = "{0}.sog / 3600 * sin(radians({0}.cog))", "{0}.sog / 3600 * cos(radians({0}.cog))"
+COLLISION_COURSE_ALERTS = f"""WITH {_COURSE_CLEANED}, {DOWN}, {encounters_cte(SYM)}, {closest_cte()},
+known AS (SELECT *, CAST(floor(epoch_s / 60.0) AS BIGINT) AS minute FROM cleaned
+    WHERE cog >= 0 AND cog < 360 AND NOT isnan(cog) AND NOT isnan(sog) AND sog < 102.3),
+one AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY mmsi, minute ORDER BY {ORDER}, cog) AS rn FROM known) WHERE rn = 1),
+rel AS (SELECT a.mmsi AS mmsi_a, b.mmsi AS mmsi_b, a.minute,
+    (b.lon - a.lon) * 60 * cos(radians((a.lat + b.lat) / 2)) + {_EAST.format('b')} * ((a.minute + 1) * 60 - b.epoch_s)
+      - {_EAST.format('a')} * ((a.minute + 1) * 60 - a.epoch_s) AS x,
+    (b.lat - a.lat) * 60 + {_NORTH.format('b')} * ((a.minute + 1) * 60 - b.epoch_s) - {_NORTH.format('a')} * ((a.minute + 1) * 60 - a.epoch_s) AS y,
+    {_EAST.format('b')} - {_EAST.format('a')} AS vx, {_NORTH.format('b')} - {_NORTH.format('a')} AS vy
+  FROM one a JOIN one b ON a.minute = b.minute AND a.mmsi < b.mmsi),
+least_t AS (SELECT *, CASE WHEN vx * vx + vy * vy > 0 THEN greatest(0.0, least(600.0, -(x * vx + y * vy) / (vx * vx + vy * vy))) ELSE 0.0 END AS t FROM rel),
+alert AS (SELECT mmsi_a, mmsi_b, count(*) AS alerts, min(minute) * 60 AS first_s FROM least_t
+    WHERE sqrt(pow(x + vx * t, 2) + pow(y + vy * t, 2)) * 1852.0 <= 100.0 GROUP BY ALL)
+SELECT a.*, greatest(c.ts_a, c.ts_b) AS met_s FROM alert a LEFT JOIN closest c ON a.mmsi_a = c.mmsi_a AND a.mmsi_b = c.mmsi_b"""
+
+HIDDEN_COLLISIONS = f"""WITH {_RAW_CLEANED}, {DOWN}, {encounters_cte(SYM)}, {closest_cte()},
+moved AS (SELECT mmsi, max(epoch_s) AS last_s FROM cleaned WHERE sog > 0 GROUP BY mmsi),
+judged AS (SELECT e.*, NOT (COALESCE(a.last_s > greatest(ts_a, ts_b), false) AND COALESCE(b.last_s > greatest(ts_a, ts_b), false)) AS bad
+    FROM enc e LEFT JOIN moved a ON a.mmsi = e.mmsi_a LEFT JOIN moved b ON b.mmsi = e.mmsi_b),
+worst AS (SELECT *, row_number() OVER w AS rn, count(*) OVER (PARTITION BY mmsi_a, mmsi_b) AS encounters FROM judged WHERE bad
+    WINDOW w AS (PARTITION BY mmsi_a, mmsi_b ORDER BY dist_m, ts_a, ts_b))
+SELECT w.mmsi_a, w.mmsi_b, w.ts_a, w.lat_a, w.lon_a, w.ts_b, w.lat_b, w.lon_b, w.dist_m, w.encounters, c.dist_m AS cleared_dist_m
+FROM worst w JOIN closest c ON w.mmsi_a = c.mmsi_a AND w.mmsi_b = c.mmsi_b
+JOIN judged j ON j.mmsi_a = c.mmsi_a AND j.mmsi_b = c.mmsi_b AND j.ts_a = c.ts_a AND j.ts_b = c.ts_b WHERE w.rn = 1 AND NOT j.bad"""
+
+
+def _heard(rules: tuple[str, ...]) -> str:
+    kept = " AND ".join(f"COALESCE({RULE_SQL[r]}, false)" for r in rules)
+    return (f"heard AS (WITH {TYPED}, h AS (SELECT {PING_COLS} FROM typed WHERE {kept}), {segments_cte('h')} "
+            f"SELECT {PING_COLS} FROM seg WHERE NOT COALESCE({_JUMP}, false))")
+
+
+COLLISION_OUTCOMES = f"""WITH ev AS ({SUSPECTED_COLLISIONS}), {_heard(('time', 'position', 'mmsi'))},
+party AS (SELECT mmsi_a, mmsi_b, 'A' AS side, mmsi_a AS mmsi, greatest(ts_a, ts_b) AS t FROM ev UNION ALL
+    SELECT mmsi_a, mmsi_b, 'B', mmsi_b, greatest(ts_a, ts_b) FROM ev),
+later AS (SELECT p.*, h.lat, h.lon, row_number() OVER (PARTITION BY p.mmsi_a, p.mmsi_b, p.side
+    ORDER BY h.epoch_s DESC, h.lat DESC, h.lon DESC, h.sog DESC NULLS FIRST, h.name DESC NULLS FIRST) AS rn
+  FROM party p JOIN heard h ON h.mmsi = p.mmsi AND h.epoch_s > p.t),
+total AS (SELECT mmsi_a, mmsi_b, side, count(*) AS n, max(lat) - min(lat) AS dlat, max(lon) - min(lon) AS dlon,
+    max({_hav('lat', 'lon', '55.225', '14.245', R_NM)}) FILTER (WHERE rn = 1) AS away FROM later GROUP BY ALL)
+SELECT p.mmsi_a, p.mmsi_b, p.side, p.mmsi, CASE WHEN n IS NULL THEN 'silent' WHEN away > 50.0 THEN 'left'
+    WHEN dlat < 0.005 AND dlon < 0.005 THEN 'stayed' ELSE 'moved' END AS outcome, COALESCE(n, 0) AS pings_after,
+  (SELECT max(epoch_s) FROM heard) - (SELECT max(epoch_s) FROM heard h WHERE h.mmsi = p.mmsi) AS silent_s
+FROM party p LEFT JOIN total t ON t.mmsi_a = p.mmsi_a AND t.mmsi_b = p.mmsi_b AND t.side = p.side"""
+
+COLLISION_SCENE = f"""WITH ev AS ({SUSPECTED_COLLISIONS}), {_heard(('time', 'position', 'mmsi', 'transponder'))},
+one AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY mmsi, epoch_s ORDER BY {ORDER}) AS rn FROM heard) WHERE rn = 1),
+e AS (SELECT mmsi_a, mmsi_b, greatest(ts_a, ts_b) AS t, (lat_a + lat_b) / 2 AS mid_lat, (lon_a + lon_b) / 2 AS mid_lon FROM ev),
+near AS (SELECT e.*, o.mmsi, max(o.epoch_s) FILTER (WHERE o.epoch_s <= t) AS before_s, min(o.epoch_s) FILTER (WHERE o.epoch_s > t) AS after_s
+    FROM e JOIN one o ON o.epoch_s BETWEEN t - 600 AND t + 600 GROUP BY ALL),
+placed AS (SELECT n.*, CASE WHEN b.lat IS NULL THEN a.lat WHEN a.lat IS NULL THEN b.lat
+      ELSE b.lat + (a.lat - b.lat) * ((t - before_s) / (after_s - before_s)) END AS lat,
+    {_wrap('CASE WHEN b.lat IS NULL THEN a.lon WHEN a.lat IS NULL THEN b.lon ELSE b.lon + '
+           + _wrap('a.lon - b.lon') + ' * ((t - before_s) / (after_s - before_s)) END')} AS lon
+  FROM near n LEFT JOIN one b ON b.mmsi = n.mmsi AND b.epoch_s = before_s LEFT JOIN one a ON a.mmsi = n.mmsi AND a.epoch_s = after_s)
+SELECT mmsi_a, mmsi_b, mmsi, lat, lon, {_hav('lat', 'lon', 'mid_lat', 'mid_lon', R_M)} AS dist_m, before_s, after_s FROM placed"""
+
+_WITH_MONTH = CLEANED.replace(PINGS, f"{TYPED}, pings AS (SELECT {PING_COLS} FROM ais_pings UNION ALL SELECT {PING_COLS} FROM typed WHERE {ALL_RULES})")
+MONTHLY_COLLISION_UPDATE = f"""WITH old AS ({STAGED_SUSPECTED_COLLISIONS}), upd AS (
+  WITH {_WITH_MONTH}, {DOWN}, {encounters_cte(SYM)}, {closest_cte()}, {MOVERS}, {SUSPECTED} SELECT * FROM suspected)
+SELECT COALESCE(u.mmsi_a, o.mmsi_a) AS mmsi_a, COALESCE(u.mmsi_b, o.mmsi_b) AS mmsi_b,
+  CASE WHEN o.mmsi_a IS NULL THEN 'new' WHEN u.mmsi_a IS NULL THEN 'cleared' WHEN o.ts_a = u.ts_a AND o.ts_b = u.ts_b THEN 'kept'
+    ELSE 'replaced' END AS change,
+  COALESCE(u.ts_a, o.ts_a) AS ts_a, COALESCE(u.ts_b, o.ts_b) AS ts_b, COALESCE(u.dist_m, o.dist_m) AS dist_m
+FROM old o FULL JOIN upd u ON o.mmsi_a = u.mmsi_a AND o.mmsi_b = u.mmsi_b"""

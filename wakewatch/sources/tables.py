@@ -80,6 +80,12 @@ def read_pings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "ais_pings").select(*PING_COLUMNS)
 
 
+def read_all_pings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged pings of the study area and of far waters in one table."""
+    far = read_table(spark, tables_dir, "world_pings").select(*PING_COLUMNS)
+    return read_pings(spark, tables_dir).unionByName(far)
+
+
 def read_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Members of a position archive as raw bytes, one row per member."""
     return read_table(spark, tables_dir, "ais_files").select(*ARCHIVE_SCHEMA.names)
