@@ -424,3 +424,26 @@ SELECT COALESCE(u.mmsi_a, o.mmsi_a) AS mmsi_a, COALESCE(u.mmsi_b, o.mmsi_b) AS m
     ELSE 'replaced' END AS change,
   COALESCE(u.ts_a, o.ts_a) AS ts_a, COALESCE(u.ts_b, o.ts_b) AS ts_b, COALESCE(u.dist_m, o.dist_m) AS dist_m
 FROM old o FULL JOIN upd u ON o.mmsi_a = u.mmsi_a AND o.mmsi_b = u.mmsi_b"""
+
+REPAIRED_HISTORY = f"SELECT DISTINCT {PING_COLS} FROM ais_pings"
+
+
+def _usual(column: str, value: str) -> str:
+    return (f"{column} AS (SELECT mmsi, v FROM (SELECT mmsi, v, row_number() OVER (PARTITION BY mmsi ORDER BY count(*) DESC, v) AS rn "
+            f"FROM (SELECT mmsi, {value} AS v FROM ships) WHERE v IS NOT NULL GROUP BY mmsi, v) WHERE rn = 1)")
+
+
+def _plain(c: str) -> str:
+    text = f"rtrim(ltrim({c}, ' '), ' @')"
+    return f"CASE WHEN lower({text}) NOT IN ('', 'unknown', 'undefined') THEN {text} END"
+
+
+def _size(c: str) -> str:
+    return f"CASE WHEN NOT isnan({_num(c)}) AND NOT isinf({_num(c)}) AND {_num(c)} > 0 THEN {_num(c)} END"
+
+
+_REGISTER = {**{c: _plain(c) for c in ("name", "callsign", "imo", "ship_type")}, "length_m": _size("length"), "width_m": _size("width")}
+VESSEL_REGISTER = f"""WITH ships AS (SELECT * FROM ais_raw WHERE {RULE_SQL['mmsi']} AND {RULE_SQL['transponder']}),
+{', '.join(_usual(f'u_{c}', v) for c, v in _REGISTER.items())}
+SELECT i.mmsi, {', '.join(f'u_{c}.v AS {c}' for c in _REGISTER)} FROM (SELECT DISTINCT mmsi FROM ships) i
+{' '.join(f'LEFT JOIN u_{c} ON u_{c}.mmsi = i.mmsi' for c in _REGISTER)}"""

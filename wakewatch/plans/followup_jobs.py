@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakewatch.config import DEFAULT, Config
 from wakewatch.functions.parsing import parse_double
-from wakewatch.operators import aftermath, courses, meetings, updates
+from wakewatch.operators import aftermath, courses, groups, lines, meetings, register, updates
 from wakewatch.operators import encounters as enc
 from wakewatch.operators import events as ev
 from wakewatch.operators import ingest as ing
@@ -14,6 +14,7 @@ from wakewatch.operators import tracks as tr
 from wakewatch.plans.collision_jobs import run_collision_job
 from wakewatch.plans.pipeline import clean, detect
 from wakewatch.sources.staging import stage, write_table
+from wakewatch.sources.versions import publish, read_current
 from wakewatch.sources.tables import PING_COLUMNS, PING_SCHEMA, read_all_pings, read_pings, read_raw
 from wakewatch.workspace import join, materialize, run_folder
 
@@ -75,3 +76,38 @@ def monthly_collision_update(spark: SparkSession, tables_dir: str, config: Confi
     write_table(month, history, "append")
     suspected = stage(after.suspected(), join(folder, "suspected_collisions"))
     return updates.changes(before.suspected(), suspected)
+
+
+def encounter_groups(spark: SparkSession, tables_dir: str, config: Config = DEFAULT) -> DataFrame:
+    """Groups of vessels in close quarters at one time, with the suspected collisions among them."""
+    cleaned = materialize(clean(read_all_pings(spark, tables_dir), config))
+    close = materialize(enc.close_encounters(materialize(tr.downsample(cleaned, config=config)), config=config))
+    return groups.encounter_groups(close, ev.suspected_collisions(materialize(enc.closest_approach(close)), cleaned))
+
+
+def simplified_tracks(spark: SparkSession, tables_dir: str, config: Config = DEFAULT) -> DataFrame:
+    """Each vessel's daily track with as few pings as its shape needs."""
+    return lines.simplified_tracks(clean(read_pings(spark, tables_dir), config), config)
+
+
+def vessel_register(spark: SparkSession, tables_dir: str, config: Config = DEFAULT) -> DataFrame:
+    """Name, call sign, IMO number, type and size of each vessel id."""
+    return register.vessel_register(read_raw(spark, tables_dir), config)
+
+
+def without_repeats(history: DataFrame) -> DataFrame:
+    """Each distinct row once, stored by vessel and time. Ranges split a busy vessel over
+    several files, and the adaptive planner merges small ones."""
+    return history.distinct().repartitionByRange("mmsi", "epoch_s").sortWithinPartitions("mmsi", "epoch_s", "lat", "lon")
+
+
+def repaired_history(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """The staged history after repair: repeats of a restarted ingest removed, small files merged.
+
+    ``table`` is the folder of a versioned table to repair. Without it, the given pings become
+    the first version of a table of their own.
+    """
+    if table is None:
+        table = join(run_folder(spark, "repaired_history"), "pings")
+        publish(read_pings(spark, tables_dir), table)
+    return publish(without_repeats(read_current(spark, table)), table)
