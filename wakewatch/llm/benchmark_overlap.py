@@ -16,16 +16,16 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakewatch.llm.word_hashes import hash_words, text_bytes, word_spans
+from wakewatch.llm.word_hashes import by_bytes, hash_words, text_bytes, word_spans
+from wakewatch.llm.worker_memory import release
 from wakewatch.workspace import materialize
 
 WINDOW = 10
 BLOCK_WORDS = 100_000
-BYTES_AT_ONCE = 8_000_000
+BYTES_AT_ONCE = 2_000_000
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
@@ -140,22 +140,13 @@ def _words(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     return hash_words(data, starts, ends), starts, ends, np.searchsorted(starts, offsets), offsets
 
 
-def _by_bytes(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Slices of a few megabytes of text; a longer text is a slice of its own."""
-    sizes = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False))
-    at = 0
-    while at < len(batch):
-        to = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + BYTES_AT_ONCE, "right")))
-        yield batch.slice(at, to - at)
-        at = to
-
-
 SPANS = pa.list_(pa.struct([("word", pa.int32()), ("word_stop", pa.int32()), ("start", pa.int32()), ("stop", pa.int32())]))
 
 
 def _matches(batches: Iterator[pa.RecordBatch], automaton: ItemAutomaton, block: int) -> Iterator[pa.RecordBatch]:
+    release()
     for batch in batches:
-        for part in _by_bytes(batch):
+        for part in by_bytes(batch, BYTES_AT_ONCE):
             hashes, starts, ends, heads, offsets = _words(part["text"])
             spans, marks = [], []
             for i, (a, b) in enumerate(zip(heads[:-1].tolist(), heads[1:].tolist(), strict=True)):

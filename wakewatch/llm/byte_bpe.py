@@ -18,6 +18,7 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -27,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakewatch.llm.chunk_cache import ChunkCache, in_groups
+from wakewatch.llm.worker_memory import keep
 
 #: How text is split before encoding; merges never cross the pieces.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
@@ -49,11 +51,13 @@ class ByteBpe:
         self._pieces = regex.compile(pattern).findall
         self.tokens = [b""] * (max(ranks.values()) + 1)
         self._by_text: dict[str, int] = {}
-        self._matches = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        self._matches = ahocorasick.Automaton()
         for token, rank in ranks.items():
             self.tokens[rank] = token
             self._by_text[token.decode("latin-1")] = rank
-            self._matches.add_word(token.decode("latin-1"))
+            self._matches.add_word(token.decode("latin-1"), rank)
+        self._matches.make_automaton()
+        self._longest = max(map(len, self.tokens))
         self.decimal = [str(i) for i in range(len(self.tokens))]
         self._halves: dict[int, tuple[int, int]] = {}
         self._fits: dict[tuple[int, int], bool] = {}
@@ -99,11 +103,26 @@ class ByteBpe:
         whole = self._ranks.get(piece)
         if whole is not None:
             return [whole]
-        text, length, fits = piece.decode("latin-1"), len(piece), self._fits
+        text, fits = piece.decode("latin-1"), self._fits
+        # Mostly, the longest tokens from the left stand beside each other.
+        out = [rank for _, rank in self._matches.iter_long(text)]
+        for i, pair in enumerate(zip(out, out[1:]), 1):
+            fit = fits.get(pair)
+            if not (self._stand_together(*pair) if fit is None else fit):
+                return self._search(text, out[:i], len(self.tokens[pair[1]]) - 1)
+        return out
+
+    def _search(self, text: str, out: list[int], untried_length: int) -> list[int]:
+        """The ids of a piece that begins with the tokens of ``out``, unless some are taken back.
+
+        After them, a token of at most ``untried_length`` bytes is tried.
+        """
+        length, longest = len(text), self._longest
         rank_of, reach = self._by_text.get, self._matches.longest_prefix
-        out: list[int] = []
         dead: set[int] = set()  # positions from which no way leads to the end
-        starts, untried = [0], [reach(text)]  # for each token taken and the next: the longest length to try
+        # For each token taken and the next one: where it starts, and the longest length not tried.
+        sizes = [len(self.tokens[r]) for r in out]
+        starts, untried = [0, *accumulate(sizes)], [*[n - 1 for n in sizes], untried_length]
         while starts[-1] < length:
             at, size, last = starts[-1], untried[-1], out[-1] if out else None
             while size:
@@ -112,13 +131,14 @@ class ByteBpe:
                 if rank is None or at + size + 1 in dead:
                     continue
                 if last is not None:
-                    fit = fits.get((last, rank))
+                    fit = self._fits.get((last, rank))
                     if not (self._stand_together(last, rank) if fit is None else fit):
                         continue
                 untried[-1] = size
                 out.append(rank)
-                starts.append(at + size + 1)
-                untried.append(reach(text[at + size + 1:]))
+                at += size + 1
+                starts.append(at)
+                untried.append(reach(text[at:at + longest]))
                 break
             else:
                 dead.add(at)
@@ -128,10 +148,11 @@ class ByteBpe:
         return out
 
     def _chunk(self, chunk: str) -> bytes:
-        ids = array("I")
-        for piece in self._pieces(chunk):
-            ids.extend(self.encode_piece(piece.encode()))
-        return ids.tobytes()
+        pieces = self._pieces(chunk)
+        if len(pieces) == 1:
+            return array("I", self.encode_piece(chunk.encode())).tobytes()
+        known = self._cache.known.get  # a word may be known without the mark or line break behind it
+        return b"".join([known(p) or array("I", self.encode_piece(p.encode())).tobytes() for p in pieces])
 
     def encode_batch(self, texts: list[str]) -> list[memoryview]:
         """The ids of each text, as a view of unsigned 32-bit integers.
@@ -152,17 +173,6 @@ class ByteBpe:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
-_loaded: dict[str, ByteBpe] = {}
-
-
-def load(name: str, ranks: bytes) -> ByteBpe:
-    """The encoder for a rank file's content, built once in each Python process."""
-    if name not in _loaded:
-        _loaded.clear()
-        _loaded[name] = ByteBpe(parse_ranks(ranks.splitlines()))
-    return _loaded[name]
-
-
 def _encode_with(documents: DataFrame, ranks_path: str, columns: Callable[[ByteBpe, list[str]], list[pa.Array]], schema: str) -> DataFrame:
     """Encodes every whole text in groups; ``columns`` gives what to return of a group.
 
@@ -174,7 +184,7 @@ def _encode_with(documents: DataFrame, ranks_path: str, columns: Callable[[ByteB
     names = ["doc_id", *[c.split()[0] for c in schema.split(", ")]]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = load(name, ranks.value)
+        bpe = keep(name, lambda: ByteBpe(parse_ranks(ranks.value.splitlines())))
         for batch in batches:
             at = 0
             for texts in in_groups(x.as_py() for x in batch["text"]):

@@ -22,12 +22,12 @@ class ChunkCache:
 
     def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], max_entries: int = MAX_ENTRIES):
         self._encode = encode
-        self._known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}
         self._max = max_entries
 
     def join(self, texts: list[list[str]]) -> list[bytes]:
         """For each list of chunks, the ids of all of them in order."""
-        known = self._known
+        known = self.known
         unseen = list({c for chunks in texts for c in chunks if c not in known})
         extra: dict[str, bytes] = {}
         for chunk, ids in zip(unseen, self._encode(unseen) if unseen else (), strict=True):

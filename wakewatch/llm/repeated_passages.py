@@ -1,10 +1,11 @@
 """Finds passages that several documents share, and cuts the repeats.
 
-Every run of ``min_words`` words could start a repeat, but only some runs are kept: a gear
-hash rolls over the last 16 bytes, and a run is kept if the hash at its end is the
-smallest of ``PLACES`` neighbouring places. Text inserted or deleted elsewhere therefore
-leaves the choice within a passage as it is. A run whose digest also occurs in a document
-with a smaller id is a repeat, word for word, and repeats that overlap make up a passage.
+Texts are cut into chunks by their content: a gear hash rolls over the last 16 bytes, and a
+chunk ends at each word where the hash is the smallest of ``PLACES`` neighbouring places.
+Chunks differ in length, and text inserted or deleted elsewhere leaves those of a passage as
+they are. A chunk is taken together with those after it until there are ``min_words`` words.
+If the digest of these words also occurs in a document with a smaller id, they are a repeat,
+word for word and in a row, and repeats that overlap make up a passage.
 """
 
 from __future__ import annotations
@@ -16,13 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wakewatch.llm.word_hashes import BLOCK, MULTIPLIER, hash_words, lower, mix, text_bytes, word_spans
+from wakewatch.llm.word_hashes import BLOCK, MULTIPLIER, by_bytes, hash_words, lower, mix, text_bytes, word_spans
+from wakewatch.llm.worker_memory import release
 from wakewatch.workspace import materialize
 
 WINDOW = 16
-PLACES = 9
+PLACES = 7
 MIN_WORDS = 12
-TEXTS_AT_ONCE = 512
+BYTES_AT_ONCE = 1_000_000
 MAX_BROADCAST_ROWS = 100_000
 _GEAR = np.random.default_rng(3).integers(0, 1 << 32, 256, np.uint32)
 
@@ -51,41 +53,58 @@ def word_end_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> n
     return gear_hashes(plain[inside], np.cumsum(inside)[ends - 1])
 
 
-def runs(texts: pa.StringArray, n_words: int) -> dict[str, np.ndarray]:
-    """The kept runs of ``n_words`` words: the text's number, the run's first word, where it
-    starts and stops (in characters; it reaches to the next word) and its digest."""
-    data, offsets = text_bytes(texts)
-    starts, ends = word_spans(data, offsets)
-    if len(starts) < n_words:
-        return {c: np.zeros(0, np.int64) for c in ("text", "word", "start", "stop", "digest")}
-    text = np.searchsorted(offsets, starts, "right") - 1
-    head = np.searchsorted(starts, offsets)
+def chunk_ends(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, head: np.ndarray) -> np.ndarray:
+    """The words (by number) that begin a chunk, and the number of words at the end.
+
+    ``head`` says where each text's words begin; a text begins and ends a chunk.
+    """
     place = np.arange(len(starts))
     # Each place's hash, then its number, so that the smallest tells where it is.
     ranked = word_end_hashes(data, starts, ends).astype(np.uint64) << np.uint64(32) | place.astype(np.uint64)
-    ranked[place - head[text] < n_words - 1] = np.iinfo(np.uint64).max
-    padded = np.concatenate([ranked, np.full(PLACES - 1, np.iinfo(np.uint64).max)])
+    text = np.searchsorted(head, place, "right") - 1
+    none = np.iinfo(np.uint64).max
+    ranked[place - head[text] < PLACES - 1] = none  # the hash still covers the text before
+    padded = np.concatenate([ranked, np.full(PLACES - 1, none)])
     least = padded[:len(ranked)].copy()
     for k in range(1, PLACES):
         np.minimum(least, padded[k:k + len(ranked)], out=least)
-    last = np.unique(least[least != np.iinfo(np.uint64).max] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    first = last - n_words + 1
+    cuts = np.unique(least[least != none] & np.uint64(0xFFFFFFFF)).astype(np.int64) + 1
+    return np.union1d(head, cuts)
+
+
+def runs(texts: pa.StringArray, n_words: int) -> dict[str, np.ndarray]:
+    """From every chunk on, the chunks that make up ``n_words`` words: the text's number, the
+    first word and the one after the last, where they start and stop (in characters, up to
+    the next word) and their digest."""
+    data, offsets = text_bytes(texts)
+    starts, ends = word_spans(data, offsets)
+    if len(starts) < n_words:
+        return {c: np.zeros(0, np.int64) for c in ("text", "word", "word_stop", "start", "stop", "digest")}
+    head = np.searchsorted(starts, offsets)
+    begin = chunk_ends(data, starts, ends, head)
+    text = np.searchsorted(head, begin, "right") - 1
+    to = np.searchsorted(begin, begin + n_words)
+    last = np.append(head, len(starts))[text + 1]
+    stop = np.append(begin, len(starts) + 1)[to]
+    keep = stop <= last
+    begin, stop, text = begin[keep], stop[keep], text[keep]
+
     hashes = hash_words(data, starts, ends)
-    digest = np.zeros(len(last), np.uint64)
-    for k in range(n_words):
-        digest = digest * MULTIPLIER + hashes[first + k]
+    digest = (stop - begin).astype(np.uint64)
+    for k in range(int((stop - begin).max(initial=0))):
+        more = np.flatnonzero(begin + k < stop)
+        digest[more] = digest[more] * MULTIPLIER + hashes[begin[more] + k]
     characters = np.concatenate([np.zeros(1, np.int64), np.cumsum((data & 0xC0) != 0x80)])
-    owner = text[last]
-    stop = np.minimum(np.append(starts, len(data))[last + 1], offsets[owner + 1])
-    before = characters[offsets[owner]]
-    return {"text": owner, "word": first - head[owner], "start": characters[starts[first]] - before, "stop": characters[stop] - before,
-            "digest": mix(digest).view(np.int64)}
+    end = np.minimum(np.append(starts, len(data))[stop], offsets[text + 1])
+    before = characters[offsets[text]]
+    return {"text": text, "word": begin - head[text], "word_stop": stop - head[text], "start": characters[starts[begin]] - before,
+            "stop": characters[end] - before, "digest": mix(digest).view(np.int64)}
 
 
 def _run_rows(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[pa.RecordBatch]:
+    release()
     for batch in batches:
-        for at in range(0, len(batch), TEXTS_AT_ONCE):
-            part = batch.slice(at, TEXTS_AT_ONCE)
+        for part in by_bytes(batch, BYTES_AT_ONCE):
             found = runs(part["text"], n_words)
             owner = pa.array(found.pop("text"))
             yield pa.RecordBatch.from_arrays(
@@ -98,22 +117,23 @@ def passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     Returns ``doc_id``, ``text_hash`` (of the text it is in), ``start`` and ``n_chars`` (in
     characters), ``n_words`` and ``first_doc_id``, the smallest id that has part of it. A
-    passage consists of runs of ``min_words`` words that overlap or adjoin, each of which one
-    earlier document has in a row. Repeats of ``min_words + PLACES - 1`` words and more are always found,
-    shorter ones by chance; up to ``PLACES - 1`` words at either end of a repeat may be left
-    out. White space and the case of A-Z make no difference. Rows with the same ``doc_id``
+    passage consists of runs of chunks that overlap or adjoin, each of which one earlier
+    document has in a row. Repeats of about 30 words and more are found,
+    shorter ones if their chunks happen to fit; some words at either end of a
+    repeat may be left out. White space and the case of A-Z make no difference. Rows with the same ``doc_id``
     count as one document. Rows with a null text or id have no passages, and other columns
     are not read.
     """
     texts = documents.where("doc_id is not null and text is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
-    rows = texts.mapInArrow(lambda batches: _run_rows(batches, min_words), "doc_id long, text_hash long, word int, start int, stop int, digest long")
+    rows = texts.mapInArrow(lambda batches: _run_rows(batches, min_words), "doc_id long, text_hash long, word int, word_stop int, start int, stop int, digest long")
     shared = rows.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     repeats = rows.join(shared.select("digest", "first"), "digest").where("doc_id > first").drop("digest").distinct()
-    order = Window.partitionBy("doc_id", "text_hash").orderBy("word")
-    begins = F.coalesce(F.col("word") - F.lag("word").over(order) > min_words, F.lit(True)).cast("int")
+    order = Window.partitionBy("doc_id", "text_hash").orderBy("word", "word_stop")
+    covered = F.max("word_stop").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.col("word") > covered, F.lit(True)).cast("int")
     return repeats.withColumn("begins", begins).withColumn("passage", F.sum("begins").over(order)).groupBy("doc_id", "text_hash", "passage").agg(
-        F.min("start").alias("start"), F.max("stop").alias("stop"), (F.max("word") - F.min("word") + min_words).alias("n_words"), F.min("first").alias("first_doc_id")
+        F.min("start").alias("start"), F.max("stop").alias("stop"), (F.max("word_stop") - F.min("word")).alias("n_words"), F.min("first").alias("first_doc_id")
     ).select("doc_id", "text_hash", "start", (F.col("stop") - F.col("start")).alias("n_chars"), "n_words", "first_doc_id")
 
 

@@ -27,8 +27,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wakewatch.llm.components import components
-from wakewatch.llm.word_hashes import MULTIPLIER, mix, words
+from wakewatch.llm.word_hashes import MULTIPLIER, by_bytes, mix, words
+from wakewatch.llm.worker_memory import release
+from wakewatch.operators.components import components
 from wakewatch.workspace import materialize
 
 WORDS = 5
@@ -38,7 +39,7 @@ GROUPS = 128
 LEAF = 64
 PART = 4096
 MAX_BROADCAST_IDS = 1_000_000
-TEXTS_AT_ONCE = 256
+BYTES_AT_ONCE = 1_000_000
 _HASHES = np.random.default_rng(11).integers(1, 1 << 32, (BANDS * ROWS, 2), np.uint32) | np.uint32(1)
 
 
@@ -77,9 +78,9 @@ def sketch(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    release()
     for batch in batches:
-        for at in range(0, len(batch), TEXTS_AT_ONCE):
-            part = batch.slice(at, TEXTS_AT_ONCE)
+        for part in by_bytes(batch, BYTES_AT_ONCE):
             sets = list(shingle_sets(part["text"]))
             full = [s for s in sets if len(s)]
             bands = iter(sketch(full).view(np.int64)) if full else iter(())
@@ -91,9 +92,9 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    release()
     for batch in batches:
-        for at in range(0, len(batch), TEXTS_AT_ONCE):
-            part = batch.slice(at, TEXTS_AT_ONCE)
+        for part in by_bytes(batch, BYTES_AT_ONCE):
             yield pa.RecordBatch.from_arrays(
                 [part["doc_id"], pa.array([s.tobytes() for s in shingle_sets(part["text"])], pa.binary())], names=["id", "shingles"])
 

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from wakewatch.llm.chunk_cache import ChunkCache, in_groups
+from wakewatch.llm.worker_memory import keep
 from wakewatch.workspace import materialize, run_folder
 
 SEQUENCE = 2048
@@ -68,17 +69,10 @@ class WordEncoder:
         return [np.frombuffer(x, self.dtype) for x in joined]
 
 
-_encoders: dict[int, WordEncoder] = {}
-
-
 def _encoder(vocabulary: str) -> WordEncoder:
     """One encoder for each vocabulary in a Python process."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    key = hash(vocabulary)
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = WordEncoder(vocabulary)
-    return _encoders[key]
+    return keep(hash(vocabulary), lambda: WordEncoder(vocabulary))
 
 
 def open_store(uri: str) -> tuple[fs.FileSystem, str]:

@@ -6,9 +6,11 @@ Words are runs of bytes other than ASCII white space, with A-Z in lower case.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BLOCK = 1 << 20
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -50,6 +52,16 @@ def text_bytes(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def by_bytes(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
+    """Slices with about ``size`` bytes of ``text`` each; a longer text is a slice of its own."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    at = 0
+    while at < len(batch):
+        to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + size, "right")))
+        yield batch.slice(at, to - at)
+        at = to
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray = _WORD) -> tuple[np.ndarray, np.ndarray]:
     """Where each word starts and ends; words end with their text. ``letters`` says of each
     byte whether words may hold it."""
