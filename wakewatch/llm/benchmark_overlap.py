@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakewatch.llm.word_hashes import by_bytes, hash_words, text_bytes, word_spans
-from wakewatch.llm.worker_memory import release
+from wakewatch.llm.worker_memory import tidy
 from wakewatch.workspace import materialize
 
 WINDOW = 10
@@ -143,8 +143,8 @@ def _words(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
 SPANS = pa.list_(pa.struct([("word", pa.int32()), ("word_stop", pa.int32()), ("start", pa.int32()), ("stop", pa.int32())]))
 
 
+@tidy
 def _matches(batches: Iterator[pa.RecordBatch], automaton: ItemAutomaton, block: int) -> Iterator[pa.RecordBatch]:
-    release()
     for batch in batches:
         for part in by_bytes(batch, BYTES_AT_ONCE):
             hashes, starts, ends, heads, offsets = _words(part["text"])

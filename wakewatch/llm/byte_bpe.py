@@ -28,13 +28,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakewatch.llm.chunk_cache import ChunkCache, in_groups
-from wakewatch.llm.worker_memory import keep
+from wakewatch.llm.worker_memory import give_back, keep
 
 #: How text is split before encoding; merges never cross the pieces.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 #: What an encoder remembers; its Python process may live on beside other work.
 MAX_PAIRS, MAX_CHUNKS = 100_000, 150_000
+CHARS_AT_ONCE = 2_000_000
 TWO_SPACES = re.compile(r"\s\s")
 
 
@@ -187,9 +188,10 @@ def _encode_with(documents: DataFrame, ranks_path: str, columns: Callable[[ByteB
         bpe = keep(name, lambda: ByteBpe(parse_ranks(ranks.value.splitlines())))
         for batch in batches:
             at = 0
-            for texts in in_groups(x.as_py() for x in batch["text"]):
+            for texts in in_groups((x.as_py() for x in batch["text"]), CHARS_AT_ONCE):
                 yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(at, len(texts)), *columns(bpe, texts)], names=names)
                 at += len(texts)
+        give_back()
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     return texts.mapInArrow(encode, f"doc_id long, {schema}")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wakewatch.llm.word_hashes import BLOCK, MULTIPLIER, by_bytes, hash_words, lower, mix, text_bytes, word_spans
-from wakewatch.llm.worker_memory import release
+from wakewatch.llm.worker_memory import tidy
 from wakewatch.workspace import materialize
 
 WINDOW = 16
@@ -101,8 +101,8 @@ def runs(texts: pa.StringArray, n_words: int) -> dict[str, np.ndarray]:
             "stop": characters[end] - before, "digest": mix(digest).view(np.int64)}
 
 
+@tidy
 def _run_rows(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[pa.RecordBatch]:
-    release()
     for batch in batches:
         for part in by_bytes(batch, BYTES_AT_ONCE):
             found = runs(part["text"], n_words)

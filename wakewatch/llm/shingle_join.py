@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wakewatch.llm.word_hashes import MULTIPLIER, by_bytes, mix, words
-from wakewatch.llm.worker_memory import release
+from wakewatch.llm.worker_memory import tidy
 from wakewatch.operators.components import components
 from wakewatch.workspace import materialize
 
@@ -77,8 +77,8 @@ def sketch(sets: list[np.ndarray]) -> np.ndarray:
     return mix(out + np.arange(BANDS, dtype=np.uint64))
 
 
+@tidy
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    release()
     for batch in batches:
         for part in by_bytes(batch, BYTES_AT_ONCE):
             sets = list(shingle_sets(part["text"]))
@@ -91,8 +91,8 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["doc_id", "n_shingles", "set_hash", "bands"])
 
 
+@tidy
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    release()
     for batch in batches:
         for part in by_bytes(batch, BYTES_AT_ONCE):
             yield pa.RecordBatch.from_arrays(
@@ -151,6 +151,7 @@ class CountTree:
                     others = others[self.joined[others] != self.joined[a]]
 
 
+@tidy
 def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Joins each neighbourhood; its rows follow each other."""
     def found(ids: list[int], sets: list[np.ndarray], joined: list[int]) -> pa.RecordBatch:

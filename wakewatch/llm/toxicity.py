@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakewatch.llm.word_hashes import hash_words, text_bytes, word_spans
-from wakewatch.llm.worker_memory import release
+from wakewatch.llm.worker_memory import tidy
 
 SLOTS = 1 << 16
 STEM_BYTES = 5
@@ -165,8 +165,8 @@ class ToxicityModel:
         as one column ``row``. A null text counts as empty."""
         shared = documents.sparkSession.sparkContext.broadcast(self.network)
 
+        @tidy
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            release()
             for batch in batches:
                 yield pa.RecordBatch.from_arrays(
                     [batch["row"], pa.array(scores(shared.value, batch["text"]), pa.float64())], names=["row", "score"])
