@@ -66,7 +66,7 @@ def test_meetings_equal_comparing_every_second(spark, lat, lon):
 
 
 def _meet(spark, rows):
-    return meetings.closest_meetings(_pings(spark, rows), ANYWHERE)
+    return meetings.closest_meetings(meetings.legs(_pings(spark, rows), ANYWHERE), ANYWHERE)
 
 
 def test_collision_courses_equal_comparing_all_pairs(spark):

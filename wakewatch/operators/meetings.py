@@ -78,10 +78,10 @@ def swept_cells(moves: DataFrame, limit_m: float, slot_s: int = SLOT_S) -> DataF
         *moves.columns, "slot", "s0", "s1", "lat_lo", "lat_hi", "band", "pmod(turned, n) AS cell")
 
 
-def closest_meetings(cleaned: DataFrame, config: Config = DEFAULT, max_gap_s: int = MAX_GAP_S) -> DataFrame:
-    """Per vessel pair within ``encounter_m`` at some second: the least distance, the first
+def closest_meetings(moves: DataFrame, config: Config = DEFAULT) -> DataFrame:
+    """From the vessels' ``legs``, per vessel pair within ``encounter_m`` at some second: the least distance, the first
     second with it and both positions then. ``mmsi_a`` is the smaller id."""
-    cells = swept_cells(legs(cleaned, config, max_gap_s), config.encounter_m)
+    cells = swept_cells(moves, config.encounter_m)
     a, b = cells.alias("a"), cells.alias("b")
     met = a.join(b, F.expr("""a.slot = b.slot AND a.band = b.band AND a.cell = b.cell AND a.mmsi < b.mmsi AND a.s0 <= b.s1 AND b.s0 <= a.s1
         AND a.lat_lo <= b.lat_hi AND b.lat_lo <= a.lat_hi"""))

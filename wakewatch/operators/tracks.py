@@ -161,9 +161,17 @@ def per_minute_tracks(pings: DataFrame, scope: Sequence[str] = (), config: Confi
     its layout, which may put a busy vessel in one task.
     """
     kept = jump_free(pings, scope, config)
+    return of_moving_vessels(downsample(kept, scope, config), kept, scope, config)
+
+
+def of_moving_vessels(rows: DataFrame, kept: DataFrame, scope: Sequence[str] = (), config: Config = DEFAULT) -> DataFrame:
+    """The rows of vessels that moved, judged by their jump-free pings ``kept``.
+
+    Work by vessel can be done first and stationary vessels left out of its result: a window
+    after this join might build on its layout, which has all of a vessel in one task.
+    """
     keys = _keys(scope)
-    thinned = downsample(kept, scope, config)
-    return thinned.join(moving_vessels(kept, scope, config).select(*keys), on=keys, how="left_semi").select(*thinned.columns)
+    return rows.join(moving_vessels(kept, scope, config).select(*keys), on=keys, how="left_semi").select(*rows.columns)
 
 
 def downsample(pings: DataFrame, scope: Sequence[str] = (), config: Config = DEFAULT) -> DataFrame:

@@ -22,7 +22,10 @@ from wakewatch.workspace import join, materialize, run_folder
 def interpolated_closest_approach(spark: SparkSession, tables_dir: str, config: Config = DEFAULT) -> DataFrame:
     """Per vessel pair within the limit at any second, its closest approach with positions
     interpolated between pings, so that meetings between two reports are found."""
-    return meetings.closest_meetings(clean(read_all_pings(spark, tables_dir), config), config)
+    kept = tr.jump_free(read_all_pings(spark, tables_dir), config=config)
+    # Both sides of the search read the legs: written once.
+    moves = materialize(tr.of_moving_vessels(meetings.legs(kept, config), kept, config=config))
+    return meetings.closest_meetings(moves, config)
 
 
 def collision_course_alerts(spark: SparkSession, tables_dir: str, config: Config = DEFAULT) -> DataFrame:
@@ -87,7 +90,8 @@ def encounter_groups(spark: SparkSession, tables_dir: str, config: Config = DEFA
 
 def simplified_tracks(spark: SparkSession, tables_dir: str, config: Config = DEFAULT) -> DataFrame:
     """Each vessel's daily track with as few pings as its shape needs."""
-    return lines.simplified_tracks(clean(read_pings(spark, tables_dir), config), config)
+    kept = tr.jump_free(read_pings(spark, tables_dir), config=config)
+    return tr.of_moving_vessels(lines.simplified_tracks(kept, config), kept, config=config)
 
 
 def vessel_register(spark: SparkSession, tables_dir: str, config: Config = DEFAULT) -> DataFrame:

@@ -76,7 +76,8 @@ def gridded_pings(spark: SparkSession, tables_dir: str, config: Config = DEFAULT
 
 def vessel_day_tracks(spark: SparkSession, tables_dir: str, config: Config = DEFAULT) -> DataFrame:
     """Per vessel and UTC day of cleaned tracks: pings, time range, distance sailed."""
-    return tr.vessel_day_tracks(tr.clean_tracks(read_pings(spark, tables_dir), config=config), config)
+    kept = tr.jump_free(read_pings(spark, tables_dir), config=config)
+    return tr.of_moving_vessels(tr.vessel_day_tracks(kept, config), kept, config=config)
 
 
 def shared_transponders(spark: SparkSession, tables_dir: str, config: Config = DEFAULT) -> DataFrame:
