@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakewatch.llm.chunk_cache import ChunkCache, in_groups
-from wakewatch.llm.worker_memory import give_back, keep
+from wakewatch.llm.worker_memory import forget, give_back, keep
 
 #: How text is split before encoding; merges never cross the pieces.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
@@ -174,7 +174,8 @@ class ByteBpe:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
-def _encode_with(documents: DataFrame, ranks_path: str, columns: Callable[[ByteBpe, list[str]], list[pa.Array]], schema: str) -> DataFrame:
+def _encode_with(documents: DataFrame, ranks_path: str, columns: Callable[[ByteBpe, list[str]], list[pa.Array]], schema: str,
+                 after_task: Callable[[], None] = give_back) -> DataFrame:
     """Encodes every whole text in groups; ``columns`` gives what to return of a group.
 
     The content of the rank file (under 1 MB for 50,000 tokens) is broadcast.
@@ -191,7 +192,7 @@ def _encode_with(documents: DataFrame, ranks_path: str, columns: Callable[[ByteB
             for texts in in_groups((x.as_py() for x in batch["text"]), CHARS_AT_ONCE):
                 yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(at, len(texts)), *columns(bpe, texts)], names=names)
                 at += len(texts)
-        give_back()
+        after_task()
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     return texts.mapInArrow(encode, f"doc_id long, {schema}")
@@ -209,7 +210,8 @@ def encode_documents(documents: DataFrame, ranks_path: str) -> DataFrame:
         values = np.frombuffer(b"".join(ids), np.int32)
         return [pa.array(np.diff(ends)), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))]
 
-    return _encode_with(documents, ranks_path, columns, "n_tokens long, tokens array<int>")
+    # Other stages share the workers: the encoder goes with its task, and is built again in about a second.
+    return _encode_with(documents, ranks_path, columns, "n_tokens long, tokens array<int>", forget)
 
 
 def token_digests(documents: DataFrame, ranks_path: str) -> DataFrame:

@@ -27,18 +27,22 @@ def give_back() -> None:
 def keep(key: Hashable, build: Callable[[], Any]) -> Any:
     """The object kept under ``key``, built if another one or none is there."""
     if key not in _kept:
-        _kept.clear()
-        give_back()
+        forget()
         _kept[key] = build()
     return _kept[key]
 
 
+def forget() -> None:
+    """Lets go of the object kept and returns its memory."""
+    _kept.clear()
+    give_back()
+
+
 def tidy(run: Callable[..., Iterator]) -> Callable[..., Iterator]:
     """Makes a task over batches start without what others kept, and leave nothing behind."""
     @wraps(run)
     def task(*args: Any, **options: Any) -> Iterator:
-        _kept.clear()
-        give_back()
+        forget()
         yield from run(*args, **options)
         give_back()
     return task
