@@ -74,12 +74,12 @@ def chunk_ends(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, head: np.
 
 def runs(texts: pa.StringArray, n_words: int) -> dict[str, np.ndarray]:
     """From every chunk on, the chunks that make up ``n_words`` words: the text's number, the
-    first word and the one after the last, where they start and stop (in characters, up to
-    the next word) and their digest."""
+    first word and how many there are, where they start and how long they are (in characters,
+    up to the next word) and their digest. Lengths are small numbers, which shuffle as fewer bytes."""
     data, offsets = text_bytes(texts)
     starts, ends = word_spans(data, offsets)
     if len(starts) < n_words:
-        return {c: np.zeros(0, np.int64) for c in ("text", "word", "word_stop", "start", "stop", "digest")}
+        return {c: np.zeros(0, np.int64) for c in ("text", "word", "n_words", "start", "n_chars", "digest")}
     head = np.searchsorted(starts, offsets)
     begin = chunk_ends(data, starts, ends, head)
     text = np.searchsorted(head, begin, "right") - 1
@@ -96,9 +96,9 @@ def runs(texts: pa.StringArray, n_words: int) -> dict[str, np.ndarray]:
         digest[more] = digest[more] * MULTIPLIER + hashes[begin[more] + k]
     characters = np.concatenate([np.zeros(1, np.int64), np.cumsum((data & 0xC0) != 0x80)])
     end = np.minimum(np.append(starts, len(data))[stop], offsets[text + 1])
-    before = characters[offsets[text]]
-    return {"text": text, "word": begin - head[text], "word_stop": stop - head[text], "start": characters[starts[begin]] - before,
-            "stop": characters[end] - before, "digest": mix(digest).view(np.int64)}
+    start = characters[starts[begin]]
+    return {"text": text, "word": begin - head[text], "n_words": stop - begin, "start": start - characters[offsets[text]],
+            "n_chars": characters[end] - start, "digest": mix(digest).view(np.int64)}
 
 
 @tidy
@@ -126,9 +126,10 @@ def passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     texts = documents.where("doc_id is not null and text is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
-    rows = texts.mapInArrow(lambda batches: _run_rows(batches, min_words), "doc_id long, text_hash long, word int, word_stop int, start int, stop int, digest long")
+    rows = texts.mapInArrow(lambda batches: _run_rows(batches, min_words), "doc_id long, text_hash long, word int, n_words int, start int, n_chars int, digest long")
     shared = rows.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    repeats = rows.join(shared.select("digest", "first"), "digest").where("doc_id > first").drop("digest").distinct()
+    repeats = rows.join(shared.select("digest", "first"), "digest").where("doc_id > first").select(
+        "doc_id", "text_hash", "word", (F.col("word") + F.col("n_words")).alias("word_stop"), "start", (F.col("start") + F.col("n_chars")).alias("stop"), "first").distinct()
     order = Window.partitionBy("doc_id", "text_hash").orderBy("word", "word_stop")
     covered = F.max("word_stop").over(order.rowsBetween(Window.unboundedPreceding, -1))
     begins = F.coalesce(F.col("word") > covered, F.lit(True)).cast("int")
