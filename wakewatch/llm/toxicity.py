@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakewatch.llm.word_hashes import hash_words, text_bytes, word_spans
-from wakewatch.llm.worker_memory import tidy
+from wakewatch.llm.worker_memory import give_back, tidy
 
 SLOTS = 1 << 16
 STEM_BYTES = 5
@@ -35,20 +35,26 @@ def featurize(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     """Slots of each word and its stem, and where each text starts, with the end.
 
     Every text is followed by ``max(WIDTHS)`` empty words (slot 0), so that no filter sees
-    two texts at once and an empty text has something to respond to.
+    two texts at once and an empty text has something to respond to. Slots of words and of
+    stems both count from 1.
     """
     data, offsets = text_bytes(texts)
     starts, ends = word_spans(data, offsets)
     at = np.searchsorted(starts, offsets) + max(WIDTHS) * np.arange(len(offsets))
-    slots = np.zeros((at[-1], 2), np.int32)
+    slots = np.zeros((at[-1], 2), np.uint16)
     text = np.searchsorted(offsets, starts, "right") - 1
     to = np.arange(len(starts)) + max(WIDTHS) * text
     room = np.uint64(SLOTS - 1)
     slots[to, 0] = hash_words(data, starts, ends) % room + np.uint64(1)
-    slots[to, 1] = hash_words(data, starts, np.minimum(ends, starts + STEM_BYTES)) % room + np.uint64(1 + SLOTS)
+    slots[to, 1] = hash_words(data, starts, np.minimum(ends, starts + STEM_BYTES)) % room + np.uint64(1)
     return slots, at
 
 
+def rows(slots: np.ndarray) -> np.ndarray:
+    """Where the embeddings of slots are: those of stems follow those of words."""
+    return slots + np.array([0, SLOTS], np.int32)
+
+
 @dataclass
 class Network:
     """The weights: ``words`` (both embeddings), ``filters`` by width, the last layer."""
@@ -60,7 +66,8 @@ class Network:
 
     def responses(self, slots: np.ndarray) -> Iterator[np.ndarray]:
         """For each width, what every filter answers at every position."""
-        found = self.words[slots[:, 0]] + self.words[slots[:, 1]]
+        words, stems = rows(slots).T
+        found = self.words[words] + self.words[stems]
         for bank in self.filters:
             out = found @ bank[0]
             for i in range(1, len(bank)):
@@ -82,11 +89,11 @@ def initial(texts: list[np.ndarray], labels: np.ndarray, rng: np.random.Generato
     its embedding, so that the filters have something to hold on to."""
     counts = np.full((2, 2 * SLOTS), 0.5)
     for t, y in zip(texts, labels, strict=True):
-        counts[int(y), np.unique(t)] += 1
+        counts[int(y), np.unique(rows(t))] += 1
     share = counts / (np.array([(labels == 0).sum(), (labels == 1).sum()])[:, None] + 1)
     words = rng.normal(0, 0.05, (2 * SLOTS, SIZE)).astype(np.float32)
     words[:, 0] = np.clip(np.log(share[1] / share[0]), -3, 3) / 3
-    words[0] = 0
+    words[[0, SLOTS]] = 0
     filters = [rng.normal(0, 0.2, (w, SIZE, FILTERS)).astype(np.float32) for w in WIDTHS]
     for bank in filters:
         bank[0, 0] += 0.5
@@ -108,6 +115,7 @@ def train(texts: list[np.ndarray], labels: np.ndarray, epochs: int = EPOCHS, see
             slots = np.concatenate([texts[i] for i in batch])
             at = np.cumsum([0, *[len(texts[i]) for i in batch]])
             peaks = [np.array([a + r[a:b].argmax(axis=0) for a, b in zip(at[:-1], at[1:], strict=True)]) for r in net.responses(slots)]
+            slots = rows(slots)
             found = np.concatenate([net.words[slots[:, 0]] + net.words[slots[:, 1]], np.zeros((max(WIDTHS), SIZE), np.float32)])
             around = [[found[p + i] for i in range(w)] for p, w in zip(peaks, WIDTHS, strict=True)]
             pooled = np.concatenate([sum(np.einsum("bfd,df->bf", x, bank[i]) for i, x in enumerate(xs)) for xs, bank in zip(around, net.filters, strict=True)], axis=1)
@@ -127,12 +135,12 @@ def train(texts: list[np.ndarray], labels: np.ndarray, epochs: int = EPOCHS, see
                     steps.append((g[:, :, None] * bank[i].T).reshape(-1, SIZE))
                 seen[w] += change**2
                 bank -= 0.05 * change / np.sqrt(seen[w])
-            rows, to = np.unique(slots[np.concatenate(moved)].ravel(), return_inverse=True)
-            change = np.zeros((len(rows), SIZE), np.float32)
+            changed, to = np.unique(slots[np.concatenate(moved)].ravel(), return_inverse=True)
+            change = np.zeros((len(changed), SIZE), np.float32)
             np.add.at(change, to, np.repeat(np.concatenate(steps), 2, axis=0))
-            seen["words"][rows] += change**2
-            net.words[rows] -= 0.05 * change / np.sqrt(seen["words"][rows])
-            net.words[0] = 0
+            seen["words"][changed] += change**2
+            net.words[changed] -= 0.05 * change / np.sqrt(seen["words"][changed])
+            net.words[[0, SLOTS]] = 0
     return net
 
 
@@ -221,7 +229,7 @@ def fit(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLE
 
     sample = texts.select("id", "lang", "toxic", "text").mapInArrow(slots_of, "id long, lang string, toxic int, slots binary").collect()
     sample.sort(key=lambda r: (r["id"], r["slots"]))
-    slots = [np.frombuffer(r["slots"], np.int32).reshape(-1, 2) for r in sample]
+    slots = [np.frombuffer(r["slots"], np.uint16).reshape(-1, 2) for r in sample]
     toxic = np.array([r["toxic"] for r in sample], np.int64)
     langs = np.array([r["lang"] or "" for r in sample])
     check = np.arange(len(sample)) % FOLDS == 0
@@ -234,6 +242,8 @@ def fit(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLE
         own = langs[check] == lang
         if toxic[check][own].sum() >= 20:
             thresholds[lang] = float(logistic(np.array(best_threshold(logits[own] - shift, toxic[check][own]))))
+    del sample, slots
+    give_back()
     return ToxicityModel(network, thresholds)
 
 
