@@ -57,7 +57,27 @@ def test_zip_archive_matches_member_table(spark, sf001):
                 zf.writestr(m.member_name, bytes(m.content))
     from_zip = arc.read_zip_archives(spark, [path])
     from_table = ij.archive_rows(spark, sf001)
-    assert sorted(map(tuple, from_zip.collect())) == sorted(map(tuple, from_table.collect()))
+    expected = sorted(map(tuple, from_table.collect()))
+    assert sorted(map(tuple, from_zip.collect())) == expected
+    assert from_zip.rdd.getNumPartitions() == sum(not m.is_dir for m in members)
+    by_uri = arc.read_zip_archives(spark, ["file://" + path], batch_rows=7)
+    assert sorted(map(tuple, by_uri.collect())) == expected
+
+
+def test_zip_archive_of_odd_members(spark):
+    folder = tempfile.mkdtemp(prefix="wakewatch-zip-")
+    odd, empty = os.path.join(folder, "odd.zip"), os.path.join(folder, "empty.zip")
+    with zipfile.ZipFile(odd, "w") as zf:
+        zf.writestr("nothing.csv", b"")
+        zf.writestr("header.csv", HEADER)
+        # Lines made up for the test: a short one, an empty one and a line break in quotes.
+        zf.writestr("short.csv", 'MMSI,Name,SOG\n219000001\n\n219000002,"TWO\nLINES",4.5\n')
+    with zipfile.ZipFile(empty, "w"):
+        pass
+    rows = arc.read_zip_archives(spark, [odd, empty]).orderBy("line_no").collect()
+    assert [(r.member_name, r.line_no, r.mmsi, r.name, r.sog) for r in rows] == [
+        ("short.csv", 1, "219000001", None, None), ("short.csv", 2, "219000002", "TWO\nLINES", "4.5")]
+    assert arc.read_zip_archives(spark, [empty]).count() == 0
 
 
 def test_csv_round_trip_reads_by_name(spark, sf001):
