@@ -148,9 +148,9 @@ def clean_tracks(pings: DataFrame, scope: Sequence[str] = (), config: Config = D
     return drop_stationary(jump_free(pings, scope, config), scope, config)
 
 
-def jump_free(pings: DataFrame, scope: Sequence[str] = (), config: Config = DEFAULT) -> DataFrame:
-    """The pings without GPS jumps, staged in the shared folder."""
-    return stage(drop_speed_jumps(pings, scope, config), join(run_folder(pings.sparkSession, "tracks"), "jump_free"))
+def jump_free(pings: DataFrame, scope: Sequence[str] = (), config: Config = DEFAULT, path: str | None = None) -> DataFrame:
+    """The pings without GPS jumps, staged at ``path`` or else in the shared folder."""
+    return stage(drop_speed_jumps(pings, scope, config), path or join(run_folder(pings.sparkSession, "tracks"), "jump_free"))
 
 
 def per_minute_tracks(pings: DataFrame, scope: Sequence[str] = (), config: Config = DEFAULT) -> DataFrame:

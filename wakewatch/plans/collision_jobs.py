@@ -31,11 +31,11 @@ class Run:
 def run_collision_job(spark: SparkSession, tables_dir: str, config: Config = DEFAULT,
                       folder: str | None = None) -> Run:
     """Ingests the raw feed into a staged table (replacing earlier contents), then
-    cleans, detects and verifies from the staged table. The cleaned pings are
+    cleans, detects and verifies from the staged table. The jump-free pings are
     staged too, since detection, verification and excerpts all read them."""
     folder = folder or run_folder(spark, "suspected_collisions")
     staged = stage(ing.ingest(read_raw(spark, tables_dir), config), join(folder, "pings"), PING_SCHEMA)
-    outcome = find_suspected_collisions(staged, config, staging=join(folder, "cleaned"))
+    outcome = find_suspected_collisions(staged, config, staging=join(folder, "jump_free"))
     # The ranked events feed the report, the excerpts and the result: write them once.
     outcome.ranked = materialize(outcome.ranked)
     return Run(folder, staged, outcome)
@@ -44,7 +44,7 @@ def run_collision_job(spark: SparkSession, tables_dir: str, config: Config = DEF
 def top_tracks(outcome: Outcome, config: Config = DEFAULT) -> DataFrame:
     """Both vessels' tracks around the rank 1 suspected collision."""
     top = outcome.ranked.filter(F.col("rank") == 1)
-    return ev.event_tracks(top, outcome.cleaned, config).select(*TRACK_COLUMNS)
+    return ev.event_tracks(top, outcome.pings, config).select(*TRACK_COLUMNS)
 
 
 def suspected_collisions(spark: SparkSession, tables_dir: str, config: Config = DEFAULT,
@@ -79,7 +79,7 @@ def top_event_plot_points(spark: SparkSession, tables_dir: str, config: Config =
     """Labelled tracks around the top event and one closest-approach marker."""
     outcome = run_collision_job(spark, tables_dir, config).outcome
     top = outcome.ranked.filter(F.col("rank") == 1)
-    return ev.top_event_plot_points(top, ev.event_tracks(top, outcome.cleaned, config))
+    return ev.top_event_plot_points(top, ev.event_tracks(top, outcome.pings, config))
 
 
 def area_suspected_collisions(spark: SparkSession, tables_dir: str, config: Config = DEFAULT) -> DataFrame:
@@ -94,5 +94,5 @@ def area_suspected_collisions(spark: SparkSession, tables_dir: str, config: Conf
     scoped = pings_in_areas(accepted, areas).select("area_id", *PING_COLUMNS)
     folder = run_folder(spark, "area_suspected_collisions")
     scoped = stage(scoped, join(folder, "pings"))
-    outcome = find_suspected_collisions(scoped, config, scope=("area_id",), staging=join(folder, "cleaned"))
+    outcome = find_suspected_collisions(scoped, config, scope=("area_id",), staging=join(folder, "jump_free"))
     return outcome.ranked

@@ -104,7 +104,7 @@ def top_event(spark: SparkSession, tables_dir: str, config: Config = DEFAULT) ->
 def event_tracks(spark: SparkSession, tables_dir: str, config: Config = DEFAULT) -> DataFrame:
     """Both vessels' pings around every suspected collision."""
     out = find_suspected_collisions(read_pings(spark, tables_dir), config)
-    t = ev.event_tracks(out.ranked, out.cleaned, config)
+    t = ev.event_tracks(out.ranked, out.pings, config)
     return t.select("mmsi_a", "mmsi_b", "side", "seq", "epoch_s", "lat", "lon", "ts")
 
 

@@ -16,7 +16,6 @@ from wakewatch.config import DEFAULT, Config
 from wakewatch.operators import encounters as enc
 from wakewatch.operators import events as ev
 from wakewatch.operators import tracks as tr
-from wakewatch.sources.staging import stage
 from wakewatch.workspace import materialize
 
 
@@ -43,7 +42,9 @@ def detect_per_minute(per_minute: DataFrame, config: Config = DEFAULT, scope: Se
 
 @dataclass
 class Outcome:
-    cleaned: DataFrame
+    """``pings`` are free of GPS jumps and still hold stationary vessels, which no event has."""
+
+    pings: DataFrame
     events: DataFrame
     ranked: DataFrame
 
@@ -53,13 +54,12 @@ def find_suspected_collisions(pings: DataFrame, config: Config = DEFAULT, scope:
     """Cleans ``pings``, detects closest-approach events and keeps those after
     which at least one vessel never moved again, ranked by distance.
 
-    The cleaned pings are written once (to ``staging`` when given, else to the
-    shared checkpoint folder) so detection, verification and excerpts read one
-    materialised input instead of each recomputing the cleaning shuffles. The
+    The jump-free pings are written once (to ``staging`` when given, else to a folder
+    of this run), and detection, verification and excerpts all read them. Stationary
+    vessels are left out of the thinned tracks, so they are in no event. The
     events are materialised too, since verification and ranking both read them.
     """
-    cleaned = clean(pings, config, scope)
-    cleaned = stage(cleaned, staging) if staging is not None else materialize(cleaned)
-    events = materialize(detect(cleaned, config, scope))
-    ranked = ev.suspected_collisions(events, cleaned, scope)
-    return Outcome(cleaned, events, ranked)
+    kept = tr.jump_free(pings, scope, config, staging)
+    per_minute = tr.of_moving_vessels(tr.downsample(kept, scope, config), kept, scope, config)
+    events = materialize(detect_per_minute(per_minute, config, scope))
+    return Outcome(kept, events, ev.suspected_collisions(events, kept, scope))
