@@ -100,3 +100,11 @@ def test_toxicity_on_held_out_rows(spark):
     kept = toxicity.without_toxic(df, model)
     assert kept.columns == df.columns and kept.where("toxic = 1").count() < 15 and kept.where("toxic = 0").count() > 1200
     assert model.score(df.limit(0)).count() == 0
+
+
+def test_toxicity_without_labels_or_documents(spark):
+    texts = spark.createDataFrame([(1, "some words", "en"), (2, None, None)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    scored = toxicity.fit(texts, labels).score(texts).collect()
+    assert len(scored) == 2 and all(0 <= r.score <= 1 for r in scored)
+    assert toxicity.fit(texts.limit(0), labels).score(texts.limit(0)).count() == 0

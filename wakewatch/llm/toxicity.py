@@ -9,6 +9,7 @@ calibrated by language; the language is not an input of the score.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakewatch.llm.word_hashes import hash_words, text_bytes, word_spans
-from wakewatch.llm.worker_memory import give_back, tidy
+from wakewatch.llm.worker_memory import forget, give_back, tidy
 
 SLOTS = 1 << 16
 STEM_BYTES = 5
@@ -207,12 +208,34 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % FOLDS == 0
 
 
+def learn(sample: pa.Table) -> ToxicityModel:
+    """Trains on rows of ``id``, ``lang``, ``toxic`` and ``slots``, whatever their order.
+
+    One in five of them is kept from the network and sets the thresholds.
+    """
+    rows = sorted(zip(*[sample[name].to_pylist() for name in ("id", "slots", "toxic", "lang")], strict=True), key=lambda r: r[:2])
+    slots = [np.frombuffer(r[1], np.uint16).reshape(-1, 2) for r in rows]
+    toxic = np.array([r[2] for r in rows], np.int64)
+    langs = np.array([r[3] or "" for r in rows])
+    check = np.arange(len(rows)) % FOLDS == 0
+    network = train([s for s, c in zip(slots, check, strict=True) if not c], toxic[~check])
+    logits = np.array([network.logits(s, np.array([0, len(s)]))[0] for s, c in zip(slots, check, strict=True) if c])
+    shift = best_threshold(logits, toxic[check])
+    network.bias -= shift
+    thresholds = {}
+    for lang in sorted(set(langs[check]) - {""}):
+        own = langs[check] == lang
+        if toxic[check][own].sum() >= 20:
+            thresholds[lang] = float(logistic(np.array(best_threshold(logits[own] - shift, toxic[check][own]))))
+    return ToxicityModel(network, thresholds)
+
+
 def fit(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> ToxicityModel:
     """Trains on at most ``max_labelled`` documents with a label, chosen by hash of their id.
 
-    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; nulls are left out). One in five of them
-    is kept from the network and sets the thresholds. Word slots, not texts, go to the
-    driver. Without labels of both kinds all scores are those of an untrained network.
+    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; nulls are left out). Training runs in one
+    task, on word slots instead of texts, and only the weights go to the driver. Without
+    labels of both kinds all scores are those of an untrained network.
     """
     chosen = labels.where("toxic is not null and doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("id")).agg(
         F.max("toxic").cast("int").alias("toxic")).orderBy(F.xxhash64("id"), "id").limit(max_labelled)
@@ -227,24 +250,15 @@ def fit(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLE
                     [row["id"], row["lang"], row["toxic"], pa.array([featurize(row["text"])[0].tobytes()], pa.binary())],
                     names=["id", "lang", "toxic", "slots"])
 
-    sample = texts.select("id", "lang", "toxic", "text").mapInArrow(slots_of, "id long, lang string, toxic int, slots binary").collect()
-    sample.sort(key=lambda r: (r["id"], r["slots"]))
-    slots = [np.frombuffer(r["slots"], np.uint16).reshape(-1, 2) for r in sample]
-    toxic = np.array([r["toxic"] for r in sample], np.int64)
-    langs = np.array([r["lang"] or "" for r in sample])
-    check = np.arange(len(sample)) % FOLDS == 0
-    network = train([s for s, c in zip(slots, check, strict=True) if not c], toxic[~check])
-    logits = np.array([network.logits(s, np.array([0, len(s)]))[0] for s, c in zip(slots, check, strict=True) if c])
-    shift = best_threshold(logits, toxic[check])
-    network.bias -= shift
-    thresholds = {}
-    for lang in sorted(set(langs[check]) - {""}):
-        own = langs[check] == lang
-        if toxic[check][own].sum() >= 20:
-            thresholds[lang] = float(logistic(np.array(best_threshold(logits[own] - shift, toxic[check][own]))))
-    del sample, slots
-    give_back()
-    return ToxicityModel(network, thresholds)
+    def learned(sample: pa.Table) -> pa.Table:
+        forget()
+        model = pickle.dumps(learn(sample))
+        give_back()
+        return pa.table({"model": pa.array([model], pa.binary())})
+
+    sample = texts.select("id", "lang", "toxic", "text").mapInArrow(slots_of, "id long, lang string, toxic int, slots binary")
+    found = sample.groupBy().applyInArrow(learned, "model binary").collect()
+    return pickle.loads(found[0]["model"]) if found else learn(pa.table({name: [] for name in ("id", "lang", "toxic", "slots")}))
 
 
 def fit_tables(spark: SparkSession, tables: str) -> ToxicityModel:
