@@ -214,38 +214,48 @@ def test_page_text(spark):
     assert found[11].startswith("Text 1")
 
 
-def _main_texts(pages):
-    """The main text of each of one host's pages."""
-    batch = pa.RecordBatch.from_pydict({"host": ["h"] * len(pages), "html": pages})
-    wrapper = page_text._infer_group(pa.Table.from_batches(page_text._summarize([batch]))).to_pylist()
-    main = {row["wrapper_layout"]: row["main"] for row in wrapper}
-    out = []
-    for page in pages:
-        kinds, texts = page_text.tokens(page)
-        layout, places = page_text.fold(kinds)
-        out.append([t for t, place in zip(texts, places, strict=True) if t and place in main[layout]])
-    return out
-
-
-def test_text_of_rare_layouts_and_copied_pages_is_kept():
+def _main_texts(spark, pages):
+    """The blocks of main text of each of one host's pages."""
+    rows = [(i, "http://h.example/", page, "x", "y") for i, page in enumerate(pages)]
+    found = page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string, host string, fixed string")).collect()
+    return [r.text.split("\n") for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_text_of_rare_layouts_and_copied_pages_is_kept(spark):
     pages = [f"<body><div>Same</div><section><p>Text {i}</p></section></body>" for i in range(8)]
     rare = "<body><div>Same</div><section><p>Text</p><blockquote>Only here</blockquote></section></body>"
-    found = _main_texts([*pages, rare])
+    found = _main_texts(spark, [*pages, rare])
     assert found[0] == ["Text 0"] and found[8] == ["Text", "Only here"]
-    assert _main_texts(pages[:1] * 8) == [["Same", "Text 0"]] * 8
+    assert _main_texts(spark, pages[:1] * 8) == [["Same", "Text 0"]] * 8
 
 
-def test_notices_in_articles_go_and_names_of_articles_hide_nothing():
+def test_notices_in_articles_go_and_names_of_articles_hide_nothing(spark):
     page = "<body class='has-sidebar'><article class='comments-open'><h1>Head {0}</h1><div>Read our terms</div><p>Text {0}</p></article></body>"
-    assert _main_texts([page.format(i) for i in range(8)]) == [[f"Head {i}", f"Text {i}"] for i in range(8)]
-    plain = page.replace(" class='comments-open'", "")
-    assert _main_texts([plain.format(i) for i in range(8)]) == [[f"Head {i}", f"Text {i}"] for i in range(8)]
-
-
-def test_wrapper_is_a_union_free_expression():
-    wrapper = page_text.Wrapper()
-    for layout in ("body ( p # ) /body", "body h1 # ( p # ) /body", "body ( p # )"):
-        kinds = layout.split()
-        n = sum(k not in "()" for k in kinds)
-        wrapper.add(kinds, 1, [1] * n, [2] * n)
-    assert wrapper.expression() == "<body><h1>?#?(<p>#)+</body>?" or "|" not in wrapper.expression()
+    assert _main_texts(spark, [page.format(i) for i in range(8)]) == [[f"Head {i}", f"Text {i}"] for i in range(8)]
+
+
+def test_shared_headings_stay_and_notices_among_paragraphs_go(spark):
+    page = ("<article><h1>Soup {0}</h1><h2>Ingredients</h2><p>Leek {0}</p><p>Salt {0}</p><p>We use cookies</p><p>Water {0}</p>"
+            "<h2>Method</h2><p>Boil {0}<h2>About us</h2><p>We cook</article>")
+    assert _main_texts(spark, [page.format(i) for i in range(8)]) == [
+        [f"Soup {i}", "Ingredients", f"Leek {i}", f"Salt {i}", f"Water {i}", "Method", f"Boil {i}"] for i in range(8)]
+
+
+def test_only_whole_names_mark_asides_and_never_all_of_a_page(spark):
+    page = ("<article><p>One <span class='ad'>Buy <span>now</span></span>line {0}</p><div class='search-results'>Found {0}</div>"
+            "<div class='share-price'>Price {0}</div><div class='comment-list'><p>I agree {0}</p></div><p>Open {0} <b class=ad>Buy<p>End {0}</article>")
+    assert _main_texts(spark, [page.format(i) for i in range(6)]) == [
+        [f"One line {i}", f"Found {i}", f"Price {i}", f"Open {i}", f"End {i}"] for i in range(6)]
+    assert _main_texts(spark, [f"<body><div class='comment'><p>Text {i}</p></div></body>" for i in range(6)]) == [[f"Text {i}"] for i in range(6)]
+
+
+def test_long_pages_and_tables_without_pages(spark):
+    long = "<article>" + "".join(f"<p>{i} &amp; more</p>" for i in range(40_000)) + "</article>"
+    assert _main_texts(spark, [long, "<" * 50_000]) == [[f"{i} & more" for i in range(40_000)], ["<" * 50_000]]
+    assert page_text.main_text(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
+
+
+def test_layouts_align_with_the_wrapper():
+    wrapper = "body ( p # ) /body".split()
+    assert page_text.align(wrapper, wrapper) == ["0", "2", "3", "5"]
+    assert page_text.align(wrapper, "body h1 # p # /body".split()) == ["0", "1 h1", "1 h1 #", "2", "3", "5"]

@@ -1,26 +1,27 @@
 """Extracts the main text of web pages with wrappers inferred from each host's pages.
 
-A page is read as a stream of tokens: block-level tags and pieces of text. Repeated
-runs of tokens fold into a repeated group, which gives the page's layout. The layouts
-of a host are then aligned one after the other. Where they differ, the extra tokens
-become an optional group, and each piece of text becomes a slot. The result, the
-host's wrapper, is a regular expression without alternatives that matches all its
-pages.
-
-A slot holds main text if it lies in the article, or anywhere on pages that have none. It
-must lie outside menus and the like, and its text must not be the same on several pages
-that differ elsewhere.
+A page is read as a stream of tokens: block-level tags and pieces of text. Repeated runs of
+tokens fold into a repeated group, which gives the page's layout. A host's wrapper starts as
+its commonest layout, and every other layout is aligned with it: what differs becomes an
+optional group at that place, and each piece of text a slot. The result is a regular
+expression without alternatives that matches all pages of the host. Each layout needs only
+the commonest one to be aligned, so a host of any size is spread over all tasks.
+
+A slot holds main text if it lies in the article, or anywhere on pages that have none, and
+outside menus and the like. A text that fills the same slot on nearly all pages is a notice
+of the site and goes, unless it heads text that differs from page to page.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 from html import unescape
-from zlib import crc32
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +29,8 @@ from wakewatch.workspace import materialize
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b.*?(?:</\1\s*>|\Z)"""
                    r"""|<!\[CDATA\[|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:"[^"]*"|'[^']*'|[^'"<>])*|[^<>]*)>""", re.S | re.I)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-WORDS = re.compile(r"[a-z]+")
+NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+WORDS = re.compile(r"[^\W\d_]+")
 REPEATED = re.compile(r"(.{1,6}?)\1+", re.S)
 
 #: Tags inside a line of text; they don't end a block.
@@ -38,24 +39,40 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code del dfn em font i
 OPEN_ENDED = frozenset("p li dt dd tr td th option thead tbody tfoot".split())
 EMPTY = frozenset("area base col embed hr input link meta param source track".split())
 MAIN = frozenset("article main".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Tags that hold a page's main text; names in them tell of the page, not of an aside.
 HOLDERS = MAIN | {"html", "body"}
-#: Tags and words of class, id or role that mark what is not main text.
+#: Tags that mark what is not main text.
 ASIDE_TAGS = frozenset("head title nav header footer aside form button select menu dialog".split())
-ASIDE_NAMES = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
-    "cookie cookies disqus footer header login menu modal nav navbar navigation newsletter notice notification popup promo "
-    "related search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: Words of class, id or role that mark adverts, also inside a line of text.
+ADVERT_NAMES = frozenset("ad ads advert advertisement adverts promo sponsor sponsored".split())
+#: Words of class, id or role that mark other asides.
+ASIDE_NAMES = ADVERT_NAMES | frozenset(
+    "banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus footer header login "
+    "menu modal nav navbar navigation newsletter notice notification popup related search share sharing sidebar signup social "
+    "subscribe toolbar widget".split())
+#: Words that say nothing of what a name means.
+NEUTRAL_NAMES = frozenset("area bar block box container inner item items left links list main outer page right section site slot top unit wrap wrapper".split())
 
 MIN_PAGES = 5
-LAYOUTS_AT_ONCE = 1000
-MAX_BROADCAST_LAYOUTS = 50_000
+FIXED_SHARE = 0.9
+SALTS = 64
+
+
+def is_marked(attributes: str, names: frozenset[str]) -> bool:
+    """Whether a whole class, id or role consists of ``names``, such as ``ad-box`` but not ``ad-hoc``."""
+    for name in (n for found in NAMES.findall(attributes.lower()) for x in found for n in x.split()):
+        words = set(WORDS.findall(name)) - NEUTRAL_NAMES
+        if words and words <= names:
+            return True
+    return False
 
 
 def tokens(html: str) -> tuple[list[str], list[str]]:
     """The page's tokens and, for each, its text (empty for tags). A text token is ``#``; a
-    tag with a name that marks an aside carries a ``!``."""
+    tag with a name that marks an aside carries a ``!``. Adverts inside a line are left out."""
     kinds, texts, parts, end = [], [], [], 0
+    advert, depth = "", 0
 
     def flush() -> None:
         text = " ".join(unescape("".join(parts)).split())
@@ -65,7 +82,7 @@ def tokens(html: str) -> tuple[list[str], list[str]]:
             texts.append(text)
 
     for m in TOKEN.finditer(html):
-        if m.start() > end:
+        if m.start() > end and not depth:
             parts.append(html[end:m.start()])
         end = m.end()
         name = m[3]
@@ -73,20 +90,22 @@ def tokens(html: str) -> tuple[list[str], list[str]]:
             continue
         name = name.lower()
         if name in INLINE:
-            if name == "br":
+            if depth:
+                depth += (-1 if m[2] else 1) * (name == advert)
+            elif name == "br":
                 parts.append(" ")
+            elif m[4] and not m[2] and name not in ("img", "wbr") and is_marked(m[4], ADVERT_NAMES):
+                advert, depth = name, 1
             continue
+        depth = 0  # an advert within a line ends with its block, closed or not
         flush()
         if name in EMPTY or m[2] and name in OPEN_ENDED:
             continue
-        kind = f"/{name}" if m[2] else name
-        if m[4] and not m[2]:
-            marked = " ".join(x for found in NAMES.findall(m[4].lower()) for x in found)
-            if not ASIDE_NAMES.isdisjoint(WORDS.findall(marked)):
-                kind += "!"
-        kinds.append(kind)
+        marked = m[4] and not m[2] and is_marked(m[4], ASIDE_NAMES)
+        kinds.append(f"/{name}" if m[2] else f"{name}!" if marked else name)
         texts.append("")
-    parts.append(html[end:])
+    if not depth:
+        parts.append(html[end:])
     flush()
     return kinds, texts
 
@@ -112,173 +131,114 @@ def fold(kinds: list[str]) -> tuple[str, list[int]]:
     return " ".join(layout), places
 
 
-def main_slots(layout: list[str], has_main: bool) -> list[int]:
-    """Places of the text tokens that lie where main text is expected."""
+def main_slots(layout: list[str], names_count: bool = True) -> dict[int, bool]:
+    """Places of the text tokens that lie where main text is expected, and whether each is a heading.
+
+    With ``names_count``, sections marked by their names are left out.
+    """
+    has_main = any(k.rstrip("!") in MAIN for k in layout)
     open_tags: list[str] = []
-    out, place = [], 0
+    out, place = {}, 0
     for kind in layout:
         if kind in "()":
             continue
+        names = [t.rstrip("!") for t in open_tags]
         if kind == "#":
-            main = next((i for i, t in enumerate(open_tags) if t.rstrip("!") in MAIN), None)
+            main = next((i for i, t in enumerate(names) if t in MAIN), None)
             # A header within the article belongs to it.
-            aside = any(t.endswith("!") and t[:-1] not in HOLDERS or t in ASIDE_TAGS and not (t == "header" and main is not None and main < i) for i, t in enumerate(open_tags))
+            aside = any(names_count and t != n and n not in HOLDERS or n in ASIDE_TAGS and not (n == "header" and main is not None and main < i)
+                        for i, (t, n) in enumerate(zip(open_tags, names, strict=True)))
             if not aside and (main is not None or not has_main):
-                out.append(place)
+                out[place] = not HEADINGS.isdisjoint(names)
         elif kind[0] == "/":
-            names = [t.rstrip("!") for t in open_tags]
             if kind[1:] in names:
                 del open_tags[len(names) - 1 - names[::-1].index(kind[1:]):]
-        elif kind.rstrip("!") in OPEN_ENDED:
+        else:
             # What a tag with an optional end holds is over when its like begins.
-            names = [t.rstrip("!") for t in open_tags]
-            if names and names[-1] in OPEN_ENDED:
+            if kind.rstrip("!") in OPEN_ENDED and names and names[-1] in OPEN_ENDED:
                 open_tags.pop()
             open_tags.append(kind)
-        else:
-            open_tags.append(kind)
         place += 1
     return out
 
 
-class Wrapper:
-    """A host's layouts aligned into one: nodes in order, each with its slot's texts.
+def align(wrapper: list[str], layout: list[str]) -> list[str]:
+    """The node of the wrapper that each token of a layout stands for.
 
-    A node is a token or a bracket. ``optional`` nodes are missing on some pages.
+    A token that both have is named by its place in the wrapper. Others form an optional
+    group, named by the place it comes before and the tokens in it so far.
     """
+    nodes = []
+    for step, a, b, c, d in SequenceMatcher(None, wrapper, layout, autojunk=False).get_opcodes():
+        nodes += [str(i) for i in range(a, b)] if step == "equal" else [f"{a} {' '.join(layout[c:j + 1])}" for j in range(c, d)]
+    return [n for n, kind in zip(nodes, layout, strict=True) if kind not in "()"]
+
+
+@lru_cache(maxsize=256)
+def slots_of(wrapper: str, layout: str) -> dict[int, tuple[str, bool]]:
+    """For each place of a layout with main text, its node in the wrapper and whether it is a heading.
 
-    def __init__(self) -> None:
-        self.nodes: list[str] = []
-        self.optional: list[bool] = []
-        self.least: list[int | None] = []
-        self.most: list[int | None] = []
-        self.prints: list[frozenset[int]] = []
-        self.pages = 0
-
-    def add(self, layout: list[str], pages: int, least: list[int], most: list[int], prints: Iterable[int] = ()) -> list[int]:
-        """Aligns a layout with the wrapper, and returns the node of each of its tokens.
-
-        ``least`` and ``most`` are the smallest and largest hash of each token's texts.
-        ``prints`` are hashes of whole pages, of up to ``MIN_PAGES`` different ones.
-        """
-        prints = frozenset(prints)
-        steps = SequenceMatcher(None, self.nodes, layout, autojunk=False).get_opcodes()
-        nodes, optional, low, high, seen, where = [], [], [], [], [], [0] * len(layout)
-        values = iter(zip(least, most, strict=True))
-        new = [(None, None) if k in "()" else next(values) for k in layout]
-        for kind, a, b, c, d in steps:
-            if kind == "equal":
-                for i, j in zip(range(a, b), range(c, d), strict=True):
-                    where[j] = len(nodes)
-                    nodes.append(self.nodes[i])
-                    optional.append(self.optional[i])
-                    low.append(new[j][0] if self.least[i] is None else min(self.least[i], new[j][0]))
-                    high.append(new[j][1] if self.most[i] is None else max(self.most[i], new[j][1]))
-                    seen.append(self.prints[i] if len(self.prints[i]) >= MIN_PAGES else self.prints[i] | prints)
-                continue
-            nodes += self.nodes[a:b]
-            optional += [True] * (b - a)
-            low += self.least[a:b]
-            high += self.most[a:b]
-            seen += self.prints[a:b]
-            for j in range(c, d):
-                where[j] = len(nodes)
-                nodes.append(layout[j])
-                optional.append(self.pages > 0)
-                low.append(new[j][0])
-                high.append(new[j][1])
-                seen.append(prints)
-        moved = [where[j] for j in range(len(layout)) if layout[j] not in "()"]
-        self.nodes, self.optional, self.least, self.most, self.prints = nodes, optional, low, high, seen
-        self.pages += pages
-        return moved
-
-    def is_fixed(self, node: int) -> bool:
-        """Whether several pages that differ elsewhere have a slot, all with the same text."""
-        return len(self.prints[node]) >= MIN_PAGES and self.least[node] == self.most[node]
-
-    def expression(self) -> str:
-        """The wrapper as a regular expression over tokens."""
-        out = []
-        for kind, optional in zip(self.nodes, self.optional, strict=True):
-            out.append("(" if kind == "(" else ")+" if kind == ")" else f"<{kind}>" if kind != "#" else "#")
-            if optional and kind not in "()":
-                out[-1] += "?"
-        return "".join(out)
-
-
-def infer(layouts: list[dict]) -> list[list[int]]:
-    """The places of main text in each of a host's layouts.
-
-    Each has ``layout``, ``pages``, and ``least``, ``most`` and ``prints`` as ``Wrapper.add`` takes them.
+    Names alone never empty a page: if nothing else is left, marked sections count too.
     """
-    order = sorted(range(len(layouts)), key=lambda i: (-layouts[i]["pages"], layouts[i]["layout"]))
-    wrapper = Wrapper()
-    for i in order:
-        x = layouts[i]
-        wrapper.add(x["layout"].split(), x["pages"], x["least"], x["most"], x["prints"])
-    out = []
-    for x in layouts:
-        kinds = x["layout"].split()
-        nodes = wrapper.add(kinds, 0, x["least"], x["most"], x["prints"])
-        # An article named like a comment may be one, so it alone does not rule out the rest.
-        slots = main_slots(kinds, any(k in MAIN for k in kinds))
-        out.append([p for p in slots if not wrapper.is_fixed(nodes[p])])
-    return out
+    kinds = layout.split()
+    nodes = align(wrapper.split(), kinds)
+    return {place: (nodes[place], heading) for place, heading in (main_slots(kinds) or main_slots(kinds, names_count=False)).items()}
+
+
+def signed_hash(text: str) -> int:
+    return xxhash.xxh64_intdigest(text) - 2**63
 
 
-def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The layout of each page with its pieces of text and their places."""
+def main_blocks(wrapper: str, html: str) -> list[dict]:
+    """The pieces of a page that may be main text, in page order.
+
+    Each has its ``text``, its ``slot`` in the wrapper, a ``key`` of both, and, if it is a
+    heading, in ``heads`` the key of the next piece that is none.
+    """
+    kinds, texts = tokens(html)
+    layout, places = fold(kinds)
+    slots = slots_of(wrapper, layout)
+    blocks: list[dict] = []
+    following = None
+    for place, text in zip(reversed(places), reversed(texts), strict=True):
+        if text and place in slots:
+            node, heading = slots[place]
+            key = signed_hash(f"{node}\n{text}")
+            blocks.append({"text": text, "slot": signed_hash(node), "key": key, "heads": following if heading else None})
+            following = following if heading else key
+    return blocks[::-1]
+
+
+BLOCKS = pa.list_(pa.struct([("text", pa.string()), ("slot", pa.int64()), ("key", pa.int64()), ("heads", pa.int64())]))
+
+
+def _layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        layouts, blocks, at = [], [], []
-        for html in batch["html"]:
-            kinds, texts = tokens(html.as_py())
-            layout, places = fold(kinds)
-            layouts.append(layout)
-            blocks.append([t for t in texts if t])
-            at.append([p for p, t in zip(places, texts, strict=True) if t])
-        yield pa.RecordBatch.from_arrays(
-            [batch["page"], batch["host"], pa.array(layouts, pa.string()), pa.array(blocks, pa.list_(pa.string())), pa.array(at, pa.list_(pa.int32()))],
-            names=["page", "host", "layout", "blocks", "places"])
+        found = [fold(tokens(html.as_py())[0])[0] for html in batch["html"]]
+        yield pa.RecordBatch.from_arrays([batch["host"], pa.array(found, pa.string())], names=["host", "layout"])
 
 
-def _summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The layouts of a part of the pages, with the range of text hashes at each place
-    and the hashes of some different pages."""
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found: dict[tuple, list] = {}
-        for host, html in zip(batch["host"].to_pylist(), batch["html"], strict=True):
-            kinds, texts = tokens(html.as_py())
-            layout, places = fold(kinds)
-            size = places[-1] + 1 if places else 0
-            entry = found.setdefault((host, layout), [0, [2**32] * size, [-1] * size, set()])
-            entry[0] += 1
-            if len(entry[3]) < MIN_PAGES:
-                entry[3].add(crc32("\n".join(texts).encode()))
-            for p, t in zip(places, texts, strict=True):
-                h = crc32(t.encode())
-                entry[1][p] = min(entry[1][p], h)
-                entry[2][p] = max(entry[2][p], h)
-        yield pa.RecordBatch.from_arrays([
-            pa.array([k[0] for k in found], pa.string()), pa.array([k[1] for k in found], pa.string()), pa.array([v[0] for v in found.values()], pa.int64()),
-            *[pa.array([list(v[i]) for v in found.values()], pa.list_(pa.int64())) for i in (1, 2, 3)]],
-            names=["host", "layout", "pages", "least", "most", "prints"])
-
-
-def _infer_group(table: pa.Table) -> pa.Table:
-    """Joins the summaries of each layout and infers the wrapper of one host."""
-    joined: dict[str, dict] = {}
-    for row in table.to_pylist():
-        x = joined.setdefault(row["layout"], row)
-        if x is not row:
-            x["pages"] += row["pages"]
-            x["least"] = list(map(min, x["least"], row["least"]))
-            x["most"] = list(map(max, x["most"], row["most"]))
-            x["prints"] = list({*x["prints"], *row["prints"]})
-    layouts = list(joined.values())
-    return pa.table({
-        "wrapper_host": pa.array([x["host"] for x in layouts], pa.string()), "wrapper_layout": pa.array(list(joined), pa.string()),
-        "main": pa.array(infer(layouts), pa.list_(pa.int32()))})
+        found = [main_blocks(w.as_py(), html.as_py()) for w, html in zip(batch["wrapper"], batch["html"], strict=True)]
+        prints = [signed_hash("\n".join(b["text"] for b in blocks)) for blocks in found]
+        yield pa.RecordBatch.from_arrays(
+            [batch["page"], batch["host"], pa.array(prints, pa.int64()), pa.array(found, BLOCKS)], names=["page", "host", "print", "blocks"])
+
+
+def fixed_texts(read: DataFrame) -> DataFrame:
+    """By ``host``, the ``fixed`` keys of texts that fill their slot on nearly all pages.
+
+    Pages with the same main text count once, and at least ``MIN_PAGES`` must share a text.
+    Counting is split by page, so that no text of a large host is counted by one task.
+    """
+    keys = F.expr("concat(transform(blocks, b -> struct(b.slot, b.key)), transform(blocks, b -> struct(b.slot, cast(null as long) as key)))")
+    seen = read.select("host", "print", F.inline(keys)).groupBy("host", "slot", "key", F.pmod("print", F.lit(SALTS)).alias("salt")).agg(
+        F.count_distinct("print").alias("pages"))
+    counts = seen.groupBy("host", "slot", "key").agg(F.sum("pages").alias("pages")).where(F.col("pages") >= MIN_PAGES)
+    slots = counts.where("key is null").select("host", "slot", F.col("pages").alias("all_pages"))
+    return counts.where("key is not null").join(slots, ["host", "slot"]).where(F.col("pages") >= FIXED_SHARE * F.col("all_pages")).groupBy(
+        "host").agg(F.collect_list("key").alias("fixed"))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -288,24 +248,19 @@ def main_text(pages: DataFrame) -> DataFrame:
     not read): ``page_id``, ``url``, ``text`` and ``n_chars``. Character references are decoded,
     white space within a block becomes one space, and blocks are joined by line feeds in
     page order. A page without main text, and a null or empty one, has an empty text. Pages
-    without a host in their URL share one wrapper. A host with very many layouts is
-    inferred in parts.
+    without a host in their URL share one wrapper. An empty table gives an empty one.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
-    read = pages.select(F.struct("page_id", "url").alias("page"), host.alias("host"), F.coalesce("html", F.lit("")).alias("html"))
-    kind = read.schema["page"].dataType.simpleString()
-    summaries = read.select("host", "html").mapInArrow(
-        _summarize, "host string, layout string, pages long, least array<long>, most array<long>, prints array<long>")
-    layouts = summaries.groupBy("host").agg(F.ceil(F.approx_count_distinct("layout") / LAYOUTS_AT_ONCE).alias("parts"))
-    dealt = summaries.join(layouts, "host").withColumn("part", F.pmod(F.xxhash64("layout"), F.greatest("parts", F.lit(1))))
-    wrappers = dealt.groupBy("host", "part").applyInArrow(
-        lambda table: _infer_group(table), "wrapper_host string, wrapper_layout string, main array<int>")
-    wrappers = materialize(wrappers.select(F.xxhash64("wrapper_host", "wrapper_layout").alias("layout_hash"), "main"))
-    side = F.broadcast(wrappers) if wrappers.count() <= MAX_BROADCAST_LAYOUTS else wrappers
-    found = read.mapInArrow(_read, f"page {kind}, host string, layout string, blocks array<string>, places array<int>")
-    text = F.expr("array_join(filter(blocks, (b, i) -> array_contains(main, places[i])), '\n')")
-    joined = found.withColumn("layout_hash", F.xxhash64("host", "layout")).join(side, "layout_hash", "left")
-    return joined.select("page.page_id", "page.url", F.coalesce(text, F.lit("")).alias("text")).withColumn(
+    raw = pages.select(F.struct("page_id", "url").alias("page"), host.alias("host"), F.coalesce("html", F.lit("")).alias("html"))
+    kind = raw.schema["page"].dataType.simpleString()
+    layouts = raw.select("host", "html").mapInArrow(_layouts, "host string, layout string").groupBy("host", "layout").count()
+    wrappers = layouts.groupBy("host").agg(F.max_by("layout", F.struct("count", "layout")).alias("wrapper"))
+    read = materialize(raw.join(wrappers, "host").select("page", "host", "wrapper", "html").mapInArrow(
+        _blocks, f"page {kind}, host string, print long, blocks array<struct<text string, slot long, key long, heads long>>"))
+    # A shared heading stays if what it heads is not shared.
+    stays = "fixed is null or not array_contains(fixed, b.key) or coalesce(not array_contains(fixed, b.heads), false)"
+    text = F.expr(f"array_join(transform(filter(blocks, b -> {stays}), b -> b.text), '\n')")
+    return read.join(fixed_texts(read), "host", "left").select("page.page_id", "page.url", text.alias("text")).withColumn(
         "n_chars", F.length("text").cast("long"))
 
 
