@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakewatch.workspace import materialize
+from wakewatch.workspace import materialize, run_folder
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b.*?(?:</\1\s*>|\Z)"""
                    r"""|<!\[CDATA\[|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:"[^"]*"|'[^']*'|[^'"<>])*|[^<>]*)>""", re.S | re.I)
@@ -57,6 +57,7 @@ NEUTRAL_NAMES = frozenset("area bar block box container inner item items left li
 MIN_PAGES = 5
 FIXED_SHARE = 0.9
 SALTS = 64
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 def is_marked(attributes: str, names: frozenset[str]) -> bool:
@@ -241,6 +242,14 @@ def fixed_texts(read: DataFrame) -> DataFrame:
         "host").agg(F.collect_list("key").alias("fixed"))
 
 
+def by_host(side: DataFrame, size: str) -> DataFrame:
+    """Writes a table with a row for each host, and has it broadcast if its measured size allows,
+    so that pages need not be shuffled to meet it. ``size`` gives the bytes of a row."""
+    side = materialize(side)
+    total = side.agg(F.sum(F.expr(size) + F.octet_length("host") + 64)).first()[0] or 0
+    return F.broadcast(side) if total <= MAX_BROADCAST_BYTES else side
+
+
 def main_text(pages: DataFrame) -> DataFrame:
     """The main text of every whole page.
 
@@ -255,12 +264,15 @@ def main_text(pages: DataFrame) -> DataFrame:
     kind = raw.schema["page"].dataType.simpleString()
     layouts = raw.select("host", "html").mapInArrow(_layouts, "host string, layout string").groupBy("host", "layout").count()
     wrappers = layouts.groupBy("host").agg(F.max_by("layout", F.struct("count", "layout")).alias("wrapper"))
-    read = materialize(raw.join(wrappers, "host").select("page", "host", "wrapper", "html").mapInArrow(
+    blocks = (raw.join(by_host(wrappers, "octet_length(wrapper)"), "host").select("page", "host", "wrapper", "html").mapInArrow(
         _blocks, f"page {kind}, host string, print long, blocks array<struct<text string, slot long, key long, heads long>>"))
+    path = run_folder(pages.sparkSession, "page-text")
+    blocks.write.parquet(path)
+    read = pages.sparkSession.read.parquet(path)
     # A shared heading stays if what it heads is not shared.
     stays = "fixed is null or not array_contains(fixed, b.key) or coalesce(not array_contains(fixed, b.heads), false)"
     text = F.expr(f"array_join(transform(filter(blocks, b -> {stays}), b -> b.text), '\n')")
-    return read.join(fixed_texts(read), "host", "left").select("page.page_id", "page.url", text.alias("text")).withColumn(
+    return read.join(by_host(fixed_texts(read), "8 * size(fixed)"), "host", "left").select("page.page_id", "page.url", text.alias("text")).withColumn(
         "n_chars", F.length("text").cast("long"))
 
 
