@@ -82,6 +82,22 @@ def test_downsample_stream_corrects_late_rows(spark, odd):
     _same(got, want)
 
 
+def test_downsample_stream_of_staged_pings_keeps_the_first_of_a_minute(spark):
+    """Pings made up for the test; the minute's first one arrives in the second batch."""
+    inbox = tempfile.mkdtemp(prefix="wakewatch-inbox-")
+    work = tempfile.mkdtemp(prefix="wakewatch-stream-")
+    sink, ck = os.path.join(work, "down"), os.path.join(work, "ck")
+    for second, name in ((30, "A"), (10, None), (10, "B")):
+        row = spark.range(1).selectExpr(
+            f"timestamp_seconds({second}) AS ts", "'1' AS mmsi", "55D AS lat", "11D AS lon", "'x' AS nav_status",
+            "'Class A' AS mobile_type", "1D AS sog", f"{repr(name) if name else 'CAST(NULL AS string)'} AS name",
+            "'Cargo' AS ship_type", f"{second}L AS epoch_s")
+        row.coalesce(1).write.mode("append").parquet(inbox)
+        sj.downsample_stream(sj.stream_table(spark, inbox, PING_SCHEMA), sink, ck).awaitTermination()
+    got = sj.read_downsampled(spark, sink).select("mmsi", "bucket", "epoch_s", "name").collect()
+    assert [tuple(r) for r in got] == [("1", 0, 10, "B")]
+
+
 @pytest.mark.parametrize("kind", ["closest", "suspected"])
 def test_detection_streams_end_with_batch_result(spark, sf001, kind):
     staging, files = _split(spark, os.path.join(sf001, "ais_pings.parquet"), 5, 4)
