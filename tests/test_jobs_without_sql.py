@@ -148,3 +148,14 @@ def test_iterative_removal_equals_loop(spark, odd):
     assert got.select("passes").first().passes == passes
     got_rows = rows(got.select("mmsi", "epoch_s", "lat", "lon", "sog", "name").toPandas(), 6)
     assert got_rows == rows(want[["mmsi", "epoch_s", "lat", "lon", "sog", "name"]], 6)
+
+
+def test_few_unique_rows_are_compared_whole(spark):
+    """Of many rows, those that occur twice stay, nulls included, and hardly any other."""
+    from wakewatch.operators.profiling import possible_repeats, repeated_rows
+
+    unique = spark.range(20000).selectExpr("cast(id AS string) AS a", "cast(NULL AS string) AS b")
+    again = unique.where("a IN ('7', '4000')").union(spark.sql("SELECT * FROM VALUES (NULL, '7'), (NULL, '7'), (NULL, '7')"))
+    df = unique.union(again)
+    assert 7 <= possible_repeats(df).count() < 20
+    assert {tuple(r) for r in repeated_rows(df).collect()} == {("7", None, 2), ("4000", None, 2), (None, "7", 3)}

@@ -1,9 +1,9 @@
 """Profiles of the raw feed and of staged pings: per-file counts, late rows,
 repeats, categorical values and the busiest ids.
 
-All of them are single-pass aggregations whose partial results combine inside
-each task before the shuffle, so a hot id or a file full of copies shrinks to
-one row per task before it moves.
+All of them are aggregations whose partial results combine inside each task before
+the shuffle, so a hot id or a file full of copies shrinks to one row per task before
+it moves. Only the search for repeated rows reads its input twice.
 """
 
 from __future__ import annotations
@@ -17,6 +17,9 @@ from wakewatch.operators.ingest import typed_pings, with_verdict
 from wakewatch.operators.ranking import top_k
 
 
+HASH_SLOTS = 1 << 26  # one bit each: 8 MB in every executor at most
+
+
 def _late_flag() -> F.Column:
     ts_day = utc_day(F.col("typed_epoch_s"))
     return F.coalesce(ts_day < file_date(F.col("source_file")), F.lit(False))
@@ -48,10 +51,26 @@ def late_rows(raw: DataFrame, config: Config = DEFAULT) -> DataFrame:
                        days.cast("bigint").alias("days_late"))
 
 
+def possible_repeats(df: DataFrame) -> DataFrame:
+    """All rows that occur at least twice, and few others.
+
+    Only hashes of the rows are shuffled. Those met twice set bits in a map of fixed
+    size, and rows without a bit in it are unique. The more repeats there are, the
+    more unique rows stay; none of the repeats is lost."""
+    row_hash = F.xxhash64(*df.columns)
+    slot = F.pmod(F.col("_hash"), F.lit(HASH_SLOTS))
+    bucket, bit = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
+    twice = df.groupBy(row_hash.alias("_hash")).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2)
+    maps = twice.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    hashed = df.withColumn("_hash", row_hash).join(F.broadcast(maps), bucket == F.col("_bucket"))
+    return hashed.filter(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*df.columns)
+
+
 def repeated_rows(df: DataFrame, count_name: str = "copies") -> DataFrame:
     """Distinct rows that occur at least twice, with their number of occurrences.
     Nulls group with nulls and text compares exactly."""
-    return (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_name))
+    return (possible_repeats(df).groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_name))
               .filter(F.col(count_name) >= 2))
 
 
