@@ -39,30 +39,20 @@ WORDS_AT_ONCE = 1000
 class WordEncoder:
     """Encodes texts with a vocabulary whose tokens never span a space or line feed.
 
-    Words not met before are encoded many at a time, with a special token between
-    them that shows where each ends.
+    Each word not met before is encoded on its own, some at a time to bound memory.
     """
 
-    def __init__(self, vocabulary: str, separator: str = "<|endoftext|>"):
+    def __init__(self, vocabulary: str):
         self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._separator, self._cut = separator, self._tokenizer.token_to_id(separator)
         self.dtype = np.min_scalar_type(self._tokenizer.get_vocab_size())
         self._cache = ChunkCache(self._encode_words)
 
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, self.dtype) for x in found]
-
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        out: dict[str, bytes] = {}
-        plain = [w for w in words if "<|" not in w]
-        groups = [plain[i:i + WORDS_AT_ONCE] for i in range(0, len(plain), WORDS_AT_ONCE)]
-        for group, ids in zip(groups, self._encode([f" {self._separator} ".join(g) for g in groups]), strict=True):
-            cuts = [-1, *np.flatnonzero(ids == self._cut).tolist(), len(ids)]
-            out.update({w: ids[a + 1:b].tobytes() for w, a, b in zip(group, cuts[:-1], cuts[1:], strict=True)})
-        special = [w for w in words if "<|" in w]
-        out.update(zip(special, (x.tobytes() for x in self._encode(special)), strict=True))
-        return [out[w] for w in words]
+        out: list[bytes] = []
+        for i in range(0, len(words), WORDS_AT_ONCE):
+            found = self._tokenizer.encode_batch_fast(words[i:i + WORDS_AT_ONCE], add_special_tokens=False)
+            out.extend(np.array(x.ids, self.dtype).tobytes() for x in found)
+        return out
 
     def encode_batch(self, texts: list[str]) -> list[np.ndarray]:
         joined = self._cache.join([t.replace("\n", " ").split(" ") for t in texts])
