@@ -11,7 +11,7 @@ import zlib
 import numpy as np
 import pytest
 import tiktoken
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from wakewatch.llm import byte_bpe, graph_search, token_files, toxicity
 
@@ -57,6 +57,23 @@ def test_token_files_round_trip(spark, texts, tmp_path, sequence):
     assert token_files.read_documents(none).count() == 0
 
 
+def test_plain_words_are_encoded_by_the_model_alone():
+    library = Tokenizer.from_file(os.path.join(FOLDER, "word_bpe_49k.json"))
+    encoder = token_files.WordEncoder(library.to_str())
+    encoder._tokenizer = None  # what other words need
+    rng = random.Random(5)
+    words = [f"{a}{m}{a}{b}{m}{m}" for a, b in zip(token_files.LETTERS, token_files.LETTERS[1:]) for m in token_files.MARKS]
+    words += ["".join(rng.choices(token_files.LETTERS + token_files.MARKS, k=rng.randint(1, 12))) for _ in range(2000)]
+    assert encoder.encode(" ".join(words)).tolist() == library.encode(" ".join(words), add_special_tokens=False).ids
+
+
+def test_words_that_a_vocabulary_keeps_whole_stay_whole():
+    vocabulary = {"a": 0, "b": 1, ".": 2, "a.": 3, "a.b": 4}
+    library = Tokenizer(models.BPE(vocab=vocabulary, merges=[("a", "."), ("a.", "b")]))
+    library.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    assert token_files.WordEncoder(library.to_str()).encode("a.b b.a ab").tolist() == [4, 1, 2, 0, 0, 1]
+
+
 def test_nearest_vectors_recall_and_exact_scores(spark):
     rng = np.random.default_rng(0)
     centres = rng.normal(size=(12, 16)) * 2

@@ -16,6 +16,8 @@ range of documents:
 from __future__ import annotations
 
 import os
+import re
+import string
 import zlib
 from collections.abc import Iterator
 
@@ -27,36 +29,66 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wakewatch.llm.chunk_cache import ChunkCache, in_groups
 from wakewatch.llm.worker_memory import keep
 from wakewatch.workspace import materialize, run_folder
 
 SEQUENCE = 2048
 BATCH_SEQUENCES = 512
-WORDS_AT_ONCE = 1000
+#: What an encoder remembers.
+MAX_WORDS, MAX_WORD_CHARS = 800_000, 64
+#: Letters, and marks that neither join with them nor begin a contraction.
+LETTERS = string.ascii_letters + "".join(chr(i) for i in range(0xC0, 0x100) if chr(i).isalpha())
+MARKS = string.punctuation.replace("'", "")
+RUNS = re.compile(f"[{LETTERS}]+|[{re.escape(MARKS)}]+")
 
 
-class WordEncoder:
+def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """How the model is given each letter of ``LETTERS`` and each mark of ``MARKS``.
+
+    Empty if the vocabulary's own rules do not cut words just between letters and marks.
+    """
+    def pieces(text: str) -> list[str]:
+        if tokenizer.normalizer:
+            text = tokenizer.normalizer.normalize_str(text)
+        return [p for p, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)] if tokenizer.pre_tokenizer else [text]
+
+    spelling = {ord(c): "".join(pieces(c)) for c in LETTERS + MARKS}
+    word = "".join(LETTERS + marks for marks in [*MARKS, MARKS])
+    known = pieces(word) == [run.translate(spelling) for run in RUNS.findall(word)]
+    return spelling if known and not any(t.normalized for t in tokenizer.get_added_tokens_decoder().values()) else {}
+
+
+class WordEncoder(dict[str, bytes]):
     """Encodes texts with a vocabulary whose tokens never span a space or line feed.
 
-    Each word not met before is encoded on its own, some at a time to bound memory.
+    Maps words to the bytes of their ids. It stops growing at a fixed number of words;
+    later ones are encoded each time they occur, so memory is bounded.
     """
 
     def __init__(self, vocabulary: str):
+        super().__init__()
         self._tokenizer = Tokenizer.from_str(vocabulary)
+        self._model = self._tokenizer.model
+        self._spelling = _spelling(self._tokenizer)
+        self._added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.min_scalar_type(self._tokenizer.get_vocab_size())
-        self._cache = ChunkCache(self._encode_words)
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        out: list[bytes] = []
-        for i in range(0, len(words), WORDS_AT_ONCE):
-            found = self._tokenizer.encode_batch_fast(words[i:i + WORDS_AT_ONCE], add_special_tokens=False)
-            out.extend(np.array(x.ids, self.dtype).tobytes() for x in found)
-        return out
+    def __missing__(self, word: str) -> bytes:
+        ids = np.array(self._encode_word(word), self.dtype).tobytes()
+        if len(self) < MAX_WORDS and len(word) <= MAX_WORD_CHARS:
+            self[word] = ids
+        return ids
+
+    def _encode_word(self, word: str) -> list[int]:
+        """Words of plain letters and marks go straight to the model, which takes far less time."""
+        runs = RUNS.findall(word) if self._spelling else []
+        if sum(map(len, runs)) < len(word) or any(t in word for t in self._added):
+            return self._tokenizer.encode(word, add_special_tokens=False).ids
+        return [t.id for run in runs for t in self._model.tokenize(run.translate(self._spelling))]
 
-    def encode_batch(self, texts: list[str]) -> list[np.ndarray]:
-        joined = self._cache.join([t.replace("\n", " ").split(" ") for t in texts])
-        return [np.frombuffer(x, self.dtype) for x in joined]
+    def encode(self, text: str) -> np.ndarray:
+        words = text.replace("\n", " ").split(" ")
+        return np.frombuffer(b"".join(map(self.__getitem__, words)), self.dtype)
 
 
 def _encoder(vocabulary: str) -> WordEncoder:
@@ -141,13 +173,11 @@ def write_token_files(documents: DataFrame, folder: str, vocabulary_path: str, e
         task, encoder, out, path = TaskContext.get(), _encoder(vocabulary.value), None, ""
         end = np.array([end_id], encoder.dtype)
         for batch in batches:
-            ids = iter(batch["doc_id"].to_pylist())
-            for texts in in_groups(x.as_py() for x in batch["text"]):
-                for tokens in encoder.encode_batch(texts):
-                    if out is None:
-                        path = f"{folder}/shard-{task.partitionId():06d}-{task.taskAttemptId()}.arrow"
-                        out = SequenceWriter(path, encoder.dtype, sequence)
-                    out.add(next(ids), np.concatenate([tokens, end]))
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
+                if out is None:
+                    path = f"{folder}/shard-{task.partitionId():06d}-{task.taskAttemptId()}.arrow"
+                    out = SequenceWriter(path, encoder.dtype, sequence)
+                out.add(doc_id, np.concatenate([encoder.encode(text.as_py()), end]))
         if out is not None:
             out.close()
             yield pa.RecordBatch.from_pydict({"shard": [task.partitionId()], "path": [path], "n_tokens": [out.n_tokens]})
